@@ -7,7 +7,7 @@ until the caller acts on the returned DataFrame.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import audience, charts, cleaning, products, purchases
+from shoplens.operators import audience, charts, cleaning, products, purchases, quality, retention, sequences
 from shoplens.sources.tables import read_table
 
 
@@ -16,6 +16,10 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_events(read_table(spark, data_dir, "behavior_log"))
 
 
+def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "behavior_log")
+
+
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weekday_labels")
 
@@ -172,3 +176,71 @@ def chart_weekday_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.chart_conversion_trend(cleaned(spark, data_dir))
+
+
+def event_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.event_quality_summary(raw_log(spark, data_dir))
+
+
+def invalid_behavior_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_behavior_values(raw_log(spark, data_dir))
+
+
+def duplicate_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_event_rows(raw_log(spark, data_dir))
+
+
+def bot_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.bot_users(cleaned(spark, data_dir))
+
+
+def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.user_activity_profile(cleaned(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.cohort_retention(cleaned(spark, data_dir))
+
+
+def new_vs_returning_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.new_vs_returning_daily(cleaned(spark, data_dir))
+
+
+def rolling_7day_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.rolling_7day_active_users(cleaned(spark, data_dir))
+
+
+def dau_mau_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.dau_mau_ratio(cleaned(spark, data_dir))
+
+
+def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.purchase_intervals(cleaned(spark, data_dir))
+
+
+def one_time_buyer_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.one_time_buyer_recall(cleaned(spark, data_dir))
+
+
+def churned_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.churned_buyers(cleaned(spark, data_dir))
+
+
+def user_category_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.user_category_diversity(cleaned(spark, data_dir))
+
+
+def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.time_to_first_purchase(cleaned(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.user_sessions(cleaned(spark, data_dir))
+
+
+def ordered_item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.ordered_item_funnel(cleaned(spark, data_dir))
+
+
+def view_to_purchase_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.view_to_purchase_latency(cleaned(spark, data_dir))

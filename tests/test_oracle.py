@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_dir, duck
 from compare import assert_same_rows
-from shoplens.operators import audience, charts, cleaning, products, purchases
+from shoplens.operators import audience, charts, cleaning, products, purchases, quality, retention, sequences
 from shoplens.plans import analyses
 
 # (query name, job, SQL, whether row order is part of the result)
@@ -47,6 +47,23 @@ CASES = [
     ("chart_hourly_activity", analyses.chart_hourly_activity, charts.CHART_HOURLY_ACTIVITY_SQL, True),
     ("chart_weekday_purchases", analyses.chart_weekday_purchases, charts.CHART_WEEKDAY_PURCHASES_SQL, True),
     ("chart_conversion_trend", analyses.chart_conversion_trend, charts.CHART_CONVERSION_TREND_SQL, True),
+    ("event_quality_summary", analyses.event_quality_summary, quality.EVENT_QUALITY_SUMMARY_SQL, True),
+    ("invalid_behavior_values", analyses.invalid_behavior_values, quality.INVALID_BEHAVIOR_VALUES_SQL, True),
+    ("duplicate_event_rows", analyses.duplicate_event_rows, quality.DUPLICATE_EVENT_ROWS_SQL, False),
+    ("bot_users", analyses.bot_users, quality.BOT_USERS_SQL, False),
+    ("user_activity_profile", analyses.user_activity_profile, retention.USER_ACTIVITY_PROFILE_SQL, False),
+    ("cohort_retention", analyses.cohort_retention, retention.COHORT_RETENTION_SQL, False),
+    ("new_vs_returning_daily", analyses.new_vs_returning_daily, retention.NEW_VS_RETURNING_DAILY_SQL, False),
+    ("rolling_7day_active_users", analyses.rolling_7day_active_users, retention.ROLLING_7DAY_ACTIVE_USERS_SQL, False),
+    ("dau_mau_ratio", analyses.dau_mau_ratio, retention.DAU_MAU_RATIO_SQL, False),
+    ("purchase_intervals", analyses.purchase_intervals, retention.PURCHASE_INTERVALS_SQL, False),
+    ("one_time_buyer_recall", analyses.one_time_buyer_recall, retention.ONE_TIME_BUYER_RECALL_SQL, False),
+    ("churned_buyers", analyses.churned_buyers, retention.CHURNED_BUYERS_SQL, False),
+    ("user_category_diversity", analyses.user_category_diversity, retention.USER_CATEGORY_DIVERSITY_SQL, False),
+    ("time_to_first_purchase", analyses.time_to_first_purchase, retention.TIME_TO_FIRST_PURCHASE_SQL, False),
+    ("user_sessions", analyses.user_sessions, sequences.USER_SESSIONS_SQL, False),
+    ("ordered_item_funnel", analyses.ordered_item_funnel, sequences.ORDERED_ITEM_FUNNEL_SQL, True),
+    ("view_to_purchase_latency", analyses.view_to_purchase_latency, sequences.VIEW_TO_PURCHASE_LATENCY_SQL, False),
 ]
 
 SPARK_TO_DUCK = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
