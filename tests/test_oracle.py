@@ -5,7 +5,9 @@ import pytest
 from conftest import data_dir, duck
 from compare import assert_same_rows
 from shoplens.operators import audience, charts, cleaning, products, purchases, quality, retention, sequences
+from shoplens.operators import intake
 from shoplens.plans import analyses
+from shoplens.plans import intake as intake_jobs
 
 # (query name, job, SQL, whether row order is part of the result)
 CASES = [
@@ -83,3 +85,22 @@ def test_matches_duckdb(spark, folder, name, job, sql, ordered):
     expected = rel.fetchall()
     got = [tuple(r) for r in result.collect()]
     assert_same_rows(got, expected, ordered=ordered)
+
+
+INTAKE_CASES = [
+    ("csv_event_scan", intake_jobs.csv_event_scan, intake.CSV_EVENT_SCAN_SQL),
+    ("raw_line_quarantine", intake_jobs.raw_line_quarantine, intake.RAW_LINE_QUARANTINE_SQL),
+    ("manifest_reconciliation", intake_jobs.manifest_reconciliation, intake.MANIFEST_RECONCILIATION_SQL),
+    ("redelivered_files", intake_jobs.redelivered_files, intake.REDELIVERED_FILES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+@pytest.mark.parametrize("name,job,sql", INTAKE_CASES, ids=[c[0] for c in INTAKE_CASES])
+def test_intake_matches_duckdb(spark, folder, name, job, sql):
+    d = data_dir(folder)
+    result = job(spark, d)
+    rel = duck(d).sql(sql)
+    assert result.columns == rel.columns
+    assert [SPARK_TO_DUCK.get(t, t) for _, t in result.dtypes] == [str(t) for t in rel.types]
+    assert_same_rows([tuple(r) for r in result.collect()], rel.fetchall())
