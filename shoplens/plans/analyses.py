@@ -7,7 +7,8 @@ until the caller acts on the returned DataFrame.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import audience, charts, cleaning, products, purchases, quality, retention, sequences
+from shoplens.operators import (approx, audience, baskets, charts, cleaning, products, purchases, quality, retention,
+                                sequences)
 from shoplens.sources.tables import read_table
 
 
@@ -244,3 +245,43 @@ def ordered_item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_to_purchase_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.view_to_purchase_latency(cleaned(spark, data_dir))
+
+
+def co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.co_purchase_pairs(cleaned(spark, data_dir))
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.category_affinity(cleaned(spark, data_dir))
+
+
+def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.item_similarity(cleaned(spark, data_dir))
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(cleaned(spark, data_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_active_users(cleaned(spark, data_dir))
+
+
+def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_dataset_profile(cleaned(spark, data_dir))
+
+
+def approx_item_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_item_sales_quantiles(cleaned(spark, data_dir))
+
+
+def approx_category_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_category_penetration(cleaned(spark, data_dir))
+
+
+def sampled_behavior_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sampled_behavior_share(cleaned(spark, data_dir))
+
+
+def heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitter_items(cleaned(spark, data_dir))

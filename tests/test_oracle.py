@@ -4,7 +4,8 @@ import pytest
 
 from conftest import data_dir, duck
 from compare import assert_same_rows
-from shoplens.operators import audience, charts, cleaning, products, purchases, quality, retention, sequences
+from shoplens.operators import (audience, baskets, charts, cleaning, products, purchases, quality, retention,
+                                sequences)
 from shoplens.operators import intake
 from shoplens.plans import analyses
 from shoplens.plans import intake as intake_jobs
@@ -66,6 +67,9 @@ CASES = [
     ("user_sessions", analyses.user_sessions, sequences.USER_SESSIONS_SQL, False),
     ("ordered_item_funnel", analyses.ordered_item_funnel, sequences.ORDERED_ITEM_FUNNEL_SQL, True),
     ("view_to_purchase_latency", analyses.view_to_purchase_latency, sequences.VIEW_TO_PURCHASE_LATENCY_SQL, False),
+    ("co_purchase_pairs", analyses.co_purchase_pairs, baskets.CO_PURCHASE_PAIRS_SQL, False),
+    ("category_affinity", analyses.category_affinity, baskets.CATEGORY_AFFINITY_SQL, False),
+    ("item_similarity", analyses.item_similarity, baskets.ITEM_SIMILARITY_SQL, False),
 ]
 
 SPARK_TO_DUCK = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
