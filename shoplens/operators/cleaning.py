@@ -34,15 +34,16 @@ def valid_event(df: DataFrame, start: int = LOG_START, end: int = LOG_END) -> Co
 
 
 def clean_events(raw: DataFrame, tz: str = LOCAL_TZ, start: int = LOG_START,
-                 end: int = LOG_END) -> DataFrame:
+                 end: int = LOG_END, keep: tuple = ()) -> DataFrame:
     """Filter the raw log and add local ``datetime``, ``date``, ``hour`` and ``weekday_num``.
 
     One output row per kept input row; the five input columns are unchanged. Calendar
-    columns are in zone ``tz`` whatever the session zone is.
+    columns are in zone ``tz`` whatever the session zone is. ``keep`` names extra input
+    columns carried in front, such as the source file.
     """
     local = epoch_to_local(F.col("timestamp"), tz)
     return (raw.where(valid_event(raw, start, end))
-            .select(*EVENT_COLUMNS,
+            .select(*keep, *EVENT_COLUMNS,
                     local.alias("datetime"),
                     local.cast("date").alias("date"),
                     F.hour(local).alias("hour"),
@@ -69,9 +70,10 @@ def label_weekdays(df: DataFrame, labels: DataFrame, lang: str = REPORT_LANG) ->
 
 def clean_labelled_events(raw: DataFrame, labels: DataFrame, tz: str = LOCAL_TZ,
                           lang: str = REPORT_LANG, start: int = LOG_START,
-                          end: int = LOG_END) -> DataFrame:
+                          end: int = LOG_END, keep: tuple = ()) -> DataFrame:
     """The full cleaned table: five input columns, local calendar columns and weekday label."""
-    return label_weekdays(clean_events(raw, tz, start, end), labels, lang).select(*LABELLED_COLUMNS)
+    return (label_weekdays(clean_events(raw, tz, start, end, keep), labels, lang)
+            .select(*keep, *LABELLED_COLUMNS))
 
 
 def register_view(events: DataFrame, name: str = VIEW_NAME) -> DataFrame:
