@@ -1,5 +1,6 @@
 """Comparison of a Spark result with a DuckDB result as multisets of rows."""
 
+import datetime
 import math
 
 import pandas as pd
@@ -8,6 +9,8 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None
