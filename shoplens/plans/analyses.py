@@ -7,8 +7,8 @@ until the caller acts on the returned DataFrame.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import (approx, audience, baskets, charts, cleaning, products, purchases, quality, retention,
-                                sequences)
+from shoplens.operators import (approx, audience, baskets, charts, cleaning, models, products, purchases, quality,
+                                retention, sequences)
 from shoplens.sources.tables import read_table
 
 
@@ -285,3 +285,15 @@ def sampled_behavior_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_hitter_items(cleaned(spark, data_dir))
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.user_segments(cleaned(spark, data_dir))
+
+
+def repurchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.repurchase_propensity(cleaned(spark, data_dir))
+
+
+def implicit_item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.implicit_item_recommendations(cleaned(spark, data_dir))
