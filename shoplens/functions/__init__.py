@@ -1,6 +1,8 @@
 """Column expressions shared by the operators."""
 
-from shoplens.functions.rates import pct, distinct_with_null
-from shoplens.functions.time import epoch_to_local, local_date, local_hour, iso_weekday
+from shoplens.functions.rates import distinct_with_null, pct
+from shoplens.functions.time import (epoch_to_local, fixed_offset, instant_to_local, iso_weekday, local_calendar,
+                                     local_date, local_hour)
 
-__all__ = ["pct", "distinct_with_null", "epoch_to_local", "local_date", "local_hour", "iso_weekday"]
+__all__ = ["pct", "distinct_with_null", "epoch_to_local", "fixed_offset", "instant_to_local", "iso_weekday",
+           "local_calendar", "local_date", "local_hour"]

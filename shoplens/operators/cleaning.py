@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.constants import BEHAVIORS, BUY, EVENT_COLUMNS, LOCAL_TZ, LOG_END, LOG_START, REPORT_LANG
-from shoplens.functions.time import epoch_to_local, iso_weekday
+from shoplens.functions.time import iso_weekday, local_calendar
 
 CLEAN_COLUMNS = EVENT_COLUMNS + ("datetime", "date", "hour", "weekday_num")
 LABELLED_COLUMNS = CLEAN_COLUMNS + ("day_of_week",)
@@ -41,13 +41,30 @@ def clean_events(raw: DataFrame, tz: str = LOCAL_TZ, start: int = LOG_START,
     columns are in zone ``tz`` whatever the session zone is. ``keep`` names extra input
     columns carried in front, such as the source file.
     """
-    local = epoch_to_local(F.col("timestamp"), tz)
+    cal = local_calendar(F.col("timestamp"), tz, (start, end))
     return (raw.where(valid_event(raw, start, end))
             .select(*keep, *EVENT_COLUMNS,
-                    local.alias("datetime"),
-                    local.cast("date").alias("date"),
-                    F.hour(local).alias("hour"),
-                    iso_weekday(local.cast("date")).alias("weekday_num")))
+                    cal["datetime"].alias("datetime"),
+                    cal["date"].alias("date"),
+                    cal["hour"].alias("hour"),
+                    iso_weekday(cal["date"]).alias("weekday_num")))
+
+
+def time_range_filter(raw: DataFrame, start: int = LOG_START, end: int = LOG_END) -> DataFrame:
+    """Raw rows whose timestamp lies inside [start, end]; NULL timestamps are dropped."""
+    return raw.where(in_bounds(F.col("timestamp"), start, end)).select(*EVENT_COLUMNS)
+
+
+def behavior_filter(raw: DataFrame) -> DataFrame:
+    """Raw rows whose behaviour is exactly one of the four codes; NULL is dropped."""
+    return raw.where(known_behavior(F.col("behavior_type"))).select(*EVENT_COLUMNS)
+
+
+def with_local_calendar(rows: DataFrame, parts=("datetime", "date", "hour"), tz: str = LOCAL_TZ,
+                        start: int = LOG_START, end: int = LOG_END) -> DataFrame:
+    """In-bounds rows with the requested local calendar columns (``datetime``, ``date``, ``hour``)."""
+    cal = local_calendar(F.col("timestamp"), tz, (start, end))
+    return time_range_filter(rows, start, end).select(*EVENT_COLUMNS, *[cal[p].alias(p) for p in parts])
 
 
 def weekday_labels_for(labels: DataFrame, lang: str = REPORT_LANG) -> DataFrame:
@@ -125,3 +142,35 @@ FROM events e LEFT JOIN zh_labels l USING (weekday_num)
 DISTINCT_EVENTS_SQL = CLEAN_EVENTS_CTE + """
 SELECT DISTINCT user_id, item_id, category_id, behavior_type, "timestamp" FROM events
 """
+
+TIME_RANGE_FILTER_SQL = """
+SELECT user_id, item_id, category_id, behavior_type, "timestamp" FROM behavior_log
+WHERE "timestamp" BETWEEN 1509465600 AND 1514764800
+"""
+
+BEHAVIOR_FILTER_SQL = """
+SELECT user_id, item_id, category_id, behavior_type, "timestamp" FROM behavior_log
+WHERE behavior_type IN ('pv', 'cart', 'fav', 'buy')
+"""
+
+_IN_BOUNDS_LOCAL = """
+WITH r AS (SELECT *, make_timestamp(("timestamp" + 28800) * 1000000) AS lt FROM behavior_log
+           WHERE "timestamp" BETWEEN 1509465600 AND 1514764800)
+"""
+
+LOCAL_DATETIME_SQL = _IN_BOUNDS_LOCAL + """
+SELECT user_id, item_id, category_id, behavior_type, "timestamp", lt AS datetime FROM r
+"""
+
+DATE_HOUR_FEATURES_SQL = _IN_BOUNDS_LOCAL + """
+SELECT user_id, item_id, category_id, behavior_type, "timestamp", lt AS datetime, CAST(lt AS DATE) AS date,
+       CAST(hour(lt) AS INTEGER) AS hour FROM r
+"""
+
+WEEKDAY_LABEL_SQL = _IN_BOUNDS_LOCAL + """
+, zh AS (SELECT weekday_num, min(label) AS day_of_week FROM weekday_labels
+         WHERE lang = 'zh' AND weekday_num BETWEEN 1 AND 7 GROUP BY weekday_num)
+SELECT user_id, item_id, category_id, behavior_type, "timestamp", CAST(lt AS DATE) AS date,
+       CAST(isodow(lt) AS INTEGER) AS weekday_num, zh.day_of_week
+FROM r LEFT JOIN zh ON zh.weekday_num = isodow(lt)
+"""

@@ -8,9 +8,8 @@ matter how active (or automated) the user is.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.constants import BUY, LOCAL_TZ
+from shoplens.constants import BUY
 from shoplens.functions.rates import pct
-from shoplens.functions.time import local_date
 from shoplens.operators.cleaning import CLEAN_EVENTS_CTE
 
 _BEHAVIOR_COUNTS = ("pv", "cart", "fav", "buy")
@@ -156,14 +155,20 @@ def user_category_diversity(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("users"), F.count_if("is_buyer").alias("buyers")).orderBy("categories"))
 
 
-def time_to_first_purchase(events: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
-    """Per buyer: first event, first purchase, seconds and local calendar days between them."""
+def time_to_first_purchase(events: DataFrame) -> DataFrame:
+    """Per buyer: first event, first purchase, seconds and local calendar days between them.
+
+    Local dates grow with timestamps, so the first event's date is the user's earliest date
+    and the first purchase's date the earliest purchase date; no time conversion is needed.
+    """
     is_buy = F.col("behavior_type") == F.lit(BUY)
     per_user = _known_users(events).groupBy("user_id").agg(
         F.min("timestamp").alias("first_seen"),
         F.min(F.when(is_buy, F.col("timestamp"))).alias("first_buy"),
+        F.min("date").alias("_seen_date"),
+        F.min(F.when(is_buy, F.col("date"))).alias("_buy_date"),
     ).where(F.col("first_buy").isNotNull())
-    days = F.datediff(local_date(F.col("first_buy"), tz), local_date(F.col("first_seen"), tz))
+    days = F.datediff(F.col("_buy_date"), F.col("_seen_date"))
     return per_user.select("user_id", "first_seen", "first_buy",
                            (F.col("first_buy") - F.col("first_seen")).alias("seconds"),
                            days.cast("int").alias("days")).orderBy("user_id")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (approx, audience, baskets, charts, cleaning, models, products, purchases, quality,
                                 retention, sequences)
+from shoplens.functions.time import iso_weekday
 from shoplens.sources.tables import read_table
 
 
@@ -297,3 +298,33 @@ def repurchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implicit_item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.implicit_item_recommendations(cleaned(spark, data_dir))
+
+
+def time_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.time_range_filter(raw_log(spark, data_dir))
+
+
+def behavior_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.behavior_filter(raw_log(spark, data_dir))
+
+
+def local_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.with_local_calendar(raw_log(spark, data_dir), ("datetime",))
+
+
+def date_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.with_local_calendar(raw_log(spark, data_dir), ("datetime", "date", "hour"))
+
+
+def weekday_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-bounds raw rows with local date, ISO weekday and its label (lang 'zh')."""
+    dated = cleaning.with_local_calendar(raw_log(spark, data_dir), ("date",))
+    with_num = dated.withColumn("weekday_num", iso_weekday(dated["date"]))
+    return cleaning.label_weekdays(with_num, labels(spark, data_dir)).select(
+        "user_id", "item_id", "category_id", "behavior_type", "timestamp", "date", "weekday_num", "day_of_week")
+
+
+def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned events read back through SQL from the view ``user_behavior``."""
+    clean_events(spark, data_dir)
+    return spark.sql(f"SELECT * FROM {cleaning.VIEW_NAME}")

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import audience, charts, cleaning, products, purchases
+from shoplens.operators import audience, charts, cleaning, intake, products, purchases
 from shoplens.plans.storage import job_dir
 from shoplens.sources.delivered import parse_event_lines
 from shoplens.sources.tables import read_table
@@ -120,3 +120,63 @@ def clickstream_report(spark: SparkSession, data_dir: str, root: str | None = No
     cleaning.clean_events(parsed).write.mode("overwrite").parquet(cleaned_path)
     events = cleaning.register_view(spark.read.parquet(cleaned_path))
     return write_results(spark, events, labels, REPORT, f"{base}/results")
+
+
+def write_result(result: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple = ()) -> None:
+    """Write one result as a table at ``path``, replacing earlier output (CSV gets a header)."""
+    writer = result.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+
+
+def result_sink(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Daily activity written as a CSV table and a Parquet table; returns the Parquet table read back."""
+    base = job_dir(spark, "result_sink", data_dir, root)
+    result = audience.daily_active_users(cleaning.clean_events(read_table(spark, data_dir, "behavior_log")))
+    write_result(result, f"{base}/daily_active_users_csv", "csv")
+    write_result(result, f"{base}/daily_active_users")
+    return spark.read.parquet(f"{base}/daily_active_users").orderBy("date")
+
+
+# DuckDB statements of the suites' (result, row_count) rows, for tests: the number of rows
+# each written analysis has under its own definition.
+_ROW_COUNTS = {
+    "dataset_profile": "SELECT 1",
+    "traffic_overview": "SELECT 1",
+    "behavior_distribution": "SELECT count(DISTINCT behavior_type) FROM events",
+    "conversion_funnel": "SELECT 4",
+    "daily_active_users": "SELECT count(DISTINCT date) FROM events",
+    "top_products": "SELECT least(20, count(DISTINCT [item_id])) FROM buys",
+    "category_penetration": "SELECT least(20, count(DISTINCT [category_id])) FROM buys",
+    "repurchase_rate": """SELECT least(20, count(*)) FROM (SELECT item_id FROM buys GROUP BY item_id
+                          HAVING count(DISTINCT user_id) >= 10)""",
+    "long_tail_share": "SELECT 1",
+    "cumulative_sales_curve": "SELECT count(DISTINCT [item_id]) FROM buys",
+    "hourly_pattern": "SELECT count(DISTINCT hour) FROM events",
+    "daily_conversion": "SELECT count(DISTINCT date) FROM events",
+    "weekday_purchases": "SELECT count(DISTINCT weekday_num) FROM buys",
+    "purchase_frequency": "SELECT count(DISTINCT n) FROM (SELECT count(*) AS n FROM buys GROUP BY user_id)",
+    "repeat_buyer_split": "SELECT 1",
+    "top_categories_by_hour": """SELECT coalesce(sum(least(10, c)), 0) FROM (
+                                   SELECT hour, count(DISTINCT [category_id]) AS c FROM buys GROUP BY hour)""",
+    "chart_behavior_share": "SELECT count(DISTINCT behavior_type) FROM events",
+    "chart_daily_active": "SELECT count(DISTINCT date) FROM events",
+    "chart_hourly_activity": "SELECT count(DISTINCT hour) FROM events",
+    "chart_weekday_purchases": "SELECT count(DISTINCT weekday_num) FROM buys",
+    "chart_conversion_trend": "SELECT count(DISTINCT date) FROM events",
+}
+
+
+def _row_count_sql(names) -> str:
+    parts = [f"SELECT '{n}' AS result, ({_ROW_COUNTS[n]})::BIGINT AS row_count" for n in names]
+    return cleaning.CLEAN_EVENTS_CTE + "\nUNION ALL\n".join(parts)
+
+
+BEHAVIOR_SUITE_SQL = _row_count_sql(BEHAVIOR_SUITE)
+PRODUCT_SUITE_SQL = _row_count_sql(PRODUCT_SUITE)
+PURCHASE_SUITE_SQL = _row_count_sql(PURCHASE_SUITE)
+CLICKSTREAM_REPORT_SQL = _row_count_sql(REPORT).replace(
+    "FROM behavior_log", "FROM (" + intake.CSV_EVENT_SCAN_SQL + ") AS scanned", 1)

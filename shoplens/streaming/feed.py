@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.constants import BEHAVIORS, BUY, LOCAL_TZ, LOG_END, LOG_START
 from shoplens.functions.rates import distinct_with_null, pct
-from shoplens.functions.time import epoch_to_local, instant_to_local
+from shoplens.functions.time import epoch_to_local, instant_to_local, local_calendar
 from shoplens.operators.audience import stage_funnel
 from shoplens.operators.cleaning import in_bounds, known_behavior
 from shoplens.plans.storage import job_dir
@@ -118,9 +118,12 @@ def run_update_aggregate(spark: SparkSession, data_dir: str, name: str, root: st
     return spark.read.schema(schema).parquet(log)
 
 
+_BOUNDS = (LOG_START, LOG_END)
+
+
 def _local_window_start(seconds: Column, size: int) -> Column:
     """Start of the epoch-aligned window of ``size`` seconds holding ``seconds``, as local time."""
-    return epoch_to_local(seconds - F.pmod(seconds, F.lit(size)), LOCAL_TZ)
+    return epoch_to_local(seconds - F.pmod(seconds, F.lit(size)), LOCAL_TZ, _BOUNDS)
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -149,7 +152,7 @@ def stream_daily_active_users(spark: SparkSession, data_dir: str, root: str | No
     """
     def build(stream):
         return (stream.where(_valid(stream))
-                .groupBy(epoch_to_local(F.col("timestamp")).cast("date").alias("date"), "user_id")
+                .groupBy(local_calendar(F.col("timestamp"), LOCAL_TZ, _BOUNDS)["date"].alias("date"), "user_id")
                 .agg(F.count(F.lit(1)).alias("events"),
                      F.max((F.col("behavior_type") == F.lit(BUY)).cast("int")).alias("bought")))
     log = run_update_aggregate(spark, data_dir, "stream_daily_active_users", root, build)
@@ -236,7 +239,8 @@ def stream_sliding_top_items(spark: SparkSession, data_dir: str, root: str | Non
     counts = log.groupBy("start_s", "item_id").agg(F.max("buys").alias("buys"))
     w = Window.partitionBy("start_s").orderBy(F.col("buys").desc(), F.col("item_id").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(n))
-    return (ranked.select(epoch_to_local(F.col("start_s")).alias("window_start"), "rank", "item_id", "buys")
+    return (ranked.select(epoch_to_local(F.col("start_s"), LOCAL_TZ, _BOUNDS).alias("window_start"), "rank",
+                          "item_id", "buys")
             .orderBy("window_start", "rank"))
 
 

@@ -1,5 +1,8 @@
 """Each analysis equals its DuckDB statement of the same result, on clean and odd tables."""
 
+import os
+import tempfile
+
 import pytest
 
 from conftest import data_dir, duck
@@ -9,6 +12,7 @@ from shoplens.operators import (audience, baskets, charts, cleaning, products, p
 from shoplens.operators import intake
 from shoplens.plans import analyses
 from shoplens.plans import intake as intake_jobs
+from shoplens.plans import suites
 
 # (query name, job, SQL, whether row order is part of the result)
 CASES = [
@@ -70,6 +74,12 @@ CASES = [
     ("co_purchase_pairs", analyses.co_purchase_pairs, baskets.CO_PURCHASE_PAIRS_SQL, False),
     ("category_affinity", analyses.category_affinity, baskets.CATEGORY_AFFINITY_SQL, False),
     ("item_similarity", analyses.item_similarity, baskets.ITEM_SIMILARITY_SQL, False),
+    ("time_range_filter", analyses.time_range_filter, cleaning.TIME_RANGE_FILTER_SQL, False),
+    ("behavior_filter", analyses.behavior_filter, cleaning.BEHAVIOR_FILTER_SQL, False),
+    ("local_datetime", analyses.local_datetime, cleaning.LOCAL_DATETIME_SQL, False),
+    ("date_hour_features", analyses.date_hour_features, cleaning.DATE_HOUR_FEATURES_SQL, False),
+    ("weekday_label", analyses.weekday_label, cleaning.WEEKDAY_LABEL_SQL, False),
+    ("sql_view", analyses.sql_view, cleaning.CLEAN_EVENTS_SQL, False),
 ]
 
 SPARK_TO_DUCK = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
@@ -108,3 +118,14 @@ def test_intake_matches_duckdb(spark, folder, name, job, sql):
     assert result.columns == rel.columns
     assert [SPARK_TO_DUCK.get(t, t) for _, t in result.dtypes] == [str(t) for t in rel.types]
     assert_same_rows([tuple(r) for r in result.collect()], rel.fetchall())
+
+
+def test_result_sink_round_trips(spark):
+    d, root = data_dir("sf0.01"), tempfile.mkdtemp()
+    got = suites.result_sink(spark, d, root)
+    expected = duck(d).sql(audience.DAILY_ACTIVE_USERS_SQL).fetchall()
+    assert_same_rows([tuple(r) for r in got.collect()], expected, ordered=True)
+    (tag,) = os.listdir(f"{root}/shoplens/result_sink")
+    csv = spark.read.option("header", "true").schema(got.schema).csv(
+        f"{root}/shoplens/result_sink/{tag}/daily_active_users_csv")
+    assert_same_rows([tuple(r) for r in csv.collect()], expected)

@@ -103,3 +103,18 @@ def test_clickstream_report_runs_every_analysis_on_delivered_files(spark):
     for name, count in got:
         assert count == len(con.sql(SUITE_SQL[name]).fetchall()), name
     assert spark.sql("SELECT count(*) FROM user_behavior").first()[0] > 0
+
+
+@pytest.mark.parametrize("suite,sql", [
+    (suites.behavior_suite, suites.BEHAVIOR_SUITE_SQL),
+    (suites.product_suite, suites.PRODUCT_SUITE_SQL),
+    (suites.purchase_suite, suites.PURCHASE_SUITE_SQL),
+    (suites.clickstream_report, suites.CLICKSTREAM_REPORT_SQL),
+])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_suite_row_counts_match_duckdb(spark, suite, sql, folder):
+    d, root = data_dir(folder), tempfile.mkdtemp()
+    got = suite(spark, d, root)
+    rel = duck(d).sql(sql)
+    assert got.columns == rel.columns
+    assert_same_rows(rows(got), rel.fetchall(), ordered=True)
