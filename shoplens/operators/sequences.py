@@ -71,40 +71,53 @@ def first_views(events: DataFrame) -> DataFrame:
     return _pairs(events, PV).groupBy("user_id", "item_id").agg(F.min("timestamp").alias("first_view"))
 
 
-def _first_after(later: DataFrame, anchors: DataFrame, anchor: str, name: str) -> DataFrame:
-    """Earliest ``later`` timestamp at or after each pair's ``anchor``, per (user, item)."""
-    stamps = later.distinct()
-    return (stamps.join(anchors, ["user_id", "item_id"])
-            .where(F.col("timestamp") >= F.col(anchor))
-            .groupBy("user_id", "item_id").agg(F.min("timestamp").alias(name)))
+def _after_first_view(events: DataFrame, views: DataFrame) -> DataFrame:
+    """Per viewed (user, item) pair: earliest cart and earliest purchase at or after the first
+    view, and the latest purchase, from one join of cart and purchase rows with first views.
+
+    Repeated (user, item, behaviour, timestamp) rows are collapsed before the join.
+    """
+    later = (events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+                          & F.col("behavior_type").isin(CART, BUY))
+             .select("user_id", "item_id", "behavior_type", "timestamp").distinct())
+    after = F.col("timestamp") >= F.col("first_view")
+    is_cart, is_buy = F.col("behavior_type") == F.lit(CART), F.col("behavior_type") == F.lit(BUY)
+    return (later.join(views, ["user_id", "item_id"]).groupBy("user_id", "item_id").agg(
+        F.min(F.when(is_cart & after, F.col("timestamp"))).alias("first_cart"),
+        F.min(F.when(is_buy & after, F.col("timestamp"))).alias("first_buy"),
+        F.max(F.when(is_buy, F.col("timestamp"))).alias("last_buy"),
+    ))
 
 
 def ordered_item_funnel(events: DataFrame) -> DataFrame:
     """Funnel on (user, item) pairs in time order: viewed, then carted, then bought.
 
     A pair reaches cart with a cart at or after its first view, and buy with a purchase at or
-    after that first such cart. Each step is a join of the step's distinct timestamps with
-    the previous step's one row per pair. Always three rows.
+    after that first such cart, which holds exactly when its latest purchase is at or after
+    that cart. So one join of cart and purchase rows with first views and one aggregate give
+    all three counts. Always three rows.
     """
     views = first_views(events)
-    carts = _first_after(_pairs(events, CART), views, "first_view", "first_cart")
-    bought = _first_after(_pairs(events, BUY), carts, "first_cart", "first_buy")
-    n1 = views.select(F.count(F.lit(1))).scalar()
-    n2 = carts.select(F.count(F.lit(1))).scalar()
-    n3 = bought.select(F.count(F.lit(1))).scalar()
-    steps = [(1, PV, n1, None), (2, CART, n2, n1), (3, BUY, n3, n2)]
+    steps = _after_first_view(events, views)
+    reached_cart = F.col("first_cart").isNotNull()
+    counts = views.join(steps, ["user_id", "item_id"], "left").agg(
+        F.count(F.lit(1)).alias("n1"),
+        F.count_if(reached_cart).alias("n2"),
+        F.count_if(reached_cart & (F.col("last_buy") >= F.col("first_cart"))).alias("n3"),
+    )
+    n1, n2, n3 = F.col("n1"), F.col("n2"), F.col("n3")
     rows = [F.struct(F.lit(s).alias("step"), F.lit(b).alias("behavior_type"), n.alias("pairs"),
                      pct(n, n1).alias("overall_rate"),
                      (pct(n, prev) if prev is not None else F.lit(None).cast("double")).alias("step_rate"))
-            for s, b, n, prev in steps]
-    return views.sparkSession.range(1).select(F.inline(F.array(*rows)))
+            for s, b, n, prev in [(1, PV, n1, None), (2, CART, n2, n1), (3, BUY, n3, n2)]]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def view_to_purchase_latency(events: DataFrame) -> DataFrame:
     """Per (user, item) bought after being viewed: first view, first purchase after it, latency."""
     views = first_views(events)
-    bought = _first_after(_pairs(events, BUY), views, "first_view", "first_buy")
-    return (bought.join(views, ["user_id", "item_id"])
+    steps = _after_first_view(events, views).where(F.col("first_buy").isNotNull())
+    return (steps.join(views, ["user_id", "item_id"])
             .select("user_id", "item_id", "first_view", "first_buy",
                     (F.col("first_buy") - F.col("first_view")).alias("latency_seconds"))
             .orderBy("user_id", "item_id"))
