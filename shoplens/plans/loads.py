@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+from shoplens.checkpoints import checkpointed
 from shoplens.functions.rates import pct
 from shoplens.operators.cleaning import LABELLED_COLUMNS, clean_labelled_events
 from shoplens.plans.storage import job_dir
@@ -91,8 +92,8 @@ def incremental_file_load(spark: SparkSession, data_dir: str, root: str | None =
 
     Files are taken in batches of ``files_per_batch`` in delivery order. A batch's cleaned
     events are written partitioned by (date, file_name); then its files are recorded in the
-    ledger as ``load`` or ``resend``. Held-back files are not recorded, so they are checked
-    again on the next run. ``on_batch(batch_events)`` runs after each batch's write, before
+    ledger as ``load`` or ``resend``. Held-back files are listed in a separate table that every
+    run replaces, so they are checked again on the next run. ``on_batch(batch_events)`` runs after each batch's write, before
     its ledger entry (used by :func:`daily_metrics_upsert`). ``job`` names the folder holding
     the table and ledger. Returns the whole table.
     """
@@ -102,12 +103,15 @@ def incremental_file_load(spark: SparkSession, data_dir: str, root: str | None =
     lines = read_table(spark, data_dir, "behavior_csv")
     labels = read_table(spark, data_dir, "weekday_labels")
 
-    decisions = file_decisions(manifest, lines).checkpoint()
+    decisions = checkpointed(file_decisions(manifest, lines))
+    # Held-back files are re-examined on every run, so their list is replaced each time.
+    (decisions.where(F.col("status") == "held_back").select("file_name", "position")
+     .write.mode("overwrite").parquet(f"{base}/held_back"))
     done = _read_or_empty(spark, ledger_path, _LEDGER_SCHEMA).select("file_name")
     pending = decisions.where(F.col("status") != "held_back").join(done, "file_name", "left_anti")
     ranked = pending.withColumn("_rank", F.row_number().over(Window.orderBy("position")) - 1)
     batched = ranked.withColumn("batch", F.floor(F.col("_rank") / F.lit(files_per_batch)).cast("long"))
-    batched = batched.checkpoint()
+    batched = checkpointed(batched)
     n_batches = batched.agg(F.max("batch")).first()[0]
     start = _read_or_empty(spark, ledger_path, _LEDGER_SCHEMA).agg(F.max("batch")).first()[0]
     start = 0 if start is None else start + 1
@@ -117,7 +121,7 @@ def incremental_file_load(spark: SparkSession, data_dir: str, root: str | None =
         to_load = files.where(F.col("status") == "load").select("file_name")
         batch_lines = lines.join(F.broadcast(to_load), "file_name", "left_semi")
         parsed = parse_event_lines(batch_lines, keep=("file_name",))
-        events = clean_labelled_events(parsed, labels, keep=("file_name",)).checkpoint()
+        events = checkpointed(clean_labelled_events(parsed, labels, keep=("file_name",)))
         write_by_date(events, table_path, ("file_name",))
         if on_batch is not None:
             on_batch(events)
@@ -127,6 +131,17 @@ def incremental_file_load(spark: SparkSession, data_dir: str, root: str | None =
     return _read_or_empty(spark, table_path, schema).select(*LOADED_COLUMNS)
 
 
+def load_ledger(spark: SparkSession, data_dir: str, root: str | None = None,
+                job: str = "incremental_file_load") -> DataFrame:
+    """``(file_name, status, batch)``: loaded and resent files by batch, plus files now held back."""
+    base = job_dir(spark, job, data_dir, root)
+    done = _read_or_empty(spark, f"{base}/ledger", _LEDGER_SCHEMA)
+    held_schema = StructType([StructField("file_name", StringType()), StructField("position", IntegerType())])
+    held = _read_or_empty(spark, f"{base}/held_back", held_schema).select(
+        "file_name", F.lit("held_back").alias("status"), F.lit(None).cast("long").alias("batch"))
+    return done.unionByName(held)
+
+
 def _loaded_types():
     types = {"file_name": StringType(), "user_id": LongType(), "item_id": LongType(), "category_id": LongType(),
              "behavior_type": StringType(), "timestamp": LongType(), "datetime": TimestampNTZType(),

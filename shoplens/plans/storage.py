@@ -6,24 +6,15 @@ job and per input folder, so runs over different inputs never overwrite each oth
 """
 
 import hashlib
-import tempfile
 
 from pyspark.sql import SparkSession
 
+from shoplens.checkpoints import checkpoint_root
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder configured as ``spark.checkpoint.dir``; an error if none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared file system to name; a fresh private
-        # folder on this machine serves as its checkpoint folder.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
+    """The shared checkpoint folder of the session (see :func:`shoplens.checkpoints.checkpoint_root`)."""
+    return checkpoint_root(spark)
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str, root: str | None = None) -> str:

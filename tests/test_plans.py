@@ -67,6 +67,15 @@ def test_incremental_file_load_matches_oracle_and_survives_restart(spark, folder
     assert_same_rows(rows(resumed), expected)
     again = loads.incremental_file_load(spark, d, root, files_per_batch=per_batch)
     assert_same_rows(rows(again), expected)
+    ledger = {r["file_name"]: r["status"] for r in loads.load_ledger(spark, d, root).collect()}
+    statuses = dict(duck(d).sql("""
+        WITH r AS (SELECT file_name, count(*) AS n, sha256(string_agg(line || chr(10), '' ORDER BY line_no)) AS h
+                   FROM behavior_csv GROUP BY 1)
+        SELECT m.file_name, CASE WHEN r.n = m.line_count AND (m.sha256 IS NULL OR lower(m.sha256) = r.h)
+                                 THEN 'complete' ELSE 'held_back' END
+        FROM csv_manifest m LEFT JOIN r USING (file_name)""").fetchall())
+    assert set(ledger) == set(statuses)
+    assert {f for f, s in ledger.items() if s == "held_back"} == {f for f, s in statuses.items() if s == "held_back"}
 
 
 @pytest.mark.parametrize("folder,per_batch", [("sf0.01", 1), ("sf0.1", 16)])
