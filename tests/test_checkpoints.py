@@ -3,6 +3,7 @@
 import os
 import subprocess
 import sys
+import tempfile
 import textwrap
 
 
@@ -21,6 +22,8 @@ def test_local_session_without_checkpoint_folder():
         assert spark.sparkContext.getCheckpointDir() is not None
         print("rows", n)
     """)
-    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600)
+    # An empty configuration folder keeps any site-wide default checkpoint folder out.
+    env = dict(os.environ, SPARK_CONF_DIR=tempfile.mkdtemp())
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600, env=env)
     assert done.returncode == 0, done.stderr[-2000:]
     assert "rows" in done.stdout
