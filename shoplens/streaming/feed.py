@@ -3,11 +3,11 @@
 The feed is processed in two streaming stages, each with its own checkpoint under the job
 folder, so a stop at any point resumes without losing or repeating events:
 
-1. ``ingest``: the feed is read as a stream and every micro-batch keeps, per ``event_id``,
-   the delivery with the smallest ``feed_offset`` that is not already in the first-delivery
-   table (an anti-join against the table itself, which holds the ids seen so far). The batch
-   is written to its own ``batch_id=N`` partition with overwrite, so a replayed batch
-   rewrites the same rows: the table holds each event exactly once.
+1. ``ingest``: the feed is read as a stream; a stateful aggregate keeps, per ``event_id``,
+   the delivery with the smallest ``feed_offset``. A micro-batch writes the events whose
+   first delivery it holds (their smallest offset lies above every earlier micro-batch's
+   offsets) to its own ``batch_id=N`` partition with overwrite, so a replayed batch rewrites
+   the same rows: the table holds each event exactly once, however late a redelivery comes.
 2. aggregates: the first-delivery table is read back as a stream and aggregated with
    stateful streaming aggregations in update mode. No watermark is set, so late events
    always reach their window, day or session. Each micro-batch's updated groups are written
@@ -63,18 +63,37 @@ def first_deliveries(batch: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
-    """Run the exactly-once ingest stream to completion; return the first-delivery table's path."""
+    """Run the exactly-once ingest stream to completion; return the first-delivery table's path.
+
+    The streaming state keeps, per ``event_id``, its delivery with the smallest offset and its
+    largest offset seen. Offsets grow with arrival, so an event is new in a micro-batch exactly
+    when its smallest offset lies above every offset of earlier micro-batches; that high-water
+    mark is written per micro-batch next to the table. Each micro-batch therefore costs work in
+    proportion to its own deliveries, never to the history already ingested.
+    """
     base = job_dir(spark, "stream_ingest", data_dir, root)
-    table = f"{base}/first_deliveries"
+    table, marks = f"{base}/first_deliveries", f"{base}/high_water"
+    marks_schema = StructType([StructField("last_offset", LongType()), StructField("batch_id", LongType())])
+    delivery = [c for c in FEED_COLUMNS if c != "event_id"]
+    keyed = feed_stream(spark, data_dir).groupBy("event_id").agg(
+        F.min_by(F.struct(*delivery), F.col("feed_offset")).alias("d"),
+        F.max("feed_offset").alias("last_offset"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch)
-        if _is_dir(spark, table):
-            seen = spark.read.schema(FIRST_SCHEMA).parquet(table).where(F.col("batch_id") < batch_id)
-            fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")
+        # The micro-batch is staged once; the new events and the mark both read the copy.
+        staged_path = f"{base}/staged/batch_id={batch_id}"
+        batch.select("event_id", "d.*", "last_offset").write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        before = None
+        if _is_dir(spark, marks):
+            before = (spark.read.schema(marks_schema).parquet(marks).where(F.col("batch_id") < batch_id)
+                      .agg(F.max("last_offset")).first()[0])
+        fresh = staged if before is None else staged.where(F.col("feed_offset") > F.lit(before))
         fresh.select(*FEED_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        (staged.agg(F.max("last_offset").alias("last_offset")).write.mode("overwrite")
+         .parquet(f"{marks}/batch_id={batch_id}"))
 
-    query = (feed_stream(spark, data_dir).writeStream.foreachBatch(write_batch)
+    query = (keyed.writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return table
