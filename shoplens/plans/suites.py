@@ -1,8 +1,9 @@
 """Report suites: run groups of analyses over one cleaned event table and write each result.
 
-A suite cleans its input once and keeps it persisted (memory, spilling to disk) while its
-analyses run, so the raw input is scanned once rather than once per analysis; a lost
-executor's blocks are recomputed from lineage. The whole report reads delivered CSV files,
+A suite cleans its input once and keeps the slice it reads persisted (its columns only, and
+only purchases when that is all it reads; memory, spilling to disk) while its analyses run,
+so the raw input is scanned once rather than once per analysis; a lost executor's blocks are
+recomputed from lineage. The whole report reads delivered CSV files,
 whose parsing is costlier, so it writes the cleaned events once as a Parquet table under the
 job folder and every analysis reads that table. Each result is written with overwrite, so a
 rerun replaces all earlier output. Suites return ``(result, row_count)`` for the tables they
@@ -80,14 +81,26 @@ def write_results(spark: SparkSession, events: DataFrame, labels: DataFrame,
             .orderBy("_i").select("result", "row_count"))
 
 
+# Columns each suite reads, and whether it reads purchases only: a suite persists just that
+# slice of the cleaned events (purchases are about 2% of all events).
+SUITE_INPUTS = {
+    "behavior_suite": (("user_id", "item_id", "behavior_type", "date"), False),
+    "product_suite": (("user_id", "item_id", "category_id", "behavior_type"), True),
+    "purchase_suite": (("user_id", "category_id", "behavior_type", "date", "hour", "weekday_num"), False),
+}
+
+
 def _run_suite(spark: SparkSession, data_dir: str, analyses: dict[str, Analysis], job: str,
                root: str | None) -> DataFrame:
     raw = read_table(spark, data_dir, "behavior_log")
     labels = read_table(spark, data_dir, "weekday_labels")
-    events = cleaning.clean_events(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    columns, buys_only = SUITE_INPUTS[job]
+    events = cleaning.clean_events(raw)
+    if buys_only:
+        events = cleaning.purchases(events)
+    events = events.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        result = write_results(spark, events, labels, analyses, job_dir(spark, job, data_dir, root))
-        return result
+        return write_results(spark, events, labels, analyses, job_dir(spark, job, data_dir, root))
     finally:
         events.unpersist()
 
