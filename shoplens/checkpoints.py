@@ -1,11 +1,12 @@
 """Reliable checkpoints under the cluster's shared checkpoint folder.
 
 Iterative and multi-use steps (pair mining levels, clustering inputs, incremental load
-decisions) cut their lineage by writing a checkpoint, so a lost executor never forces a
-recomputation from the raw input. The folder is the one named by ``spark.checkpoint.dir``.
+decisions) cut their lineage by writing a table under the checkpoint folder, so a lost
+executor never forces a recomputation from the raw input. The folder is the one named by ``spark.checkpoint.dir``.
 """
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder and read back, with its lineage cut."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written once as a Parquet table under the checkpoint folder and read back.
+
+    Reading the written table cuts the lineage, like ``DataFrame.checkpoint()``, but the input
+    is computed once (an eager RDD checkpoint computes it for its count and again for the
+    write) and is stored compressed and columnar, so later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/shoplens-tables/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
