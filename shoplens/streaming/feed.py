@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.constants import BEHAVIORS, BUY, LOCAL_TZ, LOG_END, LOG_START
-from shoplens.functions.rates import distinct_with_null, pct
 from shoplens.functions.time import epoch_to_local, instant_to_local, local_calendar
 from shoplens.operators.audience import stage_funnel
 from shoplens.operators.cleaning import in_bounds, known_behavior
@@ -56,12 +55,6 @@ def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int |
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
 
 
-def first_deliveries(batch: DataFrame) -> DataFrame:
-    """Per ``event_id``, the delivery of a static batch with the smallest ``feed_offset``."""
-    best = F.min_by(F.struct(*FEED_COLUMNS), F.col("feed_offset"))
-    return batch.groupBy("event_id").agg(best.alias("d")).select("d.*")
-
-
 def ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     """Run the exactly-once ingest stream to completion; return the first-delivery table's path.
 
