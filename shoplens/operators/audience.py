@@ -102,6 +102,14 @@ def daily_active_users(events: DataFrame) -> DataFrame:
     ).orderBy("date"))
 
 
+def hourly_active_users(events: DataFrame) -> DataFrame:
+    """``(date, hour, active_users, events)``: distinct known users and events per local hour of each day."""
+    return (events.groupBy("date", "hour").agg(
+        F.count_distinct("user_id").alias("active_users"),
+        F.count(F.lit(1)).alias("events"),
+    ).orderBy("date", "hour"))
+
+
 DATASET_PROFILE_SQL = CLEAN_EVENTS_CTE + """
 SELECT count(*) AS total_records,
        count(DISTINCT [user_id])::BIGINT AS users,
@@ -161,3 +169,8 @@ SELECT date, count(DISTINCT user_id) AS dau, count(*) AS total_actions,
        count(DISTINCT item_id) AS active_items
 FROM events GROUP BY date ORDER BY date
 """
+
+HOURLY_ACTIVE_USERS_SQL = CLEAN_EVENTS_CTE + """
+SELECT date, hour, count(DISTINCT user_id) AS active_users, count(*) AS events
+FROM events GROUP BY date, hour ORDER BY date, hour
+"""

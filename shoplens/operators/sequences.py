@@ -28,6 +28,7 @@ def session_slots(events: DataFrame, gap: int = 1800) -> DataFrame:
         F.max("timestamp").alias("last_ts"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("behavior_type") == F.lit(BUY)).alias("buys"),
+        F.min("date").alias("first_date"),
     ))
     by_user = Window.partitionBy("user_id").orderBy("slot")
     starts = F.lag("last_ts").over(by_user).isNull() | (
@@ -60,6 +61,23 @@ def user_sessions(events: DataFrame, gap: int = 1800) -> DataFrame:
             .orderBy("user_id", "session_start"))
 
 
+def session_conversion(events: DataFrame, gap: int = 1800) -> DataFrame:
+    """Per local day of session start: sessions, sessions with a purchase, their share, mean length.
+
+    Sessions come from the same (user, slot) rows as :func:`user_sessions`; a session's day is
+    the earliest local date among its slots, i.e. the date of its first event.
+    """
+    sessions = session_slots(events, gap).groupBy("user_id", "session_start").agg(
+        F.min("first_date").alias("date"), F.sum("events").alias("events"), F.sum("buys").alias("buys"))
+    return (sessions.groupBy("date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("buys") > 0).alias("converted_sessions"),
+        F.avg("events").alias("avg_events"),
+    ).select("date", "sessions", "converted_sessions",
+             pct(F.col("converted_sessions"), F.col("sessions")).alias("conversion"), "avg_events")
+            .orderBy("date"))
+
+
 def _pairs(events: DataFrame, behavior: str) -> DataFrame:
     return (events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
                          & (F.col("behavior_type") == F.lit(behavior)))
@@ -159,3 +177,11 @@ VIEW_TO_PURCHASE_LATENCY_SQL = _PAIR_STEPS_SQL + """
 SELECT user_id, item_id, first_view, first_buy, first_buy - first_view AS latency_seconds
 FROM vb JOIN v USING (user_id, item_id) ORDER BY 1, 2
 """
+
+SESSION_CONVERSION_SQL = """
+WITH s AS (""" + USER_SESSIONS_SQL + """)
+SELECT CAST(make_timestamp((session_start + 28800) * 1000000) AS DATE) AS date, count(*) AS sessions,
+       count(*) FILTER (WHERE buys > 0) AS converted_sessions,
+       (count(*) FILTER (WHERE buys > 0))::DOUBLE / count(*) * 100 AS conversion, avg(events) AS avg_events
+FROM s GROUP BY 1 ORDER BY 1
+"""

@@ -328,3 +328,11 @@ def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned events read back through SQL from the view ``user_behavior``."""
     clean_events(spark, data_dir)
     return spark.sql(f"SELECT * FROM {cleaning.VIEW_NAME}")
+
+
+def session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.session_conversion(cleaned(spark, data_dir))
+
+
+def hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.hourly_active_users(cleaned(spark, data_dir))

@@ -80,6 +80,8 @@ CASES = [
     ("date_hour_features", analyses.date_hour_features, cleaning.DATE_HOUR_FEATURES_SQL, False),
     ("weekday_label", analyses.weekday_label, cleaning.WEEKDAY_LABEL_SQL, False),
     ("sql_view", analyses.sql_view, cleaning.CLEAN_EVENTS_SQL, False),
+    ("session_conversion", analyses.session_conversion, sequences.SESSION_CONVERSION_SQL, True),
+    ("hourly_active_users", analyses.hourly_active_users, audience.HOURLY_ACTIVE_USERS_SQL, True),
 ]
 
 SPARK_TO_DUCK = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
