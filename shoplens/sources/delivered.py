@@ -87,38 +87,36 @@ DIGEST_SCHEMA = StructType([
 ])
 
 
-def _digest_partition(batches):
-    """SHA-256 of each file's lines, each followed by a line feed, fed in line order.
-
-    Rows arrive sorted by (file_name, line_no) within the partition; the hash is updated line
-    by line, so memory stays constant however large a file is.
-    """
-    name, digest, count = None, None, 0
-    out = []
-    for pdf in batches:
-        for file_name, line in zip(pdf["file_name"], pdf["line"]):
-            if file_name != name:
-                if name is not None:
-                    out.append((name, count, digest.hexdigest()))
-                name, digest, count = file_name, hashlib.sha256(), 0
-            digest.update(line.encode("utf-8"))
-            digest.update(b"\n")
-            count += 1
-        if len(out) >= 1024:
-            yield pd.DataFrame(out, columns=["file_name", "received_lines", "sha256"])
-            out = []
-    if name is not None:
-        out.append((name, count, digest.hexdigest()))
-    if out:
-        yield pd.DataFrame(out, columns=["file_name", "received_lines", "sha256"])
-
-
 def file_digests(lines: DataFrame) -> DataFrame:
     """``(file_name, received_lines, sha256)`` of every received file.
 
     Files are hash-partitioned by name and their lines sorted within the partition, so each
     file is hashed by exactly one task in line order.
     """
+    def digest_partition(batches):
+        # SHA-256 of each file's lines, each followed by a line feed, fed in line order. Rows
+        # arrive sorted by (file_name, line_no) within the partition and the hash is updated
+        # line by line, so memory stays constant however large a file is. Defined here so the
+        # function travels to the Python workers by value, needing only hashlib and pandas.
+        name, digest, count = None, None, 0
+        out = []
+        for pdf in batches:
+            for file_name, line in zip(pdf["file_name"], pdf["line"]):
+                if file_name != name:
+                    if name is not None:
+                        out.append((name, count, digest.hexdigest()))
+                    name, digest, count = file_name, hashlib.sha256(), 0
+                digest.update(line.encode("utf-8"))
+                digest.update(b"\n")
+                count += 1
+            if len(out) >= 1024:
+                yield pd.DataFrame(out, columns=["file_name", "received_lines", "sha256"])
+                out = []
+        if name is not None:
+            out.append((name, count, digest.hexdigest()))
+        if out:
+            yield pd.DataFrame(out, columns=["file_name", "received_lines", "sha256"])
+
     ordered = (lines.select("file_name", "line_no", "line")
                .repartition("file_name").sortWithinPartitions("file_name", "line_no"))
-    return ordered.mapInPandas(_digest_partition, DIGEST_SCHEMA)
+    return ordered.mapInPandas(digest_partition, DIGEST_SCHEMA)

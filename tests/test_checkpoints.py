@@ -1,4 +1,4 @@
-"""Checkpointing jobs run in a local session that names no checkpoint folder."""
+"""Jobs run in a local session that names no checkpoint folder, from any working directory."""
 
 import os
 import subprocess
@@ -14,16 +14,19 @@ def test_local_session_without_checkpoint_folder():
         import sys
         sys.path.insert(0, {repo!r})
         from pyspark.sql import SparkSession
-        from shoplens.plans import analyses
+        from shoplens.plans import analyses, intake
         spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
                  .config("spark.sql.shuffle.partitions", "4").getOrCreate())
         assert spark.sparkContext.getCheckpointDir() is None
         n = analyses.co_purchase_pairs(spark, {data!r}).count()
         assert spark.sparkContext.getCheckpointDir() is not None
+        assert intake.manifest_reconciliation(spark, {data!r}).count() > 0
         print("rows", n)
     """)
     # An empty configuration folder keeps any site-wide default checkpoint folder out.
     env = dict(os.environ, SPARK_CONF_DIR=tempfile.mkdtemp())
-    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600, env=env)
+    # A foreign working directory: Python workers must not need the package on their path.
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600, env=env,
+                          cwd=tempfile.mkdtemp())
     assert done.returncode == 0, done.stderr[-2000:]
     assert "rows" in done.stdout
