@@ -131,6 +131,19 @@ def ordered_item_funnel(events: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
+def view_to_cart_latency(events: DataFrame) -> DataFrame:
+    """Histogram of whole hours from a (user, item) pair's first view to its first cart after it.
+
+    ``(latency_hours, pairs)``: pairs whose first cart at or after the first view came that many
+    whole hours later; pairs never carted after a view are left out.
+    """
+    views = first_views(events)
+    steps = _after_first_view(events, views).where(F.col("first_cart").isNotNull())
+    hours = F.floor((F.col("first_cart") - F.col("first_view")) / F.lit(3600)).cast("long")
+    return (steps.join(views, ["user_id", "item_id"]).groupBy(hours.alias("latency_hours"))
+            .agg(F.count(F.lit(1)).alias("pairs")).orderBy("latency_hours"))
+
+
 def view_to_purchase_latency(events: DataFrame) -> DataFrame:
     """Per (user, item) bought after being viewed: first view, first purchase after it, latency."""
     views = first_views(events)
@@ -185,3 +198,8 @@ SELECT CAST(make_timestamp((session_start + 28800) * 1000000) AS DATE) AS date,
        (count(*) FILTER (WHERE buys > 0))::DOUBLE / count(*) * 100 AS conversion, avg(events) AS avg_events
 FROM s GROUP BY 1 ORDER BY 1
 """
+
+VIEW_TO_CART_LATENCY_SQL = _PAIR_STEPS_SQL + """
+SELECT floor((first_cart - first_view) / 3600)::BIGINT AS latency_hours, count(*) AS pairs
+FROM c JOIN v USING (user_id, item_id) GROUP BY 1 ORDER BY 1
+"""

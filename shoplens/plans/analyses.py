@@ -336,3 +336,7 @@ def session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.hourly_active_users(cleaned(spark, data_dir))
+
+
+def view_to_cart_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.view_to_cart_latency(cleaned(spark, data_dir))

@@ -82,6 +82,7 @@ CASES = [
     ("sql_view", analyses.sql_view, cleaning.CLEAN_EVENTS_SQL, False),
     ("session_conversion", analyses.session_conversion, sequences.SESSION_CONVERSION_SQL, True),
     ("hourly_active_users", analyses.hourly_active_users, audience.HOURLY_ACTIVE_USERS_SQL, True),
+    ("view_to_cart_latency", analyses.view_to_cart_latency, sequences.VIEW_TO_CART_LATENCY_SQL, True),
 ]
 
 SPARK_TO_DUCK = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
