@@ -1,6 +1,5 @@
 """Each analysis equals its DuckDB statement of the same result, on clean and odd tables."""
 
-import os
 import tempfile
 
 import pytest
@@ -13,6 +12,7 @@ from shoplens.operators import intake
 from shoplens.plans import analyses
 from shoplens.plans import intake as intake_jobs
 from shoplens.plans import suites
+from shoplens.plans.storage import job_dir
 
 # (query name, job, SQL, whether row order is part of the result)
 CASES = [
@@ -128,7 +128,6 @@ def test_result_sink_round_trips(spark):
     got = suites.result_sink(spark, d, root)
     expected = duck(d).sql(audience.DAILY_ACTIVE_USERS_SQL).fetchall()
     assert_same_rows([tuple(r) for r in got.collect()], expected, ordered=True)
-    (tag,) = os.listdir(f"{root}/shoplens/result_sink")
     csv = spark.read.option("header", "true").schema(got.schema).csv(
-        f"{root}/shoplens/result_sink/{tag}/daily_active_users_csv")
+        f"{job_dir(spark, 'result_sink', d, root)}/daily_active_users_csv")
     assert_same_rows([tuple(r) for r in csv.collect()], expected)

@@ -7,6 +7,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import data_dir, duck
+from shoplens.plans.storage import job_dir
 from shoplens.streaming import feed
 
 SPARK_TO_DUCK = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
@@ -46,8 +47,7 @@ def test_ingest_rerun_adds_nothing(spark):
     first = feed.stream_event_ingest(spark, d, root).count()
     second = feed.stream_event_ingest(spark, d, root).count()
     assert first == second > 0
-    table = os.path.join(root, "shoplens", "stream_ingest")
-    assert os.path.isdir(table)
+    assert os.path.isdir(job_dir(spark, "stream_ingest", d, root))
 
 
 def test_ingest_keeps_smallest_offset_across_batches(spark):
