@@ -90,3 +90,20 @@ def test_sessions(spark, data):
 def summary(user, evs):
     return (user, evs[0][4], evs[-1][4], len(evs), len({r[1] for r in evs if r[1] is not None}),
             sum(1 for r in evs if r[3] == "buy"))
+
+
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 5)), st.integers(0, 40 * 86400)), max_size=40),
+       st.sampled_from([1, 3, 7, 30]))
+@SETTINGS
+def test_trailing_active_users(spark, data, window):
+    from shoplens.operators.retention import trailing_active_users
+    raw = [(u, 1, 1, "pv", LOG_START + t) for u, t in data]
+    ev = cleaning.clean_events(spark.createDataFrame(raw, SCHEMA))
+    got = {r["date"].toordinal() - 719163: (r["dau"], r["w"]) for r in trailing_active_users(ev, window, "w").collect()}
+    days = defaultdict(set)
+    for u, t in data:
+        if u is not None:
+            days[local_date_number(LOG_START + t)].add(u)
+    expected = {d: (len(us), len(set().union(*(days.get(x, set()) for x in range(d - window + 1, d + 1)))))
+                for d, us in days.items()}
+    assert got == expected
