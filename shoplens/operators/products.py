@@ -136,8 +136,7 @@ def cumulative_sales_curve(events: DataFrame) -> DataFrame:
         pct(F.sum(F.col("sales") * F.col("items")).over(desc),
             F.sum(F.col("sales") * F.col("items")).over(Window.partitionBy())).alias("cum_pct"),
     )
-    return (sales.join(F.broadcast(curve), "sales").select("item_id", "sales", "cum_pct")
-            .orderBy(F.col("sales").desc(), F.col("item_id").asc_nulls_last()))
+    return sales.join(F.broadcast(curve), "sales").select("item_id", "sales", "cum_pct")
 
 
 def item_sales_gini(events: DataFrame) -> DataFrame:
@@ -188,7 +187,7 @@ def item_category_conflicts(events: DataFrame) -> DataFrame:
         F.sum("n").alias("events"),
         top.alias("main_category"),
         F.max("n").alias("main_events"),
-    ).where(F.col("categories") >= 2).orderBy("item_id"))
+    ).where(F.col("categories") >= 2))
 
 
 def item_conversion(events: DataFrame) -> DataFrame:
@@ -219,7 +218,7 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
     return (per_pair.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("cart_users"),
         F.count_if(~F.col("bought")).alias("abandoned_users"),
-    ).withColumn("abandonment_rate", pct(F.col("abandoned_users"), F.col("cart_users"))).orderBy("item_id"))
+    ).withColumn("abandonment_rate", pct(F.col("abandoned_users"), F.col("cart_users"))))
 
 
 def category_behavior_summary(events: DataFrame) -> DataFrame:

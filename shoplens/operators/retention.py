@@ -128,7 +128,7 @@ def one_time_buyer_recall(events: DataFrame, as_of=None, min_days: int = 5, max_
               .where(F.col("n") == 1))
     since = F.datediff(ref, F.col("purchase_date"))
     return (single.select("user_id", "item_id", "purchase_date", since.cast("int").alias("days_since"))
-            .where(F.col("days_since").between(min_days, max_days)).orderBy("user_id"))
+            .where(F.col("days_since").between(min_days, max_days)))
 
 
 def churned_buyers(events: DataFrame, inactive_days: int = 7) -> DataFrame:
@@ -142,7 +142,7 @@ def churned_buyers(events: DataFrame, inactive_days: int = 7) -> DataFrame:
         F.count_if(is_buy).alias("buys"),
     )
     cutoff = F.date_sub(last_date, inactive_days - 1)
-    return per_user.where((F.col("buys") > 0) & (F.col("last_active_date") < cutoff)).orderBy("user_id")
+    return per_user.where((F.col("buys") > 0) & (F.col("last_active_date") < cutoff))
 
 
 def user_category_diversity(events: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def time_to_first_purchase(events: DataFrame) -> DataFrame:
     days = F.datediff(F.col("_buy_date"), F.col("_seen_date"))
     return per_user.select("user_id", "first_seen", "first_buy",
                            (F.col("first_buy") - F.col("first_seen")).alias("seconds"),
-                           days.cast("int").alias("days")).orderBy("user_id")
+                           days.cast("int").alias("days"))
 
 
 _USER_DAYS_SQL = CLEAN_EVENTS_CTE + """

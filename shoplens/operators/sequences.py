@@ -57,8 +57,7 @@ def user_sessions(events: DataFrame, gap: int = 1800) -> DataFrame:
              .groupBy("user_id", "session_start").agg(F.count_distinct("item_id").alias("items")))
     return (sessions.join(items, ["user_id", "session_start"], "left")
             .select("user_id", "session_start", "session_end", "events",
-                    F.coalesce("items", F.lit(0)).alias("items"), "buys")
-            .orderBy("user_id", "session_start"))
+                    F.coalesce("items", F.lit(0)).alias("items"), "buys"))
 
 
 def session_conversion(events: DataFrame, gap: int = 1800) -> DataFrame:
@@ -150,8 +149,7 @@ def view_to_purchase_latency(events: DataFrame) -> DataFrame:
     steps = _after_first_view(events, views).where(F.col("first_buy").isNotNull())
     return (steps.join(views, ["user_id", "item_id"])
             .select("user_id", "item_id", "first_view", "first_buy",
-                    (F.col("first_buy") - F.col("first_view")).alias("latency_seconds"))
-            .orderBy("user_id", "item_id"))
+                    (F.col("first_buy") - F.col("first_view")).alias("latency_seconds")))
 
 
 USER_SESSIONS_SQL = CLEAN_EVENTS_CTE + """

@@ -201,7 +201,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str, root: str | None =
     sessions = marked.withColumn("session_start", F.last("_start", ignorenulls=True).over(running))
     return (sessions.groupBy("user_id", "session_start").agg(
         F.max("last_ts").alias("session_end"), F.sum("events").cast("long").alias("events"),
-        F.sum("buys").cast("long").alias("buys")).orderBy("user_id", "session_start"))
+        F.sum("buys").cast("long").alias("buys")))
 
 
 def _lag_seconds() -> Column:
@@ -228,7 +228,7 @@ def stream_late_events(spark: SparkSession, data_dir: str, root: str | None = No
     table = first_delivery_table(spark, data_dir, root)
     return (table.where(in_bounds(F.col("timestamp")))
             .select("event_id", "user_id", "behavior_type", "timestamp", "arrival_ts", _lag_seconds().alias("lag_seconds"))
-            .where(F.col("lag_seconds") > F.lit(max_lag)).orderBy("event_id"))
+            .where(F.col("lag_seconds") > F.lit(max_lag)))
 
 
 def stream_sliding_top_items(spark: SparkSession, data_dir: str, root: str | None = None,
