@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, interpolation, language, lines, packing, passages, quality, simhash
+from shoplens.llm import decontamination, extraction, interpolation, language, lines, packing, passages, quality, simhash
 from shoplens.sources.tables import read_table
 
 #: The tokenizer's file in the folder that TOKENIZER_DIR names, and the token that ends a document.
@@ -36,6 +36,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_repeats(read_table(spark, data_dir, "documents"), window=50)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_text(read_table(spark, data_dir, "pages"), extraction.fit_extraction())
+
+
 def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that resemble a line of an earlier document."""
     return lines.deduplicate_lines(read_table(spark, data_dir, "documents"))
