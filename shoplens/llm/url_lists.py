@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 def url_keys(url: Column) -> Column:
     """Every pattern that can match a URL: its host, each domain above it, and the host with each folder above the page.
 
-    Letters of the host are lower-cased; user, port, query and fragment do not count. A URL
-    without scheme and host, or NULL, has no keys.
+    Keys are in lower case; user, port, query and fragment do not count. A URL without scheme and
+    host, or NULL, has no keys.
     """
-    host = F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:\s]+)", 1))
+    url = F.lower(url)
+    host = F.regexp_extract(url, r"^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
     folders = F.filter(F.split(F.regexp_extract(url, r"^[^/?#]*//[^/?#]*([^?#]*)", 1), "/"), lambda x: x != "")
     labels = F.split(host, r"\.")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
@@ -29,7 +30,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     when its changes are put in order.
     """
     changes = (entries.where("pattern is not null and dated is not null")
-               .withColumn("pattern", F.rtrim(F.lit("/"), F.lower("pattern")))
+               .withColumn("pattern", F.rtrim(F.lower("pattern"), F.lit("/")))
                .groupBy("list_name", "pattern", "dated").agg(F.max("verdict").alias("verdict")))
     order = Window.partitionBy("list_name", "pattern").orderBy("dated")
     return (changes.withColumn("valid_to", F.lead("dated").over(order)).where("verdict is not null")
