@@ -1,38 +1,42 @@
 """Approximate and sampled analyses for dashboards where exact distinct counts cost too much.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose per-group state is a
-fixed-size sketch merged map-side, so no distinct values are shuffled. Quantiles use
+Distinct counts use HyperLogLog sketches of bounded size that are merged map-side, so no distinct
+values are shuffled; small groups are counted exactly. Quantiles use
 ``percentile_approx``, a mergeable Greenwald-Khanna summary of bounded size.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.constants import BUY
 from shoplens.functions.rates import pct
 
-# Relative standard deviation of the HyperLogLog++ sketches: 1%, so a 5% error bound is
-# five standard deviations.
-DEFAULT_RSD = 0.01
+# Binary logarithm of the sketches' size: a relative standard deviation of 0.7%.
+SKETCH_BITS = 14
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def _distinct(column: str, bits: int) -> Column:
+    """Estimated number of distinct values other than NULL."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, bits))
+
+
+def approx_daily_active_users(events: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """``(date, approx_dau, total_actions)``: estimated distinct users and exact events per day."""
     return (events.groupBy("date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_dau"),
+        _distinct("user_id", bits).alias("approx_dau"),
         F.count(F.lit(1)).alias("total_actions"),
     ).orderBy("date"))
 
 
-def approx_dataset_profile(events: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_dataset_profile(events: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """One row: exact records and date range, estimated distinct non-NULL users, items, categories."""
     return events.agg(
         F.count(F.lit(1)).alias("total_records"),
-        F.approx_count_distinct("user_id", rsd).alias("users"),
-        F.approx_count_distinct("item_id", rsd).alias("items"),
-        F.approx_count_distinct("category_id", rsd).alias("categories"),
+        _distinct("user_id", bits).alias("users"),
+        _distinct("item_id", bits).alias("items"),
+        _distinct("category_id", bits).alias("categories"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
@@ -51,12 +55,12 @@ def approx_item_sales_quantiles(events: DataFrame, quantiles=QUANTILES, accuracy
     return qs.select(F.inline(F.array(*rows)))
 
 
-def approx_category_penetration(events: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_category_penetration(events: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Per category: estimated distinct buyers, exact purchases, and estimated share of all buyers."""
     buys = events.where(F.col("behavior_type") == F.lit(BUY))
-    all_buyers = buys.select(F.approx_count_distinct("user_id", rsd)).scalar()
+    all_buyers = buys.select(_distinct("user_id", bits)).scalar()
     per = buys.groupBy("category_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_buyers"),
+        _distinct("user_id", bits).alias("approx_buyers"),
         F.count(F.lit(1)).alias("buy_times"),
     )
     return (per.withColumn("penetration", pct(F.col("approx_buyers"), all_buyers))

@@ -93,6 +93,11 @@ def funnel_by_day(events: DataFrame, stages: Sequence[str] = BEHAVIORS) -> DataF
     return stage_funnel(events, ["date"], stages).orderBy("date", "step")
 
 
+def funnel_by_hour(events: DataFrame, stages: Sequence[str] = BEHAVIORS) -> DataFrame:
+    """The independent stage funnel for each local hour of day, all days together."""
+    return stage_funnel(events, ["hour"], stages).orderBy("hour", "step")
+
+
 def daily_active_users(events: DataFrame) -> DataFrame:
     """``(date, dau, total_actions, active_items)`` per local day, in date order."""
     return (events.groupBy("date").agg(
@@ -163,6 +168,7 @@ FROM per_stage ORDER BY {key} NULLS LAST, step
 
 FUNNEL_BY_CATEGORY_SQL = _KEYED_FUNNEL_SQL.format(key="category_id")
 FUNNEL_BY_DAY_SQL = _KEYED_FUNNEL_SQL.format(key="date")
+FUNNEL_BY_HOUR_SQL = _KEYED_FUNNEL_SQL.format(key="hour")
 
 DAILY_ACTIVE_USERS_SQL = CLEAN_EVENTS_CTE + """
 SELECT date, count(DISTINCT user_id) AS dau, count(*) AS total_actions,

@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.constants import BEHAVIORS, CSV_HEADER, LOG_END, LOG_START
-from shoplens.sources.delivered import field_at, file_digests, line_text, split_fields
-
-_NUMBER = r"^-?[0-9]+$"
-
+from shoplens.sources.delivered import NUMBER, field_at, file_digests, line_text, split_fields
 
 def line_verdicts(lines: DataFrame, start: int = LOG_START, end: int = LOG_END) -> DataFrame:
     """Every non-blank delivered line with ``reason``: the first rule it breaks, or NULL.
@@ -23,7 +20,7 @@ def line_verdicts(lines: DataFrame, start: int = LOG_START, end: int = LOG_END)
 
     def bad_number(pos):
         f = field_at(F.col("_f"), pos)
-        return (f != "") & (~f.rlike(_NUMBER) | f.try_cast("bigint").isNull())
+        return (f != "") & (~f.rlike(NUMBER) | f.try_cast("bigint").isNull())
 
     ts = field_at(F.col("_f"), 5)
     reason = (F.when(F.col("_text") == F.lit(CSV_HEADER), F.lit("header"))
@@ -34,10 +31,9 @@ def line_verdicts(lines: DataFrame, start: int = LOG_START, end: int = LOG_END)
     return staged.select("file_name", "line_no", "line", reason.alias("reason"))
 
 
-def raw_line_quarantine(lines: DataFrame) -> DataFrame:
-    """``(file_name, line_no, reason)`` for every line the cleaning would lose or misread."""
-    return (line_verdicts(lines).where(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "reason"))
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line, reason)`` for every line the cleaning would lose or misread."""
+    return line_verdicts(lines).where(F.col("reason").isNotNull())
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -59,7 +55,7 @@ def manifest_reconciliation(manifest: DataFrame, lines: DataFrame) -> DataFrame:
               .when(F.col("expected_lines").isNull(), F.lit("unlisted"))
               .when(F.col("received_lines") < F.col("expected_lines"), F.lit("short"))
               .when(F.col("received_lines") > F.col("expected_lines"), F.lit("long"))
-              .when(F.col("sha256_sent").isNotNull() & (F.lower("sha256_sent") != F.col("sha256")), F.lit("corrupt"))
+              .when(F.col("sha256_sent").isNotNull() & (F.col("sha256_sent") != F.col("sha256")), F.lit("corrupt"))
               .otherwise(F.lit("ok")))
     return both.select("file_name", "expected_lines",
                        F.coalesce("received_lines", F.lit(0)).alias("received_lines"),
@@ -141,7 +137,7 @@ SELECT file_name, m.expected_lines, coalesce(r.received_lines, 0) AS received_li
             WHEN m.file_name IS NULL THEN 'unlisted'
             WHEN r.received_lines < m.expected_lines THEN 'short'
             WHEN r.received_lines > m.expected_lines THEN 'long'
-            WHEN m.sha IS NOT NULL AND lower(m.sha) <> r.digest THEN 'corrupt'
+            WHEN m.sha IS NOT NULL AND m.sha <> r.digest THEN 'corrupt'
             ELSE 'ok' END AS status
 FROM m FULL JOIN r USING (file_name) ORDER BY file_name
 """

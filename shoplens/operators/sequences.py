@@ -152,6 +152,52 @@ def view_to_purchase_latency(events: DataFrame) -> DataFrame:
                     (F.col("first_buy") - F.col("first_view")).alias("latency_seconds")))
 
 
+def cart_to_buy_latency(events: DataFrame) -> DataFrame:
+    """``(hours, pairs)``: whole hours from a (user, item) pair's first cart to its first purchase from then on."""
+    known = events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    is_cart = F.col("behavior_type") == F.lit(CART)
+    carts = known.where(is_cart).groupBy("user_id", "item_id").agg(F.min("timestamp").alias("first_cart"))
+    buys = known.where(F.col("behavior_type") == F.lit(BUY)).select("user_id", "item_id", "timestamp")
+    first = (buys.join(carts, ["user_id", "item_id"]).where(F.col("timestamp") >= F.col("first_cart"))
+             .groupBy("user_id", "item_id").agg(F.min(F.col("timestamp") - F.col("first_cart")).alias("_wait")))
+    hours = F.floor(F.col("_wait") / F.lit(3600)).cast("long")
+    return first.groupBy(hours.alias("hours")).agg(F.count(F.lit(1)).alias("pairs")).orderBy("hours")
+
+
+def category_switching(events: DataFrame) -> DataFrame:
+    """``(from_category, to_category, switches, share)`` over each user's consecutive views.
+
+    Views in the same second are taken by category. ``share`` is the percentage of all steps
+    leaving ``from_category``, those that stay in it included.
+    """
+    views = events.where((F.col("behavior_type") == F.lit(PV)) & F.col("user_id").isNotNull()
+                         & F.col("category_id").isNotNull())
+    in_order = Window.partitionBy("user_id").orderBy("timestamp", "category_id")
+    steps = views.select(F.lag("category_id").over(in_order).alias("from_category"), F.col("category_id").alias("to_category"))
+    counts = steps.where("from_category is not null").groupBy("from_category", "to_category").agg(
+        F.count(F.lit(1)).alias("switches"))
+    leaving = F.sum("switches").over(Window.partitionBy("from_category"))
+    return (counts.withColumn("share", pct(F.col("switches"), leaving)).where("from_category != to_category")
+            .select("from_category", "to_category", "switches", "share"))
+
+
+CART_TO_BUY_LATENCY_SQL = CLEAN_EVENTS_CTE + """
+, p AS (SELECT * FROM events WHERE user_id IS NOT NULL AND item_id IS NOT NULL),
+c AS (SELECT user_id, item_id, min("timestamp") AS first_cart FROM p WHERE behavior_type = 'cart' GROUP BY 1, 2),
+b AS (SELECT user_id, item_id, first_cart, min("timestamp") AS first_buy FROM p JOIN c USING (user_id, item_id)
+      WHERE behavior_type = 'buy' AND "timestamp" >= first_cart GROUP BY 1, 2, 3)
+SELECT ((first_buy - first_cart) // 3600)::BIGINT AS hours, count(*) AS pairs FROM b GROUP BY 1 ORDER BY 1
+"""
+
+CATEGORY_SWITCHING_SQL = CLEAN_EVENTS_CTE + """
+, s AS (SELECT lag(category_id) OVER (PARTITION BY user_id ORDER BY "timestamp", category_id) AS from_category,
+               category_id AS to_category
+        FROM events WHERE behavior_type = 'pv' AND user_id IS NOT NULL AND category_id IS NOT NULL),
+n AS (SELECT from_category, to_category, count(*) AS switches FROM s WHERE from_category IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM (SELECT *, switches::DOUBLE / sum(switches) OVER (PARTITION BY from_category) * 100 AS share FROM n)
+WHERE from_category <> to_category
+"""
+
 USER_SESSIONS_SQL = CLEAN_EVENTS_CTE + """
 , k AS (SELECT user_id, item_id, behavior_type, "timestamp" FROM events WHERE user_id IS NOT NULL),
 d AS (SELECT DISTINCT user_id, "timestamp" FROM k),

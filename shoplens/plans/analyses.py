@@ -340,3 +340,25 @@ def hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_to_cart_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.view_to_cart_latency(cleaned(spark, data_dir))
+
+
+def funnel_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.funnel_by_hour(cleaned(spark, data_dir))
+
+
+def basket_size_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.basket_size_by_day(cleaned(spark, data_dir))
+
+
+def cart_to_buy_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.cart_to_buy_latency(cleaned(spark, data_dir))
+
+
+def category_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.category_switching(cleaned(spark, data_dir))
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = cleaned(spark, data_dir)
+    buyers = events.where("behavior_type = 'buy' and user_id is not null and item_id is not null")
+    return baskets.association_rules(baskets.frequent_itemsets(events), buyers.select("user_id").distinct().count())

@@ -14,15 +14,16 @@ def csv_event_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_line_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Write the rejected lines with their reason to a quarantine table and return it.
+    """Write rejected lines with their reason to one table and accepted lines unchanged to another.
 
-    Accepted lines are available unchanged from :func:`shoplens.operators.intake.accepted_lines`.
-    The table is overwritten on every run, so reruns never double it.
+    Returns where the rejected lines stand and why. Both tables, ``quarantine`` and ``accepted``,
+    are overwritten on every run, so reruns never double them.
     """
-    path = f"{job_dir(spark, 'raw_line_quarantine', data_dir, root)}/quarantine"
-    rejected = intake.raw_line_quarantine(read_table(spark, data_dir, "behavior_csv"))
-    rejected.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    base = job_dir(spark, "raw_line_quarantine", data_dir, root)
+    lines = read_table(spark, data_dir, "behavior_csv")
+    intake.rejected_lines(lines).write.mode("overwrite").parquet(f"{base}/quarantine")
+    intake.accepted_lines(lines).write.mode("overwrite").parquet(f"{base}/accepted")
+    return spark.read.parquet(f"{base}/quarantine").select("file_name", "line_no", "reason")
 
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

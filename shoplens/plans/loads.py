@@ -8,12 +8,14 @@ Exactly-once without a transactional table format rests on two rules:
   most the unit that was in flight, and redoing it rewrites the same partitions.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from shoplens.checkpoints import checkpointed
+from shoplens.checkpoints import checkpointed, delete_folder
 from shoplens.functions.rates import pct
 from shoplens.operators.cleaning import LABELLED_COLUMNS, clean_labelled_events
 from shoplens.plans.storage import job_dir
@@ -25,6 +27,8 @@ LOADED_COLUMNS = ("file_name",) + LABELLED_COLUMNS
 _LEDGER_SCHEMA = StructType([
     StructField("file_name", StringType()),
     StructField("status", StringType()),
+    StructField("sha256", StringType()),
+    StructField("received_lines", LongType()),
     StructField("batch", LongType()),
 ])
 
@@ -44,7 +48,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def write_by_date(events: DataFrame, path: str, extra_partitions: tuple = ()) -> None:
     """Write rows partitioned by ``date`` (and ``extra_partitions``), replacing only those present."""
-    (events.repartition("date", *extra_partitions).write.mode("overwrite")
+    # A large date is split over several tasks and files; small ones are kept together.
+    (events.hint("rebalance", "date", *extra_partitions).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date", *extra_partitions).parquet(path))
 
 
@@ -62,80 +67,88 @@ def events_by_date_table(spark: SparkSession, data_dir: str, root: str | None =
     return spark.read.schema(schema).parquet(path).select(*LABELLED_COLUMNS)
 
 
-def file_decisions(manifest: DataFrame, lines: DataFrame) -> DataFrame:
-    """What to do with every listed file, in delivery order.
+def file_decisions(manifest: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What to do with every listed file that ``ledger`` does not hold yet, in delivery order.
 
     ``status`` is ``held_back`` unless the file is complete (present, with the listed line count
-    and, when given, a matching SHA-256); a complete file is ``resend`` when an earlier complete
-    file has the same content, else ``load``. ``position`` is the delivery order (delivered_at,
-    then file name). The window runs over manifest rows, one per delivered file.
+    and, when given, a matching SHA-256); a complete file is ``resend`` when its content was
+    loaded before or comes with an earlier complete file, else ``load``. ``position`` is the
+    delivery order (delivered_at, then file name). The window runs over manifest rows, one per
+    delivered file. Only files that are not in the ledger are read and hashed.
     """
     listed = manifest.groupBy("file_name").agg(
         F.min("delivered_at").alias("delivered_at"), F.max("line_count").alias("line_count"),
-        F.max("sha256").alias("sha256_sent"))
-    files = listed.join(file_digests(lines), "file_name", "left")
+        F.max("sha256").alias("sha256_sent")).join(ledger.select("file_name"), "file_name", "left_anti")
+    received = lines.join(listed.select("file_name"), "file_name", "left_semi")
+    loaded = (ledger.where(F.col("status") == "load").select("sha256", "received_lines").distinct()
+              .withColumn("is_loaded", F.lit(True)))
+    files = listed.join(file_digests(received), "file_name", "left").join(loaded, ["sha256", "received_lines"], "left")
     complete = (F.col("received_lines").isNotNull() & (F.col("received_lines") == F.col("line_count"))
-                & (F.col("sha256_sent").isNull() | (F.lower("sha256_sent") == F.col("sha256"))))
+                & (F.col("sha256_sent").isNull() | (F.col("sha256_sent") == F.col("sha256"))))
     ordered = files.withColumn("complete", complete).withColumn(
         "position", F.row_number().over(Window.orderBy("delivered_at", "file_name")))
     first_copy = F.min(F.when(F.col("complete"), F.col("position"))).over(
         Window.partitionBy("sha256", "received_lines"))
     status = (F.when(~F.col("complete"), F.lit("held_back"))
-              .when(first_copy < F.col("position"), F.lit("resend"))
+              .when(F.col("is_loaded") | (first_copy < F.col("position")), F.lit("resend"))
               .otherwise(F.lit("load")))
-    return ordered.select("file_name", "position", status.alias("status"))
+    return ordered.select("file_name", "position", status.alias("status"), "sha256", "received_lines")
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str, root: str | None = None,
-                          files_per_batch: int = 16, on_batch=None, job: str = "incremental_file_load") -> DataFrame:
+                          files_per_batch: int = 16, on_batch=None) -> DataFrame:
     """Load complete delivered files in delivery order into the cleaned event table, once each.
 
-    Files are taken in batches of ``files_per_batch`` in delivery order. A batch's cleaned
-    events are written partitioned by (date, file_name); then its files are recorded in the
-    ledger as ``load`` or ``resend``. Held-back files are listed in a separate table that every
-    run replaces, so they are checked again on the next run. ``on_batch(batch_events)`` runs after each batch's write, before
-    its ledger entry (used by :func:`daily_metrics_upsert`). ``job`` names the folder holding
-    the table and ledger. Returns the whole table.
+    The events of all files to load are cleaned in one pass and staged by batch of
+    ``files_per_batch`` files in delivery order. Each batch is then written to the table, by
+    (date, file_name), and its files are recorded in the ledger as ``load`` or ``resend`` with
+    the digest of their content. Held-back files are listed in a separate table that every run
+    replaces, so they are checked again on the next run. ``on_batch(batch_events)`` runs between
+    a batch's write and its ledger entry. Returns the whole table.
     """
-    base = job_dir(spark, job, data_dir, root)
-    table_path, ledger_path = f"{base}/events", f"{base}/ledger"
-    manifest = read_table(spark, data_dir, "csv_manifest")
+    base = job_dir(spark, "incremental_file_load", data_dir, root)
+    table_path, ledger_path, staged = f"{base}/events", f"{base}/ledger", f"{base}/staged-{uuid.uuid4().hex}"
     lines = read_table(spark, data_dir, "behavior_csv")
     labels = read_table(spark, data_dir, "weekday_labels")
+    ledger = _read_or_empty(spark, ledger_path, _LEDGER_SCHEMA)
+    start = ledger.agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
 
-    decisions = checkpointed(file_decisions(manifest, lines))
+    decisions = checkpointed(file_decisions(read_table(spark, data_dir, "csv_manifest"), lines, ledger))
     # Held-back files are re-examined on every run, so their list is replaced each time.
     (decisions.where(F.col("status") == "held_back").select("file_name", "position")
      .write.mode("overwrite").parquet(f"{base}/held_back"))
-    done = _read_or_empty(spark, ledger_path, _LEDGER_SCHEMA).select("file_name")
-    pending = decisions.where(F.col("status") != "held_back").join(done, "file_name", "left_anti")
-    ranked = pending.withColumn("_rank", F.row_number().over(Window.orderBy("position")) - 1)
-    batched = ranked.withColumn("batch", F.floor(F.col("_rank") / F.lit(files_per_batch)).cast("long"))
-    batched = checkpointed(batched)
-    n_batches = batched.agg(F.max("batch")).first()[0]
-    start = _read_or_empty(spark, ledger_path, _LEDGER_SCHEMA).agg(F.max("batch")).first()[0]
-    start = 0 if start is None else start + 1
-
-    for b in range(0 if n_batches is None else n_batches + 1):
-        files = batched.where(F.col("batch") == b)
-        to_load = files.where(F.col("status") == "load").select("file_name")
-        batch_lines = lines.join(F.broadcast(to_load), "file_name", "left_semi")
-        parsed = parse_event_lines(batch_lines, keep=("file_name",))
-        events = checkpointed(clean_labelled_events(parsed, labels, keep=("file_name",)))
-        write_by_date(events, table_path, ("file_name",))
-        if on_batch is not None:
-            on_batch(events)
-        files.select("file_name", "status").write.mode("overwrite").parquet(f"{ledger_path}/batch={start + b}")
-
+    place = F.row_number().over(Window.orderBy("position")) - 1
+    batched = checkpointed(decisions.where(F.col("status") != "held_back").withColumn(
+        "batch", F.floor(place / F.lit(files_per_batch)).cast("long")))
+    last = batched.agg(F.max("batch")).first()[0]
+    if last is not None:
+        to_load = batched.where(F.col("status") == "load").select("file_name", "batch")
+        parsed = parse_event_lines(lines.join(to_load, "file_name"), keep=("file_name", "batch"))
+        events = clean_labelled_events(parsed, labels, keep=("file_name", "batch"))
+        schema = StructType([f for f in events.schema.fields if f.name != "batch"] + [events.schema["batch"]])
+        events.hint("rebalance", "batch").write.partitionBy("batch").parquet(staged)
+        try:
+            for b in range(last + 1):
+                batch_events = spark.read.schema(schema).parquet(staged).where(F.col("batch") == b).drop("batch")
+                write_by_date(batch_events, table_path, ("file_name",))
+                if on_batch is not None:
+                    on_batch(batch_events)
+                (batched.where(F.col("batch") == b).drop("batch", "position")
+                 .write.mode("overwrite").parquet(f"{ledger_path}/batch={start + b}"))
+        finally:
+            delete_folder(spark, staged)
+    return _loaded_events(spark, table_path)
+
+
+def _loaded_events(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType([StructField(c, t) for c, t in _loaded_types()])
-    return _read_or_empty(spark, table_path, schema).select(*LOADED_COLUMNS)
+    return _read_or_empty(spark, path, schema).select(*LOADED_COLUMNS)
 
 
-def load_ledger(spark: SparkSession, data_dir: str, root: str | None = None,
-                job: str = "incremental_file_load") -> DataFrame:
+def load_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """``(file_name, status, batch)``: loaded and resent files by batch, plus files now held back."""
-    base = job_dir(spark, job, data_dir, root)
-    done = _read_or_empty(spark, f"{base}/ledger", _LEDGER_SCHEMA)
+    base = job_dir(spark, "incremental_file_load", data_dir, root)
+    done = _read_or_empty(spark, f"{base}/ledger", _LEDGER_SCHEMA).select("file_name", "status", "batch")
     held_schema = StructType([StructField("file_name", StringType()), StructField("position", IntegerType())])
     held = _read_or_empty(spark, f"{base}/held_back", held_schema).select(
         "file_name", F.lit("held_back").alias("status"), F.lit(None).cast("long").alias("batch"))
@@ -168,23 +181,22 @@ def daily_metrics_upsert(spark: SparkSession, data_dir: str, root: str | None =
                          files_per_batch: int = 16) -> DataFrame:
     """Keep a per-date metrics table current as delivered files are loaded.
 
-    After each batch of files, the dates it touches are recomputed from the loaded event
-    table (reading only those date partitions) and replaced in the metrics table (dynamic
-    partition overwrite by date); other dates stay. A rerun recomputes the same dates, so the
-    final table equals the metrics over all loaded events whatever the order or restarts.
+    New files go into the table of :func:`incremental_file_load`. The dates that files not yet
+    counted here have events on are then recomputed from that table and replaced in the metrics
+    table; other dates stay. Which files are counted is recorded afterwards, so a run that was
+    stopped is made good by the next one.
     """
+    events = incremental_file_load(spark, data_dir, root, files_per_batch)
     base = job_dir(spark, "daily_metrics_upsert", data_dir, root)
-    metrics_path = f"{base}/metrics"
-    schema = StructType([StructField(c, t) for c, t in _loaded_types()])
-
-    def upsert(batch_events: DataFrame) -> None:
-        touched = [r[0] for r in batch_events.select("date").distinct().collect()]
-        if not touched:
-            return
-        loaded = spark.read.schema(schema).parquet(f"{base}/events").where(F.col("date").isin(touched))
-        write_by_date(daily_metrics(loaded), metrics_path)
-
-    incremental_file_load(spark, data_dir, root, files_per_batch, on_batch=upsert, job="daily_metrics_upsert")
+    metrics_path, counted_path = f"{base}/metrics", f"{base}/counted_files"
+    counted = _read_or_empty(spark, counted_path, StructType([StructField("file_name", StringType())]))
+    new = checkpointed(load_ledger(spark, data_dir, root).where(F.col("status") == "load").select("file_name")
+                       .join(counted, "file_name", "left_anti"))
+    touched = [r[0] for r in events.join(new, "file_name", "left_semi").select("date").distinct().collect()]
+    if touched:
+        write_by_date(daily_metrics(events.where(F.col("date").isin(touched))), metrics_path)
+    if not new.isEmpty():
+        new.write.mode("append").parquet(counted_path)
     metric_schema = StructType([
         StructField("date", DateType()), StructField("dau", LongType()), StructField("total_actions", LongType()),
         StructField("active_items", LongType()), StructField("pv", LongType()), StructField("buy", LongType()),
@@ -204,7 +216,7 @@ listed AS (SELECT file_name, min(delivered_at) AS delivered_at, max(line_count)
 files AS (
   SELECT l.file_name, d.digest, d.n,
          row_number() OVER (ORDER BY l.delivered_at, l.file_name) AS position,
-         d.n IS NOT NULL AND d.n = l.line_count AND (l.sha IS NULL OR lower(l.sha) = d.digest) AS complete
+         d.n IS NOT NULL AND d.n = l.line_count AND (l.sha IS NULL OR l.sha = d.digest) AS complete
   FROM listed l LEFT JOIN digests d USING (file_name)
 ),
 loaded AS (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import audience, charts, cleaning, intake, products, purchases
 from shoplens.plans.storage import job_dir
-from shoplens.sources.delivered import parse_event_lines
+from shoplens.sources.delivered import parse_event_lines, read_event_csv
 from shoplens.sources.tables import read_table
 
 Analysis = Callable[[DataFrame, DataFrame], DataFrame]
@@ -72,13 +72,12 @@ def write_results(spark: SparkSession, events: DataFrame, labels: DataFrame,
     """
     for name, analysis in analyses.items():
         analysis(events, labels).write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    counts = [spark.read.parquet(f"{out_dir}/{name}").select(
-        F.lit(name).alias("result"), F.lit(i).alias("_i")) for i, name in enumerate(analyses)]
+    counts = [spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("result"), "row_count", F.lit(i).alias("_i")) for i, name in enumerate(analyses)]
     stacked = counts[0]
     for c in counts[1:]:
         stacked = stacked.unionByName(c)
-    return (stacked.groupBy("result", "_i").agg(F.count(F.lit(1)).alias("row_count"))
-            .orderBy("_i").select("result", "row_count"))
+    return stacked.orderBy("_i").select("result", "row_count")
 
 
 # Columns each suite reads, and whether it reads purchases only: a suite persists just that
@@ -128,13 +127,45 @@ def clickstream_report(spark: SparkSession, data_dir: str, root: str | None = No
     """
     base = job_dir(spark, "clickstream_report", data_dir, root)
     labels = read_table(spark, data_dir, "weekday_labels")
-    parsed = parse_event_lines(read_table(spark, data_dir, "behavior_csv"))
+    return _report(spark, parse_event_lines(read_table(spark, data_dir, "behavior_csv")), labels, base)
+
+
+def _report(spark: SparkSession, parsed: DataFrame, labels: DataFrame, base: str) -> DataFrame:
     cleaned_path = f"{base}/cleaned_events"
-    cleaning.clean_events(parsed).write.mode("overwrite").parquet(cleaned_path)
+    cleaning.clean_labelled_events(parsed, labels).write.mode("overwrite").parquet(cleaned_path)
     events = cleaning.register_view(spark.read.parquet(cleaned_path))
     return write_results(spark, events, labels, REPORT, f"{base}/results")
 
 
+#: Headline figures of the report: metric, result table, column, and the behaviour whose row holds it.
+HEADLINES = [
+    ("total_records", "dataset_profile", "total_records", None), ("users", "dataset_profile", "users", None),
+    ("items", "dataset_profile", "items", None), ("categories", "dataset_profile", "categories", None),
+    ("total_pv", "traffic_overview", "total_pv", None), ("avg_depth", "traffic_overview", "avg_depth", None),
+    ("cart_rate", "conversion_funnel", "overall_rate", "cart"), ("fav_rate", "conversion_funnel", "overall_rate", "fav"),
+    ("buy_rate", "conversion_funnel", "overall_rate", "buy"), ("head_share", "long_tail_share", "head_share", None),
+    ("once_pct", "repeat_buyer_split", "once_pct", None), ("repeat_pct", "repeat_buyer_split", "repeat_pct", None),
+]
+
+
+def csv_folder_report(spark: SparkSession, csv_dir: str, labels: DataFrame, root: str | None = None) -> DataFrame:
+    """The whole report on a folder of delivered CSV files; returns its headline figures.
+
+    ``csv_dir`` is searched at any depth. The clean events become the SQL view ``user_behavior``
+    and every result is written as a table, as in :func:`clickstream_report`. The twelve rows
+    ``(metric, value)`` are read from the written tables.
+    """
+    base = job_dir(spark, "csv_folder_report", csv_dir, root)
+    _report(spark, read_event_csv(spark, csv_dir), labels, base)
+    figures = None
+    for metric, table, column, behavior in HEADLINES:
+        rows = spark.read.parquet(f"{base}/results/{table}")
+        rows = rows.where(F.col("behavior_type") == behavior) if behavior else rows
+        figure = rows.agg(F.first(column).cast("double").alias("value")).select(F.lit(metric).alias("metric"), "value")
+        figures = figure if figures is None else figures.unionByName(figure)
+    return figures
+
+
 def write_result(result: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple = ()) -> None:
     """Write one result as a table at ``path``, replacing earlier output (CSV gets a header)."""
     writer = result.write.mode("overwrite").format(fmt)

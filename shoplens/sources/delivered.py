@@ -20,16 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from shoplens.constants import EVENT_COLUMNS
-from shoplens.sources.tables import BEHAVIOR_LOG_SCHEMA
-
-_NUMBER = r"^-?[0-9]+$"
+#: An optional minus sign and ASCII digits, from the very start to the very end of a field.
+NUMBER = r"\A-?[0-9]+\z"
 
 
 def line_text(line: Column, strip_bom: Column) -> Column:
     """The line without a leading byte-order mark (where ``strip_bom``) and one trailing CR."""
     no_bom = F.when(strip_bom, F.regexp_replace(line, "^\ufeff", "")).otherwise(line)
-    return F.regexp_replace(no_bom, "\r$", "")
+    return F.regexp_replace(no_bom, r"\r\z", "")
 
 
 def split_fields(text: Column) -> Column:
@@ -42,7 +40,7 @@ def split_fields(text: Column) -> Column:
 
 def parse_number(field: Column) -> Column:
     """64-bit integer of a strict decimal field; NULL for anything else, overflow included."""
-    return F.when(field.rlike(_NUMBER), field.try_cast("bigint"))
+    return F.when(field.rlike(NUMBER), field.try_cast("bigint"))
 
 
 def field_at(fields: Column, position: int) -> Column:
@@ -70,14 +68,12 @@ def parse_event_lines(lines: DataFrame, keep: tuple = ()) -> DataFrame:
 
 
 def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless event CSV files from storage with the fixed five-column schema.
+    """Events of all headerless CSV files at or below ``path``, parsed by the rules above.
 
-    Permissive mode keeps going past malformed lines (bad numbers become NULL, short rows are
-    padded, extra fields ignored). Use :func:`parse_event_lines` where the stricter rules above
-    must hold exactly.
+    Only a line feed ends a line. The text reader itself drops a byte-order mark that starts a file.
     """
-    return (spark.read.schema(BEHAVIOR_LOG_SCHEMA).option("header", "false").option("mode", "PERMISSIVE")
-            .csv(path).select(*EVENT_COLUMNS))
+    lines = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
+    return parse_event_lines(lines.select(F.col("value").alias("line"), F.lit(0).alias("line_no")))
 
 
 DIGEST_SCHEMA = StructType([
@@ -96,19 +92,18 @@ def file_digests(lines: DataFrame) -> DataFrame:
     def digest_partition(batches):
         # SHA-256 of each file's lines, each followed by a line feed, fed in line order. Rows
         # arrive sorted by (file_name, line_no) within the partition and the hash is updated
-        # line by line, so memory stays constant however large a file is. Defined here so the
+        # once per batch, so memory stays constant however large a file is. Defined here so the
         # function travels to the Python workers by value, needing only hashlib and pandas.
         name, digest, count = None, None, 0
         out = []
         for pdf in batches:
-            for file_name, line in zip(pdf["file_name"], pdf["line"]):
+            for file_name, lines_of_file in pdf.groupby("file_name", sort=False)["line"]:
                 if file_name != name:
                     if name is not None:
                         out.append((name, count, digest.hexdigest()))
                     name, digest, count = file_name, hashlib.sha256(), 0
-                digest.update(line.encode("utf-8"))
-                digest.update(b"\n")
-                count += 1
+                digest.update("\n".join([*lines_of_file, ""]).encode("utf-8"))
+                count += len(lines_of_file)
             if len(out) >= 1024:
                 yield pd.DataFrame(out, columns=["file_name", "received_lines", "sha256"])
                 out = []

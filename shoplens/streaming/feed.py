@@ -4,10 +4,10 @@ The feed is processed in two streaming stages, each with its own checkpoint unde
 folder, so a stop at any point resumes without losing or repeating events:
 
 1. ``ingest``: the feed is read as a stream; a stateful aggregate keeps, per ``event_id``,
-   the delivery with the smallest ``feed_offset``. A micro-batch writes the events whose
-   first delivery it holds (their smallest offset lies above every earlier micro-batch's
-   offsets) to its own ``batch_id=N`` partition with overwrite, so a replayed batch rewrites
-   the same rows: the table holds each event exactly once, however late a redelivery comes.
+   the delivery with the smallest ``feed_offset``. A micro-batch writes the events it is the
+   first to hold to its own ``batch_id=N`` partition with overwrite, so a replayed batch
+   rewrites the same rows: the table holds each event exactly once, however late a redelivery
+   comes and in whatever order the feed's files are found.
 2. aggregates: the first-delivery table is read back as a stream and aggregated with
    stateful streaming aggregations in update mode. No watermark is set, so late events
    always reach their window, day or session. Each micro-batch's updated groups are written
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shoplens.checkpoints import delete_folder
 from shoplens.constants import BEHAVIORS, BUY, LOCAL_TZ, LOG_END, LOG_START
 from shoplens.functions.time import epoch_to_local, instant_to_local, local_calendar
 from shoplens.operators.audience import stage_funnel
@@ -56,13 +57,14 @@ def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int |
 
 
 def ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
-    """Run the exactly-once ingest stream to completion; return the first-delivery table's path.
-
-    The streaming state keeps, per ``event_id``, its delivery with the smallest offset and its
-    largest offset seen. Offsets grow with arrival, so an event is new in a micro-batch exactly
-    when its smallest offset lies above every offset of earlier micro-batches; that high-water
-    mark is written per micro-batch next to the table. Each micro-batch therefore costs work in
-    proportion to its own deliveries, never to the history already ingested.
+    """Run the exactly-once ingest stream to completion; return the job's folder.
+
+    The streaming state keeps, per ``event_id``, its delivery with the smallest offset. An event
+    whose smallest offset lies above every offset of earlier micro-batches is new. The others,
+    redeliveries and files found out of order, are looked up among the events already written:
+    those not there are new as well, and those written with a larger offset are recorded in
+    ``corrections``, which readers of the table apply. ``first_deliveries`` has every event once,
+    ``events`` those of them that pass cleaning.
     """
     base = job_dir(spark, "stream_ingest", data_dir, root)
     table, marks = f"{base}/first_deliveries", f"{base}/high_water"
@@ -81,27 +83,44 @@ def ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
         if _is_dir(spark, marks):
             before = (spark.read.schema(marks_schema).parquet(marks).where(F.col("batch_id") < batch_id)
                       .agg(F.max("last_offset")).first()[0])
-        fresh = staged if before is None else staged.where(F.col("feed_offset") > F.lit(before))
-        fresh.select(*FEED_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        fresh = staged.select(*FEED_COLUMNS)
+        if before is not None:
+            written = (spark.read.schema(FIRST_SCHEMA).parquet(table).where(F.col("batch_id") < batch_id)
+                       .select("event_id", F.col("feed_offset").alias("written_offset")))
+            again = fresh.where(F.col("feed_offset") <= F.lit(before)).join(written, "event_id", "left")
+            (again.where(F.col("feed_offset") < F.col("written_offset")).select(*FEED_COLUMNS)
+             .write.mode("overwrite").parquet(f"{base}/corrections/batch_id={batch_id}"))
+            fresh = fresh.where(F.col("feed_offset") > F.lit(before)).unionByName(
+                again.where(F.col("written_offset").isNull()).select(*FEED_COLUMNS))
+        fresh.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        fresh.where(_valid(fresh)).write.mode("overwrite").parquet(f"{base}/events/batch_id={batch_id}")
         (staged.agg(F.max("last_offset").alias("last_offset")).write.mode("overwrite")
          .parquet(f"{marks}/batch_id={batch_id}"))
+        delete_folder(spark, staged_path)
 
     query = (keyed.writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return table
+    return base
 
 
-def first_delivery_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    table = ingest(spark, data_dir, root)
-    if not _is_dir(spark, table):
-        return spark.createDataFrame([], FIRST_SCHEMA)
-    return spark.read.schema(FIRST_SCHEMA).parquet(table)
+def first_delivery_table(spark: SparkSession, data_dir: str, root: str | None = None,
+                         table: str = "first_deliveries") -> DataFrame:
+    """``first_deliveries`` or ``events`` of the ingest, each event with its smallest offset so far."""
+    base = ingest(spark, data_dir, root)
+    if not _is_dir(spark, f"{base}/{table}"):
+        return spark.createDataFrame([], EVENT_FEED_SCHEMA)
+    events = spark.read.schema(FIRST_SCHEMA).parquet(f"{base}/{table}").select(*FEED_COLUMNS)
+    if not _is_dir(spark, f"{base}/corrections"):
+        return events
+    corrections = (spark.read.schema(FIRST_SCHEMA).parquet(f"{base}/corrections").groupBy("event_id")
+                   .agg(F.min_by(F.struct(*FEED_COLUMNS), F.col("feed_offset")).alias("corrected")))
+    own = F.struct(*FEED_COLUMNS)
+    return events.join(corrections, "event_id", "left").select(F.coalesce("corrected", own).alias("e")).select("e.*")
 
 
 def _first_delivery_stream(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
-    table = ingest(spark, data_dir, root)
-    return spark.readStream.schema(FIRST_SCHEMA).parquet(table)
+    return spark.readStream.schema(FIRST_SCHEMA).parquet(f"{ingest(spark, data_dir, root)}/first_deliveries")
 
 
 def _valid(df: DataFrame) -> Column:
@@ -140,8 +159,7 @@ def _local_window_start(seconds: Column, size: int) -> Column:
 
 def stream_event_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The exactly-once table of first deliveries that pass cleaning, one row per event."""
-    table = first_delivery_table(spark, data_dir, root)
-    return table.where(_valid(table)).select(
+    return first_delivery_table(spark, data_dir, root, "events").select(
         "event_id", "feed_offset", "arrival_ts", "user_id", "item_id", "category_id", "behavior_type", "timestamp")
 
 

@@ -86,3 +86,10 @@ def test_recommendations_match_brute_force(spark):
     mine = {u: list(g.sort_values("rank")["item_id"]) for u, g in got.groupby("user_id")}
     assert mine == expected
     assert (got.groupby("user_id")["rank"].apply(lambda r: list(r) == list(range(1, len(r) + 1)))).all()
+
+
+def test_segments_of_no_user_and_of_equal_users(spark):
+    schema = "user_id long, behavior_type string"
+    assert models.user_segments(spark.createDataFrame([], schema)).count() == 0
+    same = models.user_segments(spark.createDataFrame([(1, "pv"), (2, "pv")], schema)).collect()
+    assert [(r.user_id, r.segment) for r in sorted(same)] == [(1, 0), (2, 0)]

@@ -23,6 +23,10 @@ CASES = [
     ("behavior_distribution", analyses.behavior_distribution, audience.BEHAVIOR_DISTRIBUTION_SQL, True),
     ("conversion_funnel", analyses.conversion_funnel, audience.CONVERSION_FUNNEL_SQL, True),
     ("funnel_by_category", analyses.funnel_by_category, audience.FUNNEL_BY_CATEGORY_SQL, False),
+    ("funnel_by_hour", analyses.funnel_by_hour, audience.FUNNEL_BY_HOUR_SQL, True),
+    ("basket_size_by_day", analyses.basket_size_by_day, baskets.BASKET_SIZE_BY_DAY_SQL, True),
+    ("cart_to_buy_latency", analyses.cart_to_buy_latency, sequences.CART_TO_BUY_LATENCY_SQL, True),
+    ("category_switching", analyses.category_switching, sequences.CATEGORY_SWITCHING_SQL, False),
     ("funnel_by_day", analyses.funnel_by_day, audience.FUNNEL_BY_DAY_SQL, True),
     ("daily_active_users", analyses.daily_active_users, audience.DAILY_ACTIVE_USERS_SQL, True),
     ("top_products", analyses.top_products, products.TOP_PRODUCTS_SQL, True),

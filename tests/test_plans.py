@@ -1,5 +1,6 @@
 """Table-writing jobs: date-partitioned events, incremental loads, suites and the whole report."""
 
+import os
 import tempfile
 
 import pytest
@@ -8,6 +9,7 @@ from compare import assert_same_rows
 from conftest import data_dir, duck
 from shoplens.operators import audience, charts, cleaning, intake, products, purchases
 from shoplens.plans import loads, suites
+from shoplens.sources import delivered
 
 SUITE_SQL = {
     "dataset_profile": audience.DATASET_PROFILE_SQL,
@@ -71,7 +73,7 @@ def test_incremental_file_load_matches_oracle_and_survives_restart(spark, folder
     statuses = dict(duck(d).sql("""
         WITH r AS (SELECT file_name, count(*) AS n, sha256(string_agg(line || chr(10), '' ORDER BY line_no)) AS h
                    FROM behavior_csv GROUP BY 1)
-        SELECT m.file_name, CASE WHEN r.n = m.line_count AND (m.sha256 IS NULL OR lower(m.sha256) = r.h)
+        SELECT m.file_name, CASE WHEN r.n = m.line_count AND (m.sha256 IS NULL OR m.sha256 = r.h)
                                  THEN 'complete' ELSE 'held_back' END
         FROM csv_manifest m LEFT JOIN r USING (file_name)""").fetchall())
     assert set(ledger) == set(statuses)
@@ -120,10 +122,44 @@ def test_clickstream_report_runs_every_analysis_on_delivered_files(spark):
     (suites.purchase_suite, suites.PURCHASE_SUITE_SQL),
     (suites.clickstream_report, suites.CLICKSTREAM_REPORT_SQL),
 ])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_suite_row_counts_match_duckdb(spark, suite, sql, folder):
     d, root = data_dir(folder), tempfile.mkdtemp()
     got = suite(spark, d, root)
     rel = duck(d).sql(sql)
     assert got.columns == rel.columns
     assert_same_rows(rows(got), rel.fetchall(), ordered=True)
+
+
+def _delivery(spark, folder, files):
+    """Made-up delivery: file name to its time and lines, with a manifest of all files."""
+    lines = [(name, i + 1, line) for name, (_, content) in files.items() for i, line in enumerate(content)]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.mode("overwrite").parquet(
+        f"{folder}/behavior_csv.parquet")
+    sent = [(name, at, 0, len(content), None) for name, (at, content) in files.items()]
+    (spark.createDataFrame(sent, "file_name string, at long, byte_size long, line_count long, sha256 string")
+     .selectExpr("file_name", "timestamp_seconds(at) AS delivered_at", "byte_size", "line_count", "sha256")
+     .write.mode("overwrite").parquet(f"{folder}/csv_manifest.parquet"))
+    spark.createDataFrame([("zh", i, str(i)) for i in range(1, 8)], "lang string, weekday_num int, label string").write.mode(
+        "overwrite").parquet(f"{folder}/weekday_labels.parquet")
+
+
+def test_original_found_after_its_resend_is_not_loaded_again(spark):
+    folder, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    event, other = "1,2,3,pv,1510000000", "4,2,3,buy,1510000000"
+    _delivery(spark, folder, {"a-resend.csv": (20, [event])})
+    assert loads.incremental_file_load(spark, folder, root).count() == 1
+    assert loads.daily_metrics_upsert(spark, folder, root).first()["total_actions"] == 1
+    _delivery(spark, folder, {"a-resend.csv": (20, [event]), "a.csv": (10, [event]), "b.csv": (30, [other])})
+    assert sorted(r.file_name for r in loads.incremental_file_load(spark, folder, root).collect()) == ["a-resend.csv", "b.csv"]
+    assert {r.file_name: r.status for r in loads.load_ledger(spark, folder, root).collect()}["a.csv"] == "resend"
+    assert loads.daily_metrics_upsert(spark, folder, root).first()["total_actions"] == 2
+
+
+def test_csv_folder_is_read_at_any_depth_by_the_line_rules(spark):
+    folder = tempfile.mkdtemp()
+    os.makedirs(f"{folder}/deep")
+    with open(f"{folder}/deep/x.csv", "wb") as file:
+        file.write("\ufeff1,2,3,pv,1510000000\r\n\n12\r\r,5,6,buy,1510000001\n7,8,9,cart,15\r\r\n".encode())
+    got = sorted(map(tuple, delivered.read_event_csv(spark, folder).collect()), key=str)
+    assert got == [(1, 2, 3, "pv", 1510000000), (7, 8, 9, "cart", None), (None, 5, 6, "buy", 1510000001)]

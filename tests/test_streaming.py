@@ -73,3 +73,7 @@ def test_ingest_keeps_smallest_offset_across_batches(spark):
     write(1, later)
     got = sorted((r.event_id, r.feed_offset) for r in feed.stream_event_ingest(spark, src, root).collect())
     assert got == [("e1", 10), ("e3", 21)]
+    # A file found late with smaller offsets: one new event, and an earlier delivery of a known one.
+    write(2, [(5, 4, "e4", 4, 6, 8, "pv", 1510000200), (19, 4, "e3", 3, 6, 8, "buy", 1510000100)])
+    got = sorted((r.event_id, r.feed_offset) for r in feed.stream_event_ingest(spark, src, root).collect())
+    assert got == [("e1", 10), ("e3", 19), ("e4", 5)]
