@@ -41,8 +41,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in sequences of 4096 tokens."""
-    return packing.pack(packing.token_pieces(docs, jobs.tokenizer_path(), jobs.END_ID))
+    """Tokenise the documents and give each piece its place in sequences of 4096 tokens.
+
+    The tokens themselves stay out of the sorting; ``ids_crc32`` identifies a piece's.
+    """
+    pieces = packing.token_pieces(docs, jobs.tokenizer_path(), jobs.END_ID)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 STAGES = [

@@ -140,8 +140,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, training_rows: int = TR
     return QualityModel(trees, listed)
 
 
-def _counted(documents: DataFrame, listed: np.ndarray) -> DataFrame:
-    """The text statistics of every row in place of its ``text``."""
+def _counted(documents: DataFrame, listed: np.ndarray, trees: boosting.Trees | None = None) -> DataFrame:
+    """The text statistics of every row in place of its ``text``, and with ``trees`` a ``score``."""
     others = [c for c in documents.columns if c != "text"]
     names = COUNTS + MORE_COUNTS
 
@@ -149,11 +149,13 @@ def _counted(documents: DataFrame, listed: np.ndarray) -> DataFrame:
         for batch in batches:
             counts = np.concatenate([text_counts(w, listed) for w in word_slices(batch.column("text"))]
                                     or [np.zeros((0, len(names)), np.int64)])
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in others] + [pa.array(c) for c in counts.T],
-                                             others + names)
+            score = [pa.array(trees.probability(statistics(counts)))] if trees else []
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in others] + [pa.array(c) for c in counts.T] + score,
+                                             others + names + ["score"] * len(score))
 
     kinds = dict(documents.dtypes)
-    schema = ", ".join([f"{c} {kinds[c]}" for c in others] + [f"{c} long" for c in names])
+    schema = ", ".join([f"{c} {kinds[c]}" for c in others] + [f"{c} long" for c in names]
+                       + ["score double"] * (trees is not None))
     return documents.mapInArrow(run, schema)
 
 
@@ -164,16 +166,6 @@ def judge(documents: DataFrame, model: QualityModel, threshold: float = 0.5) ->
     three-word passages that the text repeats. Of the others, those that the model gives a
     chance of ``threshold`` or more are kept. A NULL text has no words and so is not kept.
     """
-    counted = _counted(documents.select("doc_id", "text"), model.listed)
-    names = COUNTS + MORE_COUNTS
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = np.column_stack([batch.column(c).to_numpy() for c in names])
-            score = model.trees.probability(statistics(counts))
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ["doc_id", *COUNTS]] + [pa.array(score)],
-                                             ["doc_id", *COUNTS, "score"])
-
-    scored = counted.mapInArrow(run, ", ".join(f"{c} long" for c in ["doc_id", *COUNTS]) + ", score double")
+    scored = _counted(documents.select("doc_id", "text"), model.listed, model.trees).select("doc_id", *COUNTS, "score")
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= threshold))
