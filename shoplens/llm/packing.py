@@ -7,7 +7,8 @@ themselves are ranked within their length and find their place in the plan in pa
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,32 @@ from shoplens.checkpoints import checkpointed
 REMEMBERED_WORDS = 1 << 19
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> Callable[[list[list[bytes]]], dict[bytes, bytes]]:
+    """A function from texts, as lists of words, to the tokens of their words.
+
+    A Python worker keeps it, with the words it has met, from one task to the next.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    encode = Tokenizer.from_str(definition).encode_batch_fast
+    known: dict[bytes, bytes] = {}
+
+    def tokens_of(texts: list[list[bytes]]) -> dict[bytes, bytes]:
+        words = set().union(*texts)
+        new = list(words.difference(known))
+        if len(known) + len(new) > REMEMBERED_WORDS:
+            known.clear()
+            new = list(words)
+        for i in range(0, len(new), 10_000):
+            part = new[i:i + 10_000]
+            coded = encode([word.decode() for word in part], add_special_tokens=False)
+            known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(part, coded, strict=True))
+        return known
+
+    return tokens_of
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of every piece of every document.
 
@@ -34,22 +61,12 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        encode = Tokenizer.from_str(definition).encode_batch_fast
-        known: dict[bytes, bytes] = {}
+        tokens_of = word_encoder(definition)
         for batch in batches:
             for start in range(0, len(batch), 256):
                 ids, texts = batch.column(0)[start:start + 256].to_pylist(), batch.column(1)[start:start + 256].to_pylist()
                 texts = [(text or b"").split() for text in texts]
-                new = list({word for words in texts for word in words if word not in known})
-                if len(known) + len(new) > REMEMBERED_WORDS:
-                    known.clear()
-                    new = list({word for words in texts for word in words})
-                for i in range(0, len(new), 10_000):
-                    part = new[i:i + 10_000]
-                    coded = encode([word.decode() for word in part], add_special_tokens=False)
-                    known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(part, coded, strict=True))
+                known = tokens_of(texts)
                 rows = []
                 for doc_id, words in zip(ids, texts, strict=True):
                     tokens = b"".join([*map(known.__getitem__, words), end])
@@ -172,8 +189,9 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     before = dealt.groupBy("length", "part").count().select(
         "length", "part", (F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")).alias("before"))
     place = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece"))
-    ranked = dealt.withColumn("place", place).join(before, ["length", "part"]).withColumn(
-        "rank", F.col("before") + F.col("place") - 1).select(*pieces.columns, "rank")
+    # Written first, so that no Python worker waits on a sort that may have to spill.
+    ranked = checkpointed(dealt.withColumn("place", place).join(before, ["length", "part"]).withColumn(
+        "rank", F.col("before") + F.col("place") - 1).select(*pieces.columns, "rank"))
 
     columns = pieces.columns
 
