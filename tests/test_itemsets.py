@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from conftest import data_dir, duck
-from shoplens.operators.baskets import frequent_itemsets
+from shoplens.operators.baskets import association_rules, frequent_itemsets
 from shoplens.operators.cleaning import CLEAN_EVENTS_CTE
 from shoplens.plans import analyses
 
@@ -46,3 +46,13 @@ def test_frequent_itemsets_small(spark):
     events = spark.createDataFrame([(u, i, "buy") for u, i in rows], "user_id bigint, item_id bigint, behavior_type string")
     got = {tuple(r["items"]): r["support"] for r in frequent_itemsets(events, min_support=2).collect()}
     assert got == {(10,): 3, (20,): 3, (10, 20): 3}
+
+
+def test_association_rules_small(spark):
+    # Made-up baskets: {1, 2}, {1, 2}, {1, 2, 3}, {1}, and one without any frequent item.
+    itemsets = spark.createDataFrame([([1], 4), ([2], 3), ([1, 2], 3)], "items array<bigint>, support bigint")
+    got = {(tuple(r.antecedent), r.consequent): (r.support, r.confidence, r.lift)
+           for r in association_rules(itemsets, n_baskets=5).collect()}
+    assert got == {((1,), 2): (3, pytest.approx(3 / 4), pytest.approx(5 / 4)),
+                   ((2,), 1): (3, pytest.approx(1.0), pytest.approx(5 / 4))}
+    assert association_rules(itemsets.where("false"), n_baskets=0).count() == 0
