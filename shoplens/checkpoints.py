@@ -7,6 +7,8 @@ executor never forces a recomputation from the raw input. The folder is the one
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written once under the checkpoint folder for several reads, and deleted at the end.
+
+    What is computed from it has to be written before.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/shoplens-tables/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        delete_folder(spark, path)
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job has made itself in this run."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -73,6 +73,42 @@ def bot_users(events: DataFrame, max_daily_events: int = 1000) -> DataFrame:
                            pct(F.col("_pv"), F.col("total_events")).alias("pv_share")).orderBy("user_id")
 
 
+def repair_categories(events: DataFrame) -> DataFrame:
+    """Events with each item's most frequent category, ties going to the smallest id.
+
+    Events of unknown items keep theirs. Only items logged under several categories, or
+    sometimes under none, are joined: all other events are right as they are.
+    """
+    counts = events.where(F.col("item_id").isNotNull()).groupBy("item_id", "category_id").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.struct(F.col("category_id").isNull(), -F.col("n"), F.col("category_id"))
+    repairs = (counts.groupBy("item_id").agg(F.min_by("category_id", rank).alias("_usual"), F.count(F.lit(1)).alias("kinds"))
+               .where("kinds > 1").select("item_id", "_usual"))
+    return (events.join(repairs, "item_id", "left")
+            .withColumn("category_id", F.coalesce("_usual", "category_id")).select(*events.columns))
+
+
+def judge_events(events: DataFrame, max_daily_events: int = 1000) -> DataFrame:
+    """Distinct events with repaired categories, how often each was logged, and whether a crawler made it.
+
+    Crawlers are the users of :func:`bot_users`.
+    """
+    crawlers = bot_users(events, max_daily_events).select("user_id", F.lit(True).alias("_crawler"))
+    return (repair_categories(events.select(*EVENT_COLUMNS)).join(crawlers, "user_id", "left")
+            .groupBy(*EVENT_COLUMNS, F.coalesce("_crawler", F.lit(False)).alias("crawler"))
+            .agg(F.count(F.lit(1)).alias("copies")))
+
+
+TRUSTED_EVENTS_SQL = CLEAN_EVENTS_CTE + """
+, c AS (SELECT item_id, category_id, row_number() OVER (PARTITION BY item_id ORDER BY count(*) DESC, category_id) AS place
+        FROM events WHERE item_id IS NOT NULL AND category_id IS NOT NULL GROUP BY 1, 2),
+bots AS (SELECT DISTINCT user_id FROM (SELECT user_id FROM events WHERE user_id IS NOT NULL
+                                       GROUP BY user_id, date HAVING count(*) > 1000))
+SELECT DISTINCT user_id, e.item_id, CASE WHEN e.item_id IS NULL THEN e.category_id ELSE c.category_id END AS category_id,
+       behavior_type, "timestamp"
+FROM events e LEFT JOIN c ON c.item_id = e.item_id AND place = 1
+WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM bots)
+"""
+
 EVENT_QUALITY_SUMMARY_SQL = """
 WITH s AS (
   SELECT count(*) FILTER (WHERE user_id IS NULL) AS null_user_id,

@@ -7,10 +7,10 @@ found by a window over a user's slots, and a user has at most (log span / gap) +
 however many events they log.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.constants import BUY, CART, PV
+from shoplens.constants import BUY, CART, FAV, PV
 from shoplens.functions.rates import pct
 from shoplens.operators.cleaning import CLEAN_EVENTS_CTE
 
@@ -181,6 +181,80 @@ def category_switching(events: DataFrame) -> DataFrame:
             .select("from_category", "to_category", "switches", "share"))
 
 
+def purchase_paths(events: DataFrame) -> DataFrame:
+    """``(viewed, carted, faved, pairs, pct)``: what came before a (user, item) pair's first purchase.
+
+    Each step counts if it happened no later than that purchase. The first time of every
+    behaviour decides, so one aggregate per pair is enough.
+    """
+    def first(behavior: str) -> Column:
+        return F.min(F.when(F.col("behavior_type") == F.lit(behavior), F.col("timestamp")))
+
+    steps = {"viewed": PV, "carted": CART, "faved": FAV}
+    known = events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    bought = known.groupBy("user_id", "item_id").agg(
+        first(BUY).alias("_buy"), *[first(b).alias(f"_{b}") for b in steps.values()]).where("_buy is not null")
+    before = [F.coalesce(F.col(f"_{b}") <= F.col("_buy"), F.lit(False)).alias(step) for step, b in steps.items()]
+    counts = bought.select(*before).groupBy(*steps).agg(F.count(F.lit(1)).alias("pairs"))
+    # At most eight rows are left.
+    total = F.sum("pairs").over(Window.partitionBy(F.lit(1)))
+    return counts.select(*steps, "pairs", pct(F.col("pairs"), total).alias("pct"))
+
+
+def bought_after_viewing(events: DataFrame, gap: int = 1800) -> DataFrame:
+    """``(viewed_item, bought_item, visits, share)``: other items bought from the view on, in the same visit.
+
+    Visits are the sessions of :func:`user_sessions`. A visit keeps one row per item, with its
+    first view and its last purchase, so repeated views never multiply. ``share`` is the
+    percentage of the visits viewing ``viewed_item``.
+    """
+    is_view, is_buy = (F.col("behavior_type") == F.lit(b) for b in (PV, BUY))
+    slot = F.floor(F.col("timestamp") / F.lit(gap)).alias("slot")
+    slot_items = (events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & (is_view | is_buy))
+                  .groupBy("user_id", slot, "item_id")
+                  .agg(F.min(F.when(is_view, F.col("timestamp"))).alias("first_view"),
+                       F.max(F.when(is_buy, F.col("timestamp"))).alias("last_buy")))
+    items = (slot_items.join(session_slots(events, gap).select("user_id", "slot", "session_start"), ["user_id", "slot"])
+             .groupBy("user_id", "session_start", "item_id")
+             .agg(F.min("first_view").alias("first_view"), F.max("last_buy").alias("last_buy")))
+    views = items.where("first_view is not null").select(
+        "user_id", "session_start", F.col("item_id").alias("viewed_item"), "first_view")
+    buys = items.where("last_buy is not null").select(
+        "user_id", "session_start", F.col("item_id").alias("bought_item"), "last_buy")
+    pairs = (views.join(buys, ["user_id", "session_start"])
+             .where("viewed_item != bought_item and last_buy >= first_view")
+             .groupBy("viewed_item", "bought_item").agg(F.count(F.lit(1)).alias("visits")))
+    viewing = views.groupBy("viewed_item").agg(F.count(F.lit(1)).alias("_viewing"))
+    return pairs.join(viewing, "viewed_item").select(
+        "viewed_item", "bought_item", "visits", pct(F.col("visits"), F.col("_viewing")).alias("share"))
+
+
+PURCHASE_PATHS_SQL = CLEAN_EVENTS_CTE + """
+, p AS (SELECT * FROM events WHERE user_id IS NOT NULL AND item_id IS NOT NULL),
+b AS (SELECT user_id, item_id, min("timestamp") AS first_buy FROM p WHERE behavior_type = 'buy' GROUP BY 1, 2),
+s AS (SELECT bool_or(behavior_type = 'pv' AND "timestamp" <= first_buy) AS viewed,
+             bool_or(behavior_type = 'cart' AND "timestamp" <= first_buy) AS carted,
+             bool_or(behavior_type = 'fav' AND "timestamp" <= first_buy) AS faved
+      FROM p JOIN b USING (user_id, item_id) GROUP BY user_id, item_id)
+SELECT viewed, carted, faved, count(*) AS pairs, count(*)::DOUBLE / (SELECT count(*) FROM b) * 100 AS pct
+FROM s GROUP BY 1, 2, 3
+"""
+
+BOUGHT_AFTER_VIEWING_SQL = CLEAN_EVENTS_CTE + """
+, k AS (SELECT DISTINCT user_id, item_id, behavior_type, "timestamp" FROM events WHERE user_id IS NOT NULL),
+m AS (SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") <= 1800
+                     THEN 0 ELSE 1 END AS brk FROM k),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY "timestamp") AS visit FROM m),
+v AS (SELECT * FROM s WHERE behavior_type = 'pv' AND item_id IS NOT NULL),
+b AS (SELECT * FROM s WHERE behavior_type = 'buy' AND item_id IS NOT NULL),
+p AS (SELECT DISTINCT v.user_id, v.visit, v.item_id AS viewed_item, b.item_id AS bought_item
+      FROM v JOIN b ON v.user_id = b.user_id AND v.visit = b.visit AND b."timestamp" >= v."timestamp"
+                       AND b.item_id <> v.item_id),
+n AS (SELECT item_id AS viewed_item, count(DISTINCT (user_id, visit)) AS viewing FROM v GROUP BY 1)
+SELECT viewed_item, bought_item, count(*) AS visits, count(*)::DOUBLE / any_value(viewing) * 100 AS share
+FROM p JOIN n USING (viewed_item) GROUP BY 1, 2
+"""
+
 CART_TO_BUY_LATENCY_SQL = CLEAN_EVENTS_CTE + """
 , p AS (SELECT * FROM events WHERE user_id IS NOT NULL AND item_id IS NOT NULL),
 c AS (SELECT user_id, item_id, min("timestamp") AS first_cart FROM p WHERE behavior_type = 'cart' GROUP BY 1, 2),

@@ -362,3 +362,15 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     events = cleaned(spark, data_dir)
     buyers = events.where("behavior_type = 'buy' and user_id is not null and item_id is not null")
     return baskets.association_rules(baskets.frequent_itemsets(events), buyers.select("user_id").distinct().count())
+
+
+def purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.purchase_paths(cleaned(spark, data_dir))
+
+
+def bought_after_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.bought_after_viewing(cleaned(spark, data_dir))
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.category_demand_forecast(cleaned(spark, data_dir))

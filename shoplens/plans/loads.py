@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from shoplens.checkpoints import checkpointed, delete_folder
+from shoplens.checkpoints import checkpointed, delete_folder, staged
+from shoplens.constants import EVENT_COLUMNS
 from shoplens.functions.rates import pct
-from shoplens.operators.cleaning import LABELLED_COLUMNS, clean_labelled_events
+from shoplens.operators.cleaning import LABELLED_COLUMNS, clean_events, clean_labelled_events
+from shoplens.operators.quality import judge_events
 from shoplens.plans.storage import job_dir
 from shoplens.sources.delivered import file_digests, parse_event_lines
 from shoplens.sources.tables import read_table
@@ -67,6 +69,23 @@ def events_by_date_table(spark: SparkSession, data_dir: str, root: str | None =
     return spark.read.schema(schema).parquet(path).select(*LABELLED_COLUMNS)
 
 
+def trusted_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write and return the events analyses can trust; write the others, with the reason, beside them.
+
+    Categories are repaired first, then all events of crawlers go, then repeats of one event.
+    ``set_aside`` holds ``copies`` of each event for the ``reason`` ``crawler`` or ``repeated``.
+    """
+    base = job_dir(spark, "trusted_events", data_dir, root)
+    events = clean_events(read_table(spark, data_dir, "behavior_log"))
+    with staged(judge_events(events)) as judged:
+        judged.where("not crawler").select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{base}/events")
+        surplus = F.when(F.col("crawler"), F.col("copies")).otherwise(F.col("copies") - 1)
+        reason = F.when(F.col("crawler"), "crawler").otherwise("repeated")
+        (judged.select(*EVENT_COLUMNS, reason.alias("reason"), surplus.alias("copies")).where("copies > 0")
+         .write.mode("overwrite").parquet(f"{base}/set_aside"))
+        return spark.read.schema(judged.select(*EVENT_COLUMNS).schema).parquet(f"{base}/events")
+
+
 def file_decisions(manifest: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """What to do with every listed file that ``ledger`` does not hold yet, in delivery order.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.checkpoints import delete_folder
-from shoplens.constants import BEHAVIORS, BUY, LOCAL_TZ, LOG_END, LOG_START
+from shoplens.constants import BEHAVIORS, BUY, CART, LOCAL_TZ, LOG_END, LOG_START
 from shoplens.functions.time import epoch_to_local, instant_to_local, local_calendar
 from shoplens.operators.audience import stage_funnel
 from shoplens.operators.cleaning import in_bounds, known_behavior
@@ -285,6 +285,36 @@ def stream_running_funnel(spark: SparkSession, data_dir: str, root: str | None =
     return stage_funnel(log.select("behavior_type", "user_id"), (), BEHAVIORS).orderBy("step")
 
 
+def stream_cart_reminders(spark: SparkSession, data_dir: str, root: str | None = None, wait: int = 86400) -> DataFrame:
+    """Carts that were neither bought nor renewed within ``wait`` seconds, once that time has passed.
+
+    The streaming state holds the seconds in which a known user carted or bought an item, and
+    the latest time of all events in one more group. Reminders are found over them, so a
+    purchase that arrives late still cancels its reminder.
+    """
+    ids = ("user_id", "item_id", "second")
+
+    def build(stream):
+        counts = (F.col("behavior_type").isin(CART, BUY) & F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+        keys = zip(ids, ("user_id", "item_id", "timestamp"), strict=True)
+        return (stream.where(_valid(stream)).groupBy(*[F.when(counts, F.col(c)).alias(name) for name, c in keys])
+                .agg(F.max("timestamp").alias("latest"),
+                     F.max(F.col("behavior_type") == F.lit(CART)).alias("cart"),
+                     F.max(F.col("behavior_type") == F.lit(BUY)).alias("buy")))
+    log = run_update_aggregate(spark, data_dir, "stream_cart_reminders", root, build)
+    now = log.select(F.max("latest")).scalar()
+    steps = log.where("second is not null").groupBy(*ids).agg(F.max("cart").alias("cart"), F.max("buy").alias("buy"))
+    backwards = Window.partitionBy("user_id", "item_id").orderBy(F.col("second").desc())
+    next_buy = F.last(F.when(F.col("buy"), F.col("second")), ignorenulls=True).over(
+        backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    next_cart = F.last(F.when(F.col("cart"), F.col("second")), ignorenulls=True).over(
+        backwards.rowsBetween(Window.unboundedPreceding, -1))
+    remind_at = F.col("second") + F.lit(wait)
+    done = F.coalesce(F.least(next_buy, next_cart) <= remind_at, F.lit(False))
+    return (steps.withColumn("done", done).where(F.col("cart") & ~F.col("done") & (remind_at <= now))
+            .select("user_id", "item_id", F.col("second").alias("cart_ts"), remind_at.alias("remind_at")))
+
+
 _FIRST_CTE = """
 WITH first AS (SELECT * FROM event_feed QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY feed_offset) = 1),
 valid AS (SELECT *, make_timestamp(("timestamp" + 28800) * 1000000) AS lt FROM first
@@ -351,3 +381,14 @@ SELECT step, behavior_type, users,
        users::DOUBLE / nullif(lag(users) OVER (ORDER BY step), 0) * 100 AS step_rate
 FROM per_stage ORDER BY step
 """
+
+STREAM_CART_REMINDERS_SQL = _FIRST_CTE + """
+SELECT DISTINCT user_id, item_id, "timestamp" AS cart_ts, "timestamp" + 86400 AS remind_at
+FROM valid c
+WHERE behavior_type = 'cart' AND user_id IS NOT NULL AND item_id IS NOT NULL
+  AND "timestamp" + 86400 <= (SELECT max("timestamp") FROM valid)
+  AND NOT EXISTS (SELECT 1 FROM valid b WHERE b.user_id = c.user_id AND b.item_id = c.item_id AND b.behavior_type = 'buy'
+                  AND b."timestamp" >= c."timestamp" AND b."timestamp" <= c."timestamp" + 86400)
+  AND NOT EXISTS (SELECT 1 FROM valid d WHERE d.user_id = c.user_id AND d.item_id = c.item_id AND d.behavior_type = 'cart'
+                  AND d."timestamp" > c."timestamp" AND d."timestamp" <= c."timestamp" + 86400)
+"""

@@ -1,5 +1,6 @@
 """Behaviour models: stable segments, honest propensity scores and sensible recommendations."""
 
+import datetime
 import math
 
 import numpy as np
@@ -93,3 +94,18 @@ def test_segments_of_no_user_and_of_equal_users(spark):
     assert models.user_segments(spark.createDataFrame([], schema)).count() == 0
     same = models.user_segments(spark.createDataFrame([(1, "pv"), (2, "pv")], schema)).collect()
     assert [(r.user_id, r.segment) for r in sorted(same)] == [(1, 0), (2, 0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_demand_forecast_beats_last_week(spark, folder):
+    events = analyses.cleaned(spark, data_dir(folder))
+    rows = models.category_demand_forecast(events).toPandas()
+    last_week = models.category_demand_forecast(events, datetime.date(2017, 12, 18)).toPandas()
+    last_week["date"] += datetime.timedelta(days=7)
+    both = rows.merge(last_week, on=["category_id", "date"], how="left", suffixes=("", "_before")).fillna(0)
+    assert len(rows) == len(both) == 7 * rows.category_id.nunique()
+    assert ((both.forecast - both.buys) ** 2).sum() <= 0.8 * ((both.buys_before - both.buys) ** 2).sum()
+    before = events.where("date < '2017-12-25'")
+    blind = models.category_demand_forecast(before).toPandas().merge(rows, on=["category_id", "date"])
+    assert len(blind) == len(rows) and (blind.forecast_x - blind.forecast_y).abs().max() < 1e-9
+    assert models.category_demand_forecast(events.limit(0)).count() == 0

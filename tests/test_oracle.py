@@ -11,7 +11,7 @@ from shoplens.operators import (audience, baskets, charts, cleaning, products, p
 from shoplens.operators import intake
 from shoplens.plans import analyses
 from shoplens.plans import intake as intake_jobs
-from shoplens.plans import suites
+from shoplens.plans import loads, suites
 from shoplens.plans.storage import job_dir
 
 # (query name, job, SQL, whether row order is part of the result)
@@ -27,6 +27,9 @@ CASES = [
     ("basket_size_by_day", analyses.basket_size_by_day, baskets.BASKET_SIZE_BY_DAY_SQL, True),
     ("cart_to_buy_latency", analyses.cart_to_buy_latency, sequences.CART_TO_BUY_LATENCY_SQL, True),
     ("category_switching", analyses.category_switching, sequences.CATEGORY_SWITCHING_SQL, False),
+    ("purchase_paths", analyses.purchase_paths, sequences.PURCHASE_PATHS_SQL, False),
+    ("bought_after_viewing", analyses.bought_after_viewing, sequences.BOUGHT_AFTER_VIEWING_SQL, False),
+    ("trusted_events", loads.trusted_events, quality.TRUSTED_EVENTS_SQL, False),
     ("funnel_by_day", analyses.funnel_by_day, audience.FUNNEL_BY_DAY_SQL, True),
     ("daily_active_users", analyses.daily_active_users, audience.DAILY_ACTIVE_USERS_SQL, True),
     ("top_products", analyses.top_products, products.TOP_PRODUCTS_SQL, True),
@@ -89,7 +92,7 @@ CASES = [
     ("view_to_cart_latency", analyses.view_to_cart_latency, sequences.VIEW_TO_CART_LATENCY_SQL, True),
 ]
 
-SPARK_TO_DUCK = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
+SPARK_TO_DUCK = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR", "boolean": "BOOLEAN",
                  "date": "DATE", "timestamp_ntz": "TIMESTAMP", "array<bigint>": "BIGINT[]"}
 
 

@@ -7,8 +7,11 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import data_dir, duck
+from shoplens import cli
 from shoplens.operators import audience, charts, cleaning, intake, products, purchases
-from shoplens.plans import loads, suites
+from shoplens.operators.quality import judge_events
+from shoplens.plans import analyses, loads, suites
+from shoplens.plans.storage import job_dir
 from shoplens.sources import delivered
 
 SUITE_SQL = {
@@ -163,3 +166,40 @@ def test_csv_folder_is_read_at_any_depth_by_the_line_rules(spark):
         file.write("\ufeff1,2,3,pv,1510000000\r\n\n12\r\r,5,6,buy,1510000001\n7,8,9,cart,15\r\r\n".encode())
     got = sorted(map(tuple, delivered.read_event_csv(spark, folder).collect()), key=str)
     assert got == [(1, 2, 3, "pv", 1510000000), (7, 8, 9, "cart", None), (None, 5, 6, "buy", 1510000001)]
+
+
+def test_report_on_a_folder_of_csv_files(spark, monkeypatch):
+    d, source = data_dir("sf0.01"), tempfile.mkdtemp()
+    con = duck(d)
+    for name, text in con.sql("""SELECT file_name, string_agg(line || chr(10), '' ORDER BY line_no)
+                                 FROM behavior_csv GROUP BY 1""").fetchall():
+        os.makedirs(os.path.dirname(f"{source}/{name}"), exist_ok=True)
+        with open(f"{source}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    shown = {}
+    monkeypatch.setattr(cli.suites, "write_result", lambda result, path, fmt: shown.update(result.collect()))
+    monkeypatch.setattr(cli.SparkSession.Builder, "getOrCreate", lambda self: spark)
+    cli.main([source, "csv_folder_report", "--labels", f"{d}/weekday_labels.parquet", "--out", "unused"])
+    assert len(shown) == len(suites.HEADLINES) == 12
+    sql = {"dataset_profile": audience.DATASET_PROFILE_SQL, "traffic_overview": audience.TRAFFIC_OVERVIEW_SQL,
+           "conversion_funnel": audience.CONVERSION_FUNNEL_SQL, "long_tail_share": products.LONG_TAIL_SHARE_SQL,
+           "repeat_buyer_split": purchases.REPEAT_BUYER_SPLIT_SQL}
+    for metric, table, column, behavior in suites.HEADLINES:
+        statement = sql[table].replace("FROM behavior_log", f"FROM ({intake.CSV_EVENT_SCAN_SQL}) AS scanned", 1)
+        rows = con.sql(statement).df()
+        rows = rows[rows.behavior_type == behavior] if behavior else rows
+        assert shown[metric] == pytest.approx(float(rows[column].iloc[0])), metric
+    assert spark.table("user_behavior").count() == shown["total_records"]
+
+
+def test_events_set_aside_have_a_reason(spark):
+    d, root = data_dir("sf0.1"), tempfile.mkdtemp()
+    trusted = loads.trusted_events(spark, d, root)
+    aside = spark.read.parquet(f"{job_dir(spark, 'trusted_events', d, root)}/set_aside")
+    copies = dict(aside.groupBy("reason").sum("copies").collect())
+    assert set(copies) == {"crawler", "repeated"}
+    assert trusted.count() + sum(copies.values()) == analyses.cleaned(spark, d).count()
+    # Judging the trusted events again changes nothing.
+    again = judge_events(cleaning.clean_events(trusted))
+    assert again.where("crawler or copies > 1").isEmpty()
+    assert again.select(trusted.columns).exceptAll(trusted).isEmpty()

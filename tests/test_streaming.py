@@ -22,6 +22,7 @@ CASES = [
     ("stream_late_events", feed.stream_late_events, feed.STREAM_LATE_EVENTS_SQL),
     ("stream_sliding_top_items", feed.stream_sliding_top_items, feed.STREAM_SLIDING_TOP_ITEMS_SQL),
     ("stream_running_funnel", feed.stream_running_funnel, feed.STREAM_RUNNING_FUNNEL_SQL),
+    ("stream_cart_reminders", feed.stream_cart_reminders, feed.STREAM_CART_REMINDERS_SQL),
 ]
 
 
