@@ -71,12 +71,13 @@ def signed_lines(documents: DataFrame) -> DataFrame:
         run, "doc_id long, line_no int, line_key long, bands array<long>")
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct ``a``, ``b``: every line of a band with the band's first line and the one before it.
+def band_neighbours(signed: DataFrame) -> DataFrame:
+    """Distinct ``band``, ``a``, ``b``: every line of a band with the band's first line and the one before it.
 
     Within a band, lines are sorted by their next band, so that lines alike in more than one band
     stand side by side. All tasks together sort the rows, so a band of any size is spread over as
     many tasks as it fills; the first and last lines of each task are then linked across tasks.
+    Every line of a band with two or more different lines is in one of its rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band = leader = previous = None
@@ -92,7 +93,7 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
             differ = a != b
             edge = [] if band is not None else [0]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(np.zeros(differ.sum(), np.int64), bands[edge]), pa.int64()),
+                [pa.array(np.append(np.tile(bands[~new], 2)[differ], bands[edge]), pa.int64()),
                  pa.array(np.append(a[differ], keys[edge]), pa.int64()),
                  pa.array(np.append(b[differ], keys[edge]), pa.int64())], ["band", "a", "b"])
             band, leader, previous = bands[-1], leaders[-1], keys[-1]
@@ -106,21 +107,36 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     found = checkpointed(banded.repartitionByRange(*order).sortWithinPartitions(*order)
                          .mapInArrow(run, "band long, a long, b long").distinct())
     edges = found.where("a = b").select("band", "a")
-    across = (edges.join(edges.groupBy("band").agg(F.min("a").alias("b")), "band").where("a > b").select("b", "a"))
-    return found.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(
-        across).distinct()
+    across = edges.join(edges.groupBy("band").agg(F.min("a").alias("b")), "band").where("a > b").select("band", "b", "a")
+    return found.where("a != b").select("band", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(across)
 
 
-def similar_pairs(documents: DataFrame, signed: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``pairs`` whose lines' sets of character shingles have this Jaccard similarity at least."""
+def unconnected_pairs(neighbours: DataFrame, linked: DataFrame) -> DataFrame:
+    """Distinct ``a``, ``b``: lines that share a band but that ``linked`` (``node``, ``component``) leaves apart."""
+    members = neighbours.select("band", F.explode(F.array("a", "b")).alias("line_key")).distinct()
+    large = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 2").select("band")
+    placed = (members.join(large, "band").join(linked, F.col("line_key") == F.col("node"), "left")
+              .select("band", "line_key", F.coalesce("component", "line_key").alias("component")))
+    divided = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    placed = checkpointed(placed.join(divided.select("band"), "band"))
+    other = placed.select("band", F.col("line_key").alias("b"), F.col("component").alias("other"))
+    return (placed.withColumnRenamed("line_key", "a").join(other, "band").where("a < b and component != other")
+            .select("a", "b").distinct().join(neighbours.select("a", "b"), ["a", "b"], "left_anti"))
+
+
+def texts_of(documents: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``line_key`` and ``line`` of every line in ``pairs``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
     places = (signed.select("doc_id", "line_no", "line_key").join(wanted, "line_key")
               .groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("x")))
     by_document = places.groupBy("x.doc_id").agg(F.collect_list(F.struct("x.line_no", "line_key")).alias("wanted"))
     lines = documents.select("doc_id", F.split("text", "\n").alias("lines")).join(by_document, "doc_id").select(
         F.explode(F.expr("transform(wanted, w -> struct(w.line_key, lines[w.line_no] as line))")).alias("x"))
-    lines = checkpointed(lines.select("x.*").dropDuplicates(["line_key"]))
+    return lines.select("x.*").dropDuplicates(["line_key"])
 
+
+def similar_pairs(lines: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``pairs`` whose lines' sets of character shingles have this Jaccard similarity at least."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def shingles(line: str) -> set[str]:
             line = line.lower()
@@ -139,6 +155,21 @@ def similar_pairs(documents: DataFrame, signed: DataFrame, pairs: DataFrame, min
     return pairs.join(first, "a").join(second, "b").select("a", "b", "first", "second").mapInArrow(run, "a long, b long")
 
 
+def similar_groups(documents: DataFrame, signed: DataFrame, min_similarity: float) -> DataFrame:
+    """``node`` and ``component`` of the lines linked by similarity to another line of one of their bands.
+
+    Neighbours in a band are compared first, which connects most groups of similar lines, however
+    large. Then the lines of a band that are still apart are compared with each other, so no
+    link within a band is missed.
+    """
+    neighbours = checkpointed(band_neighbours(signed))
+    pairs = neighbours.select("a", "b").distinct()
+    lines = checkpointed(texts_of(documents, signed, pairs))
+    linked = connected_components(similar_pairs(lines, pairs, min_similarity))
+    more = checkpointed(similar_pairs(lines, unconnected_pairs(neighbours, linked), min_similarity))
+    return linked if more.isEmpty() else connected_components(linked.union(more))
+
+
 def deduplicate_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``text``, ``n_lines`` and ``n_removed`` of every document.
 
@@ -149,7 +180,7 @@ def deduplicate_lines(documents: DataFrame, min_similarity: float = 0.8) -> Data
     empty text. Other columns are not read.
     """
     signed = checkpointed(signed_lines(documents))
-    linked = connected_components(similar_pairs(documents, signed, checkpointed(candidate_pairs(signed)), min_similarity))
+    linked = similar_groups(documents, signed, min_similarity)
     counted = signed.groupBy("line_key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
     named = checkpointed(counted.join(linked, F.col("line_key") == F.col("node"), "left").select(
         "line_key", "n", "first_id", F.coalesce("component", "line_key").alias("component")))

@@ -4,8 +4,9 @@ import hashlib
 import itertools
 import math
 import os
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -246,3 +247,27 @@ def test_plan_places_every_piece_in_few_sequences(seed):
             used[sequence + k] += length
     assert np.array_equal(np.bincount(plan.length, plan.count, 513), np.bincount(lengths, minlength=513))
     assert max(used.values()) <= 512 and len(used) <= math.ceil(lengths.sum() / 512) * 1.01 + 1
+
+
+def test_no_similar_lines_of_a_band_stay_apart(spark):
+    # Made-up lines from one template: many share a band, but only some of them are similar.
+    rng = random.Random(5)
+    words = ["amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heron"]
+    texts = sorted({"the parcel of order " + " ".join(rng.choices(words, k=7)) + " has left the warehouse today"
+                    for _ in range(3000)})
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signed = lines.signed_lines(docs).collect()
+    key_of = {r.doc_id: r.line_key for r in signed}
+    component = dict(lines.similar_groups(docs, lines.signed_lines(docs), 0.8).collect())
+    shingles = [{t[i:i + lines.SHINGLE] for i in range(len(t) - lines.SHINGLE + 1)} for t in texts]
+    bands = defaultdict(list)
+    for row in signed:
+        for band in row.bands:
+            bands[band].append(row.doc_id)
+    links = 0
+    for members in bands.values():
+        for a, b in itertools.combinations(members, 2):
+            if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+                links += 1
+                assert component.get(key_of[a], key_of[a]) == component.get(key_of[b], key_of[b])
+    assert links > 100
