@@ -15,6 +15,8 @@ from shoplens.llm.wordbatch import byte_values, character_starts, line_spans, mi
 SHINGLE = 8
 #: Lines that agree in all values of a band are candidates: 99% of the pairs with a similarity of 0.8 do.
 BANDS, BAND_ROWS = 8, 4
+#: Different lines before it in a band that a line is compared with, besides the band's first one.
+NEIGHBOURS = 8
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -72,32 +74,41 @@ def signed_lines(documents: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct ``a``, ``b``: every line of a band with the band's first line and the one before it.
+    """Distinct ``a``, ``b``: every line of a band with the band's first line and the ``NEIGHBOURS`` before it.
 
     Within a band, lines are sorted by their next band, so that lines alike in more than one band
     stand side by side. All tasks together sort the rows, so a band of any size is spread over as
     many tasks as it fills; the first and last lines of each task are then linked across tasks.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band = leader = previous = None
+        bands = keys = np.zeros(0, np.int64)
+        leader = None
         for batch in batches:
-            bands, keys = (batch.column(c).to_numpy() for c in ("band", "line_key"))
-            if not len(keys):
+            if not batch.num_rows:
                 continue
-            before = np.append(keys[0] if previous is None else previous, keys[:-1])
-            new = np.append(bands[0] != band, bands[1:] != bands[:-1])
-            begins = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
-            leaders = np.where(begins < 0, keys[0] if leader is None else leader, keys[begins])
-            a, b = np.append(leaders[~new], before[~new]), np.append(keys[~new], keys[~new])
-            differ = a != b
-            edge = [] if band is not None else [0]
+            # The last lines before this batch stay in front of it, and copies of a line count once.
+            bands, keys, old = bands[-NEIGHBOURS:], keys[-NEIGHBOURS:], min(len(keys), NEIGHBOURS)
+            bands, keys = (np.append(x, batch.column(c).to_numpy()) for x, c in ((bands, "band"), (keys, "line_key")))
+            other = np.append(True, (bands[1:] != bands[:-1]) | (keys[1:] != keys[:-1]))
+            bands, keys = bands[other], keys[other]
+            row = np.arange(len(keys))
+            begins = np.maximum.accumulate(np.where(np.append(True, bands[1:] != bands[:-1]), row, 0))
+            leaders = np.where((begins == 0) & (old > 0), keys[0] if leader is None else leader, keys[begins])
+            a, b = [leaders[old:]], [keys[old:]]
+            for step in range(1, NEIGHBOURS + 1):
+                later = row[max(old, step):]
+                later = later[bands[later] == bands[later - step]]
+                a.append(keys[later - step])
+                b.append(keys[later])
+            a, b = np.concatenate(a), np.concatenate(b)
+            differ, edge = a != b, [] if old else [0]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.append(np.zeros(differ.sum(), np.int64), bands[edge]), pa.int64()),
                  pa.array(np.append(a[differ], keys[edge]), pa.int64()),
                  pa.array(np.append(b[differ], keys[edge]), pa.int64())], ["band", "a", "b"])
-            band, leader, previous = bands[-1], leaders[-1], keys[-1]
-        if band is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (band, previous, previous)],
+            leader = leaders[-1]
+        if len(keys):
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (bands[-1], keys[-1], keys[-1])],
                                              ["band", "a", "b"])
 
     following = F.expr("transform(bands, (b, i) -> struct(b as band, bands[(i + 1) % size(bands)] as following))")

@@ -4,8 +4,9 @@ import hashlib
 import itertools
 import math
 import os
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -246,3 +247,23 @@ def test_plan_places_every_piece_in_few_sequences(seed):
             used[sequence + k] += length
     assert np.array_equal(np.bincount(plan.length, plan.count, 513), np.bincount(lengths, minlength=513))
     assert max(used.values()) <= 512 and len(used) <= math.ceil(lengths.sum() / 512) * 1.01 + 1
+
+
+def test_lines_meet_their_neighbours_across_batches(spark):
+    # Made-up lines from one template, so that many share a band.
+    rng = random.Random(5)
+    texts = sorted({"the parcel of order " + " ".join(rng.choices(WORDS, k=4)) + " has left the warehouse today" for _ in range(400)})
+    signed = lines.signed_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    bands = defaultdict(set)
+    for row in signed.collect():
+        for band in row.bands:
+            bands[band].add(row.line_key)
+    small = [sorted(keys) for keys in bands.values() if 2 < len(keys) <= lines.NEIGHBOURS + 1]
+    copies = signed.union(signed).union(signed)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        pairs = {tuple(r) for r in lines.candidate_pairs(copies).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(small) > 10 and all(pair in pairs for keys in small for pair in itertools.combinations(keys, 2))
+    assert all(any({a, b} <= keys for keys in bands.values()) for a, b in pairs)
