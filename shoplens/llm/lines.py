@@ -1,6 +1,7 @@
 """Remove lines that repeat, exactly or nearly, across a corpus, with MinHash signatures."""
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +18,34 @@ SHINGLE = 8
 BANDS, BAND_ROWS = 8, 4
 #: Different lines before it in a band that a line is compared with, besides the band's first one.
 NEIGHBOURS = 8
+#: Lines of a larger band are dealt to blocks of about this size, and each two blocks are compared in a task of their own.
+BLOCK_LINES = 512
+#: Different shingles counted at a time when blocks are compared.
+COLUMNS = 4096
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def band_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """MinHash bands of the lines ``data[start:end]``, one row of ``BANDS`` hashes per line.
+def line_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the line and hash of every character shingle of the lines ``data[start:end]``.
 
-    One hash per character shingle serves a whole signature: it names a column, which keeps the
-    smallest of its hashes. A column without shingles takes over the next one's value. A line
-    shorter than a shingle is one shingle. Case in A to Z does not count.
+    A line shorter than a shingle is one shingle. Case in A to Z does not count.
     """
-    columns, values = BANDS * BAND_ROWS, byte_values(data, fold_case=True)
     characters = np.append(character_starts(data), [len(data)] * SHINGLE)
     low, high = np.searchsorted(characters, starts), np.searchsorted(characters, ends)
     n_shingles = np.maximum(high - low - SHINGLE + 1, 1)
     owner = np.repeat(np.arange(len(starts)), n_shingles)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(n_shingles) - n_shingles, n_shingles) + low[owner]
-    hashes = run_hashes(values, characters[at], np.minimum(characters[at + SHINGLE], ends[owner]))
+    return owner, run_hashes(byte_values(data, fold_case=True), characters[at], np.minimum(characters[at + SHINGLE], ends[owner]))
+
+
+def band_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """MinHash bands of the lines ``data[start:end]``, one row of ``BANDS`` hashes per line.
+
+    One hash per character shingle serves a whole signature: it names a column, which keeps the
+    smallest of its hashes. A column without shingles takes over the next one's value.
+    """
+    columns = BANDS * BAND_ROWS
+    owner, hashes = line_shingles(data, starts, ends)
     lowest = np.full(len(starts) * columns, _EMPTY)
     np.minimum.at(lowest, owner * columns + (hashes % np.uint64(columns)).astype(np.int64), mixed(hashes))
     lowest = lowest.reshape(-1, columns)
@@ -73,12 +85,13 @@ def signed_lines(documents: DataFrame) -> DataFrame:
         run, "doc_id long, line_no int, line_key long, bands array<long>")
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct ``a``, ``b``: every line of a band with the band's first line and the ``NEIGHBOURS`` before it.
+def band_neighbours(signed: DataFrame) -> DataFrame:
+    """``band``, ``a``, ``b``: every line of a band with the band's first line and the ``NEIGHBOURS`` before it.
 
     Within a band, lines are sorted by their next band, so that lines alike in more than one band
     stand side by side. All tasks together sort the rows, so a band of any size is spread over as
-    many tasks as it fills; the first and last lines of each task are then linked across tasks.
+    many tasks as it fills. Pairs have the band 0. The first and last lines of each task stand
+    with themselves, and a band with more lines than meet each other has a row without lines.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = keys = np.zeros(0, np.int64)
@@ -100,12 +113,16 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
                 later = later[bands[later] == bands[later - step]]
                 a.append(keys[later - step])
                 b.append(keys[later])
+            # ``later`` now has the lines with the most others before them.
+            crowded = np.unique(bands[later[keys[later - NEIGHBOURS] != leaders[later]]])
             a, b = np.concatenate(a), np.concatenate(b)
             differ, edge = a != b, [] if old else [0]
+            none = np.zeros(len(crowded), np.int64)
+            without = np.arange(differ.sum() + len(edge) + len(crowded)) >= differ.sum() + len(edge)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(np.zeros(differ.sum(), np.int64), bands[edge]), pa.int64()),
-                 pa.array(np.append(a[differ], keys[edge]), pa.int64()),
-                 pa.array(np.append(b[differ], keys[edge]), pa.int64())], ["band", "a", "b"])
+                [pa.array(np.concatenate([np.zeros(differ.sum(), np.int64), bands[edge], crowded]), pa.int64()),
+                 pa.array(np.concatenate([a[differ], keys[edge], none]), pa.int64(), mask=without),
+                 pa.array(np.concatenate([b[differ], keys[edge], none]), pa.int64(), mask=without)], ["band", "a", "b"])
             leader = leaders[-1]
         if len(keys):
             yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (bands[-1], keys[-1], keys[-1])],
@@ -114,25 +131,33 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     following = F.expr("transform(bands, (b, i) -> struct(b as band, bands[(i + 1) % size(bands)] as following))")
     banded = signed.select("line_key", "doc_id", F.explode(following).alias("x")).select("x.*", "line_key", "doc_id")
     order = ["band", "following", "line_key", "doc_id"]
-    found = checkpointed(banded.repartitionByRange(*order).sortWithinPartitions(*order)
-                         .mapInArrow(run, "band long, a long, b long").distinct())
-    edges = found.where("a = b").select("band", "a")
+    return (banded.repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInArrow(run, "band long, a long, b long").distinct())
+
+
+def candidate_pairs(neighbours: DataFrame) -> DataFrame:
+    """Distinct ``a``, ``b`` of ``band_neighbours``, with the first and last lines of its tasks linked across tasks."""
+    edges = neighbours.where("a = b").select("band", "a")
     across = (edges.join(edges.groupBy("band").agg(F.min("a").alias("b")), "band").where("a > b").select("b", "a"))
-    return found.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(
+    return neighbours.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(
         across).distinct()
 
 
-def similar_pairs(documents: DataFrame, signed: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``pairs`` whose lines' sets of character shingles have this Jaccard similarity at least."""
+def texts_of(documents: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``line_key`` and ``line`` of every line in ``pairs``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
     places = (signed.select("doc_id", "line_no", "line_key").join(wanted, "line_key")
               .groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("x")))
     by_document = places.groupBy("x.doc_id").agg(F.collect_list(F.struct("x.line_no", "line_key")).alias("wanted"))
     lines = documents.select("doc_id", F.split("text", "\n").alias("lines")).join(by_document, "doc_id").select(
         F.explode(F.expr("transform(wanted, w -> struct(w.line_key, lines[w.line_no] as line))")).alias("x"))
-    lines = checkpointed(lines.select("x.*").dropDuplicates(["line_key"]))
+    return lines.select("x.*").dropDuplicates(["line_key"])
+
 
+def similar_pairs(lines: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``pairs`` whose lines' sets of character shingles have this Jaccard similarity at least."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(maxsize=256)
         def shingles(line: str) -> set[str]:
             line = line.lower()
             return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
@@ -150,6 +175,73 @@ def similar_pairs(documents: DataFrame, signed: DataFrame, pairs: DataFrame, min
     return pairs.join(first, "a").join(second, "b").select("a", "b", "first", "second").mapInArrow(run, "a long, b long")
 
 
+def similar_blocks(lines: list[str], blocks: np.ndarray, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of two similar lines, one in the lowest and one in the highest of ``blocks``, for all that there are.
+
+    Lines are compared as rows of a table with a column for each shingle that several of them hold.
+    """
+    coded = [line.lower().encode() for line in lines]
+    ends = np.cumsum([len(line) for line in coded])
+    owner, hashes = line_shingles(np.frombuffer(b"".join(coded), np.uint8), np.append(0, ends[:-1]), ends)
+    names, column = np.unique(hashes, return_inverse=True)
+    column, owner = np.divmod(np.unique(column * len(lines) + owner), len(lines))
+    sizes = np.bincount(owner, minlength=len(lines))
+    shared = np.bincount(column, minlength=len(names)) > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    low, high = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+    common = np.zeros((len(low), len(high)), np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        table = np.zeros((len(lines), COLUMNS), np.float32)
+        table[owner[part], column[part] - first] = 1
+        common += table[low] @ table[high].T
+    a, b = np.nonzero(common >= min_similarity * (sizes[low][:, None] + sizes[high] - common.astype(float)))
+    a, b = low[a], high[b]
+    return a[a != b], b[a != b]
+
+
+def links_in_large_bands(signed: DataFrame, lines: DataFrame, neighbours: DataFrame, linked: DataFrame,
+                         min_similarity: float) -> DataFrame:
+    """``a``, ``b``: components of ``linked`` with similar lines in a band whose lines did not all meet as neighbours.
+
+    Only bands with several components are looked at, and there every line is compared with every
+    other one. A line that is not in ``linked`` is a component of its own.
+    """
+    large = checkpointed(neighbours.where("a is null or a = b").select("band").distinct())
+    members = signed.select("line_key", F.explode("bands").alias("band")).join(large, "band").distinct()
+    placed = checkpointed(members.join(linked, F.col("line_key") == F.col("node"), "left").select(
+        "band", "line_key", F.coalesce("component", "line_key").alias("component")))
+    divided = (placed.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+               .where("x != y").select("band", F.ceil(F.col("n") / BLOCK_LINES).alias("blocks")))
+    dealt = placed.join(divided, "band").withColumn("block", F.pmod(F.xxhash64("line_key"), "blocks")).withColumn(
+        "other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = dealt.join(lines, "line_key").select(
+        "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "component", "line")
+
+    def run(group: pa.Table) -> pa.Table:
+        blocks, component = group.column("block").to_numpy(), group.column("component").to_numpy()
+        a, b = similar_blocks(group.column("line").to_pylist(), blocks, min_similarity)
+        links = np.unique(np.column_stack([component[a], component[b]])[component[a] != component[b]], axis=0)
+        return pa.table({"a": pa.array(links[:, 0], pa.int64()), "b": pa.array(links[:, 1], pa.int64())})
+
+    return dealt.groupBy("band", "low", "high").applyInArrow(run, "a long, b long").distinct()
+
+
+def similar_groups(documents: DataFrame, signed: DataFrame, min_similarity: float) -> DataFrame:
+    """``node`` and ``component`` of the lines linked by similarity to another line of one of their bands.
+
+    Neighbours in a band are compared first, which connects most groups of similar lines, however
+    large. Then the lines of larger bands that are still apart are compared with each other, so
+    no link within a band is missed.
+    """
+    neighbours = checkpointed(band_neighbours(signed))
+    pairs = checkpointed(candidate_pairs(neighbours))
+    lines = checkpointed(texts_of(documents, signed, pairs))
+    linked = connected_components(similar_pairs(lines, pairs, min_similarity))
+    more = checkpointed(links_in_large_bands(signed, lines, neighbours, linked, min_similarity))
+    return linked if more.isEmpty() else connected_components(linked.union(more))
+
+
 def deduplicate_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``text``, ``n_lines`` and ``n_removed`` of every document.
 
@@ -160,7 +252,7 @@ def deduplicate_lines(documents: DataFrame, min_similarity: float = 0.8) -> Data
     empty text. Other columns are not read.
     """
     signed = checkpointed(signed_lines(documents))
-    linked = connected_components(similar_pairs(documents, signed, checkpointed(candidate_pairs(signed)), min_similarity))
+    linked = similar_groups(documents, signed, min_similarity)
     counted = signed.groupBy("line_key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
     named = checkpointed(counted.join(linked, F.col("line_key") == F.col("node"), "left").select(
         "line_key", "n", "first_id", F.coalesce("component", "line_key").alias("component")))

@@ -262,8 +262,46 @@ def test_lines_meet_their_neighbours_across_batches(spark):
     copies = signed.union(signed).union(signed)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     try:
-        pairs = {tuple(r) for r in lines.candidate_pairs(copies).collect()}
+        pairs = {tuple(r) for r in lines.candidate_pairs(lines.band_neighbours(copies)).collect()}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(small) > 10 and all(pair in pairs for keys in small for pair in itertools.combinations(keys, 2))
     assert all(any({a, b} <= keys for keys in bands.values()) for a, b in pairs)
+
+
+def test_no_similar_lines_of_a_band_stay_apart(spark, monkeypatch):
+    # Made-up lines from one template: many share a band, but only some of them are similar.
+    monkeypatch.setattr(lines, "BLOCK_LINES", 40)
+    rng = random.Random(5)
+    words = ["amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heron"]
+    texts = sorted({"the parcel of order " + " ".join(rng.choices(words, k=7)) + " has left the warehouse today"
+                    for _ in range(3000)})
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signed = lines.signed_lines(docs).collect()
+    key_of = {r.doc_id: r.line_key for r in signed}
+    component = dict(lines.similar_groups(docs, lines.signed_lines(docs), 0.8).collect())
+    shingles = [{t[i:i + lines.SHINGLE] for i in range(len(t) - lines.SHINGLE + 1)} for t in texts]
+    bands = defaultdict(list)
+    for row in signed:
+        for band in row.bands:
+            bands[band].append(row.doc_id)
+    links = 0
+    for members in bands.values():
+        for a, b in itertools.combinations(members, 2):
+            if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+                links += 1
+                assert component.get(key_of[a], key_of[a]) == component.get(key_of[b], key_of[b])
+    assert links > 100
+
+
+def test_blocks_find_all_similar_lines():
+    # Made-up lines of few letters, so that many are similar; some are shorter than a shingle.
+    rng = random.Random(6)
+    base = "".join(rng.choices("abÄé ", k=90))
+    texts = ["ab", "AB", "b", *(base[:rng.randrange(60, 90)] + "".join(rng.choices("ab", k=rng.randrange(12))) for _ in range(80))]
+    sets = [{t.lower()[i:i + lines.SHINGLE] for i in range(max(1, len(t) - lines.SHINGLE + 1))} for t in texts]
+    blocks = np.arange(len(texts)) % 2 + 3
+    for split in (blocks, blocks * 0):
+        want = {(a, b) for a in range(len(texts)) for b in range(len(texts)) if a != b and split[a] == split.min() and split[b] == split.max()
+                and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+        assert set(zip(*(x.tolist() for x in lines.similar_blocks(texts, split, 0.8)), strict=True)) == want
