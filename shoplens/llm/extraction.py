@@ -17,6 +17,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
 #: Elements without content, and elements whose content is never text of the page.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("head script style template noscript title textarea select option button iframe object svg".split())
+#: Elements that may stand in a head; any other one ends it, as its end tag may be left out.
+IN_HEAD = set("html head title base basefont bgsound link meta noframes noscript script style template".split())
 #: Elements that end an open element of the same kind, if they stand in none of the elements named.
 CLOSES_ITSELF = {"p": "", "li": "ul ol", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table",
                  "option": "select"}
@@ -67,6 +69,8 @@ class _BlockParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.cut()
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in VOID:
             return
         if tag in CLOSES_ITSELF:
@@ -92,6 +96,11 @@ class _BlockParser(HTMLParser):
                 self.leave(place)
                 break
 
+    def leave_head(self) -> None:
+        """End the head if it is the innermost open element."""
+        if self.open and self.open[-1][0] == "head":
+            self.leave(len(self.open) - 1)
+
     def leave(self, place: int) -> None:
         for tag, _, _ in self.open[place:]:
             self.hidden -= tag in HIDDEN
@@ -99,6 +108,8 @@ class _BlockParser(HTMLParser):
         del self.open[place:]
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.leave_head()
         if not self.hidden:
             self.text.append(data)
             self.linked += len(data) * (self.links > 0)

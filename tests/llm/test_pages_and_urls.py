@@ -19,6 +19,17 @@ def test_main_text_of_new_layouts(spark):
     assert extraction.extract_text(pages.where("false"), extraction.fit_extraction()).count() == 0
 
 
+def test_a_head_may_lack_its_end_tag():
+    # Made-up pages.
+    head, body = "<html><head><meta charset=utf-8><title>t</title><style>p{}</style>", "<p>A story.</p><p>Its end.</p>"
+    whole = [(b.text, b.features) for b in extraction.page_blocks(f"{head}</head><body>{body}")]
+    assert [text for text, _ in whole] == ["A story.", "Its end."]
+    assert [(b.text, b.features) for b in extraction.page_blocks(f"{head}<body>{body}")] == whole
+    for start in ("", "<img src=x>", "<b></b>", "<div></div>"):
+        assert [b.text for b in extraction.page_blocks(head + start + body)] == ["A story.", "Its end."]
+    assert [b.text for b in extraction.page_blocks(f"{head}Plain text")] == ["Plain text"]
+
+
 def test_layouts_are_labelled_right():
     model = extraction.fit_extraction()
     for page in extraction.labelled_pages():
