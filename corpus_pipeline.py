@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.checkpoints import checkpoint_root
+from shoplens.checkpoints import checkpoint_root, checkpointed
 from shoplens.llm import decontamination, jobs, lines, packing, quality, simhash
 from shoplens.sources.tables import read_table
 
@@ -41,12 +41,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in sequences of 4096 tokens.
+    """Tokenise the documents and give each piece, with its tokens ``ids``, its place in sequences of 4096 tokens.
 
-    The tokens themselves stay out of the sorting; ``ids_crc32`` identifies a piece's.
+    The tokens are written once and stay out of the ranking. They return by a key of their own,
+    as documents may share a ``doc_id``.
     """
     pieces = packing.token_pieces(docs, jobs.tokenizer_path(), jobs.END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = checkpointed(pieces.withColumn("ids_crc32", F.crc32("ids")).withColumn("key", F.monotonically_increasing_id()))
+    return packing.pack(pieces.drop("ids")).join(pieces.select("key", "ids"), "key").drop("key")
 
 
 STAGES = [

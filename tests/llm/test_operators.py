@@ -11,7 +11,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplens.llm import boosting, decontamination, interpolation, language, lines, packing, passages, quality, simhash
 from shoplens.llm.components import connected_components
 
@@ -305,3 +307,17 @@ def test_blocks_find_all_similar_lines():
         want = {(a, b) for a in range(len(texts)) for b in range(len(texts)) if a != b and split[a] == split.min() and split[b] == split.max()
                 and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
         assert set(zip(*(x.tolist() for x in lines.similar_blocks(texts, split, 0.8)), strict=True)) == want
+
+
+def test_pipeline_ends_with_the_tokens_of_every_document(spark, documents, texts):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up second document with the id of another one.
+    again = documents.where("doc_id = 10").withColumn("text", F.lit("another text"))
+    got = corpus_pipeline.pack_sequences(spark, documents.union(again), "").toPandas().sort_values(["doc_id", "piece"])
+    for i, text in texts.items():
+        want = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], "<u4").tobytes()
+                for t in ([text, "another text"] if i == 10 else [text])]
+        mine = got[got.doc_id == i].ids
+        assert sorted(map(bytes, mine)) == sorted(want) if i == 10 else b"".join(mine) == want[0], i
+    assert (got.ids.map(len) == 4 * got.length).all()
