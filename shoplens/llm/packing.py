@@ -18,36 +18,58 @@ from pyspark.sql import functions as F
 
 from shoplens.checkpoints import checkpointed
 
-#: Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1 << 19
+#: Words whose tokens a worker remembers at most.
+REMEMBERED_WORDS = 1 << 20
+#: Words encoded in one text.
+WORDS_AT_ONCE = 1000
 
 
 @lru_cache(maxsize=1)
 def word_encoder(definition: str) -> Callable[[list[list[bytes]]], dict[bytes, bytes]]:
     """A function from texts, as lists of words, to the tokens of their words.
 
-    A Python worker keeps it, with the words it has met, from one task to the next.
+    A Python worker keeps it, with the words it has met, from one task to the next. Once half of the
+    memory is full, only words that turn up again are carried over, so frequent ones stay.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
-    encode = Tokenizer.from_str(definition).encode_batch_fast
+    tokenizer = Tokenizer.from_str(definition)
     known: dict[bytes, bytes] = {}
+    older: dict[bytes, bytes] = {}
 
     def tokens_of(texts: list[list[bytes]]) -> dict[bytes, bytes]:
-        words = set().union(*texts)
-        new = list(words.difference(known))
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = list(words)
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            coded = encode([word.decode() for word in part], add_special_tokens=False)
-            known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(part, coded, strict=True))
+        nonlocal known, older
+        if len(known) > REMEMBERED_WORDS // 2:
+            known, older = {}, known
+        met = set().union(*texts).difference(known)
+        known.update((word, older[word]) for word in met.intersection(older))
+        # Words of letters alone are mostly one pre-token each, which makes them cheap to tell apart.
+        plain, other = [], []
+        for word in met.difference(older):
+            text = word.decode()
+            (plain if text.isalpha() else other).append(text)
+        for words in (plain, other):
+            for i in range(0, len(words), WORDS_AT_ONCE):
+                part = words[i:i + WORDS_AT_ONCE]
+                known.update(zip((word.encode() for word in part), encoded_words(tokenizer, part, words is plain), strict=True))
         return known
 
     return tokens_of
 
 
+def encoded_words(tokenizer: "Tokenizer", words: list[str], plain: bool) -> list[bytes]:
+    """The tokens of each word, from encoding all of them in one text; each ``plain`` word has one pre-token at least."""
+    found = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    pretoken = np.array(found.word_ids)
+    cuts = np.flatnonzero(np.append(True, pretoken[1:] != pretoken[:-1]))
+    if not plain or len(cuts) != len(words):
+        begins = np.cumsum([0] + [len(word) + 1 for word in words[:-1]])
+        cuts = np.searchsorted(np.array(found.offsets)[:, 0], begins)
+    tokens = np.array(found.ids, "<u4").tobytes()
+    ends = [*(4 * cuts[1:]).tolist(), len(tokens)]
+    return [tokens[a:b] for a, b in zip((4 * cuts).tolist(), ends, strict=True)]
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of every piece of every document.
 

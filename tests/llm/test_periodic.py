@@ -2,22 +2,22 @@
 
 import random
 
+import numpy as np
+
 from shoplens.llm.periodic import collapse_runs, runs_of
 
 SCHEMA = "doc_id long, text string, runs string"
 
 
 def plain_runs(words):
+    codes = np.unique(words, return_inverse=True)[1] if words else np.zeros(0)
     found = {}
     for period in range(1, len(words) // 4 + 1):
-        start = 0
-        while start + period < len(words):
-            end = start
-            while end + period < len(words) and words[end] == words[end + period]:
-                end += 1
+        same = np.concatenate([[False], codes[period:] == codes[:-period], [False]])
+        edges = np.flatnonzero(same[1:] != same[:-1]).tolist()
+        for start, end in zip(edges[::2], edges[1::2], strict=True):
             if end + period - start >= max(6, 4 * period):
                 found.setdefault((start, end + period - start), period)
-            start = end + 1
     return sorted(((start, length, period) for (start, length), period in found.items()), key=lambda x: (x[0], x[2]))
 
 
