@@ -48,7 +48,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that resemble a line of an earlier document."""
-    return lines.deduplicate_lines(read_table(spark, data_dir, "documents"))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.deduplicate_lines(documents).select("row.doc_id", "text", "n_lines", "n_removed")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Remove lines that repeat, exactly or nearly, across a corpus, with MinHash signatures."""
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,8 @@ BANDS, BAND_ROWS = 8, 4
 NEIGHBOURS = 8
 #: Lines of a larger band are dealt to blocks of about this size, and each two blocks are compared in a task of their own.
 BLOCK_LINES = 512
+#: Pairs of lines compared at a time.
+PAIRS = 1000
 #: Different shingles counted at a time when blocks are compared.
 COLUMNS = 4096
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -59,15 +60,25 @@ def band_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return bands
 
 
+def with_places(documents: DataFrame) -> DataFrame:
+    """The ``text`` and the other columns, as ``row``, with a ``place`` and a ``copy`` number.
+
+    Only rows with equal ``doc_id`` and text share both numbers. Places are in the order of ``doc_id``, NULL last.
+    """
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    row = F.struct(*(f"`{c}`" for c in documents.columns if c != "text"))
+    return documents.select(row.alias("row"), "text", place.alias("place"), F.xxhash64("text", F.col("doc_id").isNull()).alias("copy"))
+
+
 def signed_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0), ``line_key`` and ``bands`` of every line that is not blank.
+    """``place``, ``copy``, ``line_no`` (from 0), ``line_key`` and ``bands`` of every line that is not blank.
 
     Equal lines have equal keys.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, data, offsets in text_slices(batch.column(1)):
+            places = [batch.column(c).to_numpy() for c in ("place", "copy")]
+            for first, data, offsets in text_slices(batch.column("text")):
                 starts, ends, owner = line_spans(data, offsets)
                 number = np.arange(len(owner)) - np.searchsorted(owner, owner)
                 ink = np.flatnonzero((data > 32) | (data < 9))
@@ -76,13 +87,13 @@ def signed_lines(documents: DataFrame) -> DataFrame:
                 bands = band_values(data, starts, ends)
                 keys = run_hashes(byte_values(data, fold_case=False), starts, ends)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first + owner]), pa.array(number.astype(np.int32)), pa.array(keys.view(np.int64)),
+                    [*(pa.array(x[first + owner]) for x in places), pa.array(number.astype(np.int32)), pa.array(keys.view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS),
                                               pa.array(bands.ravel().view(np.int64)))],
-                    ["doc_id", "line_no", "line_key", "bands"])
+                    ["place", "copy", "line_no", "line_key", "bands"])
 
-    return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, line_no int, line_key long, bands array<long>")
+    return documents.select("place", "copy", "text").mapInArrow(
+        run, "place long, copy long, line_no int, line_key long, bands array<long>")
 
 
 def band_neighbours(signed: DataFrame) -> DataFrame:
@@ -129,8 +140,8 @@ def band_neighbours(signed: DataFrame) -> DataFrame:
                                              ["band", "a", "b"])
 
     following = F.expr("transform(bands, (b, i) -> struct(b as band, bands[(i + 1) % size(bands)] as following))")
-    banded = signed.select("line_key", "doc_id", F.explode(following).alias("x")).select("x.*", "line_key", "doc_id")
-    order = ["band", "following", "line_key", "doc_id"]
+    banded = signed.select("line_key", "place", F.explode(following).alias("x")).select("x.*", "line_key", "place")
+    order = ["band", "following", "line_key", "place"]
     return (banded.repartitionByRange(*order).sortWithinPartitions(*order)
             .mapInArrow(run, "band long, a long, b long").distinct())
 
@@ -146,29 +157,39 @@ def candidate_pairs(neighbours: DataFrame) -> DataFrame:
 def texts_of(documents: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
     """``line_key`` and ``line`` of every line in ``pairs``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    places = (signed.select("doc_id", "line_no", "line_key").join(wanted, "line_key")
-              .groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("x")))
-    by_document = places.groupBy("x.doc_id").agg(F.collect_list(F.struct("x.line_no", "line_key")).alias("wanted"))
-    lines = documents.select("doc_id", F.split("text", "\n").alias("lines")).join(by_document, "doc_id").select(
+    places = (signed.select("place", "copy", "line_no", "line_key").join(wanted, "line_key")
+              .groupBy("line_key").agg(F.min(F.struct("place", "copy", "line_no")).alias("x")))
+    by_document = places.groupBy("x.place", "x.copy").agg(F.collect_list(F.struct("x.line_no", "line_key")).alias("wanted"))
+    lines = documents.select("place", "copy", F.split("text", "\n").alias("lines")).join(by_document, ["place", "copy"]).select(
         F.explode(F.expr("transform(wanted, w -> struct(w.line_key, lines[w.line_no] as line))")).alias("x"))
     return lines.select("x.*").dropDuplicates(["line_key"])
 
 
+def similarities(first: list[str], second: list[str]) -> np.ndarray:
+    """The Jaccard similarity of the shingles of each line of ``first`` and the one of ``second`` at the same place."""
+    sides = []
+    for lines in (first, second):
+        coded = [line.lower().encode() for line in lines]
+        ends = np.cumsum([len(line) for line in coded])
+        owner, hashes = line_shingles(np.frombuffer(b"".join(coded), np.uint8), np.append(0, ends[:-1]), ends)
+        # Shingles of different pairs get different values, so that all pairs are compared in one go.
+        values, at = np.unique(mixed(hashes + mixed(owner.astype(np.uint64))), return_index=True)
+        sides.append((values, owner[at]))
+    (a, of_a), (b, of_b) = sides
+    sizes = np.bincount(of_a, minlength=len(first)) + np.bincount(of_b, minlength=len(first))
+    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    common = np.bincount(of_a[b[at] == a], minlength=len(first))
+    return common / (sizes - common)
+
+
 def similar_pairs(lines: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The ``pairs`` whose lines' sets of character shingles have this Jaccard similarity at least."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(maxsize=256)
-        def shingles(line: str) -> set[str]:
-            line = line.lower()
-            return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
-
         for batch in batches:
-            keep = []
-            for first, second in zip(batch.column("first").to_pylist(), batch.column("second").to_pylist(), strict=True):
-                x, y = shingles(first), shingles(second)
-                common = len(x & y)
-                keep.append(common >= min_similarity * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for start in range(0, len(batch), PAIRS):
+                part = batch.slice(start, PAIRS)
+                keep = similarities(*(part.column(c).to_pylist() for c in ("first", "second"))) >= min_similarity
+                yield part.select(["a", "b"]).filter(pa.array(keep))
 
     first = lines.select(F.col("line_key").alias("a"), F.col("line").alias("first"))
     second = lines.select(F.col("line_key").alias("b"), F.col("line").alias("second"))
@@ -208,7 +229,7 @@ def links_in_large_bands(signed: DataFrame, lines: DataFrame, neighbours: DataFr
     other one. A line that is not in ``linked`` is a component of its own.
     """
     large = checkpointed(neighbours.where("a is null or a = b").select("band").distinct())
-    members = signed.select("line_key", F.explode("bands").alias("band")).join(large, "band").distinct()
+    members = signed.select("line_key", F.explode("bands").alias("band")).join(large, "band", "left_semi").distinct()
     placed = checkpointed(members.join(linked, F.col("line_key") == F.col("node"), "left").select(
         "band", "line_key", F.coalesce("component", "line_key").alias("component")))
     divided = (placed.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
@@ -243,24 +264,29 @@ def similar_groups(documents: DataFrame, signed: DataFrame, min_similarity: floa
 
 
 def deduplicate_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """``doc_id``, ``text``, ``n_lines`` and ``n_removed`` of every document.
+    """``text``, ``n_lines`` and ``n_removed`` of every document, and its other columns as a struct ``row``.
 
     Lines are alike if they are equal or their sets of eight-character shingles have a Jaccard
     similarity of ``min_similarity`` or more; of all lines that such links connect, only the
     first one of the document with the smallest ``doc_id`` stays. Blank lines always stay. A
     NULL text stays NULL and has no lines. Documents whose lines all go keep their row with an
-    empty text. Other columns are not read.
+    empty text.
+
+    Rows with the same ``doc_id`` and text count as one document, and each gets its result. Other rows may share a
+    ``doc_id`` too; the order between them is fixed but arbitrary. Documents without one come last.
     """
+    documents = with_places(documents)
     signed = checkpointed(signed_lines(documents))
     linked = similar_groups(documents, signed, min_similarity)
-    counted = signed.groupBy("line_key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
+    counted = signed.groupBy("line_key").agg(F.count("*").alias("n"), F.min(F.struct("place", "copy")).alias("first"))
     named = checkpointed(counted.join(linked, F.col("line_key") == F.col("node"), "left").select(
-        "line_key", "n", "first_id", F.coalesce("component", "line_key").alias("component")))
-    repeated = named.groupBy("component").agg(F.sum("n").alias("n"), F.min("first_id").alias("first_id")).where("n > 1")
-    members = named.select("line_key", "component").join(repeated, "component").select("line_key", "component", "first_id")
-    marks = (signed.select("doc_id", "line_no", "line_key").join(members, "line_key")
-             .groupBy("doc_id").agg(F.collect_list(F.struct(
-                 "line_no", F.when(F.col("doc_id") == F.col("first_id"), F.col("component")).alias("first_of"))).alias("marks")))
+        "line_key", "n", "first", F.coalesce("component", "line_key").alias("component")))
+    repeated = named.groupBy("component").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where("n > 1")
+    members = named.select("line_key", "component").join(repeated, "component").select("line_key", "component", "first")
+    # Repeated rows report their lines more than once, but as a set.
+    marks = (signed.select("place", "copy", "line_no", "line_key").join(members, "line_key")
+             .groupBy("place", "copy").agg(F.collect_set(F.struct(
+                 "line_no", F.when(F.struct("place", "copy") == F.col("first"), F.col("component")).alias("first_of"))).alias("marks")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,8 +301,8 @@ def deduplicate_lines(documents: DataFrame, min_similarity: float = 0.8) -> Data
                 n_lines.append(len(lines))
                 n_removed.append(len(gone))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(n_lines, pa.int64()),
-                 pa.array(n_removed, pa.int64())], ["doc_id", "text", "n_lines", "n_removed"])
+                [batch.column("row"), pa.array(texts, pa.string()), pa.array(n_lines, pa.int64()),
+                 pa.array(n_removed, pa.int64())], ["row", "text", "n_lines", "n_removed"])
 
-    return documents.select("doc_id", "text").join(marks, "doc_id", "left").mapInArrow(
-        run, "doc_id long, text string, n_lines long, n_removed long")
+    return documents.join(marks, ["place", "copy"], "left").select("row", "text", "marks").mapInArrow(
+        run, f"row {documents.schema['row'].dataType.simpleString()}, text string, n_lines long, n_removed long")

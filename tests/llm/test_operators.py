@@ -217,12 +217,43 @@ def test_similar_lines_keep_the_first(spark, no_documents):
     line = "All rights reserved by the owner of this little web site, which was last changed on Monday morning."
     docs = spark.createDataFrame([(1, f"first text\n{line}\n\nmore"), (2, f"{line.replace('Monday', 'Sunday')}\nsecond text\n\n"),
                                   (3, f"{line}\n{line}"), (4, None), (5, ""), (6, "third text")], "doc_id long, text string")
-    got = rows_by_id(lines.deduplicate_lines(docs))
+    got = rows_by_id(lines.deduplicate_lines(docs).select("row.*", "text", "n_removed"))
     assert got[1].text == f"first text\n{line}\n\nmore" and got[2].text == "second text\n\n"
     assert (got[3].text, got[3].n_removed) == ("", 2) and got[4].text is None and got[5].text == "" and got[6].n_removed == 0
     assert lines.deduplicate_lines(no_documents).count() == 0
 
 
+def test_line_dedup_of_odd_rows(spark):
+    # Made-up lines; the extra columns have names that the operator uses itself.
+    a, b, c = (f"this {x} line is long enough to have shingles of its own {x * 9}" for x in "abc")
+    rows = [(None, f"{a}\n{b}", 1, "x"), (1, a, 2, "x"), (1, a, 3, "x"), (1, c, 4, None), (2, f"{c}\n{a}", 5, "x"), (None, None, 6, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place int, line_key string")
+    got = {r.place: (r.doc_id, r.text, r.n_removed) for r in lines.deduplicate_lines(docs).select("row.*", "text", "n_removed").collect()}
+    assert got == {1: (None, b, 1), 2: (1, a, 0), 3: (1, a, 0), 4: (1, c, 0), 5: (2, "", 2), 6: (None, None, 0)}
+
+
+def test_similarities_equal_those_of_sets():
+    rng = random.Random(8)
+    texts = ["", "x", "Äb", *("".join(rng.choices("abÄ ", k=rng.randrange(40))) for _ in range(300))]
+    first, second = texts, [texts[rng.randrange(len(texts))] if rng.random() < .5 else t[:-2] + "q" for t in texts]
+    sets = [[{t.lower()[i:i + lines.SHINGLE] for i in range(max(1, len(t) - lines.SHINGLE + 1))} for t in side] for side in (first, second)]
+    assert lines.similarities(first, second).tolist() == [len(x & y) / len(x | y) for x, y in zip(*sets, strict=True)]
+
+
+def test_first_pipeline_stages_keep_rows_with_odd_ids(spark, monkeypatch):
+    good, bad = " ".join(f"word{i}" for i in range(80)), "too short"
+    docs = spark.createDataFrame([(None, good, "en", "a", 1, "x"), (1, good + " more", "en", "a", 1, "x"), (1, bad, "en", "a", 1, "x"),
+                                  (1, good + " more", "en", "a", 1, "x")],
+                                 "doc_id long, text string, lang string, source string, n_chars int, left string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: labels)
+    kept = corpus_pipeline.keep_good_quality(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == [good, good + " more", good + " more"] and kept.columns == docs.columns
+    left = corpus_pipeline.drop_repeated_lines(spark, docs.where("text != 'too short'"), "")
+    assert [(r.doc_id, r.text, r.n_chars) for r in left.collect()] == [(1, good + " more", len(good) + 5)] * 2
+    assert left.columns == docs.columns
+
+
 def test_packed_pieces_restore_every_document(documents, no_documents, texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -255,7 +286,7 @@ def test_lines_meet_their_neighbours_across_batches(spark):
     # Made-up lines from one template, so that many share a band.
     rng = random.Random(5)
     texts = sorted({"the parcel of order " + " ".join(rng.choices(WORDS, k=4)) + " has left the warehouse today" for _ in range(400)})
-    signed = lines.signed_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    signed = lines.signed_lines(lines.with_places(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     bands = defaultdict(set)
     for row in signed.collect():
         for band in row.bands:
@@ -278,15 +309,15 @@ def test_no_similar_lines_of_a_band_stay_apart(spark, monkeypatch):
     words = ["amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heron"]
     texts = sorted({"the parcel of order " + " ".join(rng.choices(words, k=7)) + " has left the warehouse today"
                     for _ in range(3000)})
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = lines.with_places(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     signed = lines.signed_lines(docs).collect()
-    key_of = {r.doc_id: r.line_key for r in signed}
+    key_of = {r.place: r.line_key for r in signed}
     component = dict(lines.similar_groups(docs, lines.signed_lines(docs), 0.8).collect())
     shingles = [{t[i:i + lines.SHINGLE] for i in range(len(t) - lines.SHINGLE + 1)} for t in texts]
     bands = defaultdict(list)
     for row in signed:
         for band in row.bands:
-            bands[band].append(row.doc_id)
+            bands[band].append(row.place)
     links = 0
     for members in bands.values():
         for a, b in itertools.combinations(members, 2):
