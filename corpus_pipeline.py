@@ -18,15 +18,14 @@ from shoplens.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    kept = quality.judge(docs, model).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    # The whole row stands in for its id, so rows that share an id or have none are judged one by one.
+    return quality.judge(docs.select(F.struct("*").alias("doc_id"), "text"), model).where("kept").select("doc_id.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that resemble a line of an earlier document, and documents without any other line."""
-    left = lines.deduplicate_lines(docs).where("n_removed = 0 or trim(text) != ''").select("doc_id", F.col("text").alias("left"))
-    new = docs.drop("text").join(left.dropDuplicates(["doc_id"]), "doc_id").withColumnRenamed("left", "text")
-    return new.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    left = lines.deduplicate_lines(docs).where("n_removed = 0 or trim(text) != ''").select("row.*", "text")
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
