@@ -7,8 +7,8 @@ until the caller acts on the returned DataFrame.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import (approx, audience, baskets, charts, cleaning, models, products, purchases, quality,
-                                retention, sequences)
+from shoplens.operators import (approx, audience, baskets, charts, cleaning, history, journeys, models, products, purchases,
+                                quality, retention, sequences)
 from shoplens.functions.time import iso_weekday
 from shoplens.sources.tables import read_table
 
@@ -374,3 +374,19 @@ def bought_after_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.category_demand_forecast(cleaned(spark, data_dir))
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.purchase_attribution(cleaned(spark, data_dir))
+
+
+def concurrent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.concurrent_visitors(cleaned(spark, data_dir))
+
+
+def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.repurchase_survival(cleaned(spark, data_dir))
+
+
+def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.buyer_value_scores(cleaned(spark, data_dir))

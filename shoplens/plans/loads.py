@@ -18,6 +18,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 from shoplens.checkpoints import checkpointed, delete_folder, staged
 from shoplens.constants import EVENT_COLUMNS
 from shoplens.functions.rates import pct
+from shoplens.operators import history
 from shoplens.operators.cleaning import LABELLED_COLUMNS, clean_events, clean_labelled_events
 from shoplens.operators.quality import judge_events
 from shoplens.plans.storage import job_dir
@@ -55,6 +56,24 @@ def write_by_date(events: DataFrame, path: str, extra_partitions: tuple = ()) ->
      .option("partitionOverwriteMode", "dynamic").partitionBy("date", *extra_partitions).parquet(path))
 
 
+def _replaced(table: DataFrame, path: str) -> DataFrame:
+    """``table`` written to ``path`` in place of its last version, and read back."""
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def date_range_reach(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Distinct users and buyers of every range of days, answered from the table ``reach_steps`` that this writes."""
+    steps = history.reach_steps(clean_events(read_table(spark, data_dir, "behavior_log")))
+    return history.reach_of_ranges(_replaced(steps, f"{job_dir(spark, 'date_range_reach', data_dir, root)}/reach_steps"))
+
+
+def item_category_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the periods in which items had a category as the table ``periods``, for other jobs to look items up in."""
+    periods = history.item_category_history(clean_events(read_table(spark, data_dir, "behavior_log")))
+    return _replaced(periods, f"{job_dir(spark, 'item_category_history', data_dir, root)}/periods")
+
+
 def events_by_date_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the cleaned events partitioned by local date and return the table read back.
 

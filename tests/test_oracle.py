@@ -6,8 +6,8 @@ import pytest
 
 from conftest import data_dir, duck
 from compare import assert_same_rows
-from shoplens.operators import (audience, baskets, charts, cleaning, products, purchases, quality, retention,
-                                sequences)
+from shoplens.operators import (audience, baskets, charts, cleaning, history, journeys, products, purchases, quality,
+                                retention, sequences)
 from shoplens.operators import intake
 from shoplens.plans import analyses
 from shoplens.plans import intake as intake_jobs
@@ -30,6 +30,12 @@ CASES = [
     ("purchase_paths", analyses.purchase_paths, sequences.PURCHASE_PATHS_SQL, False),
     ("bought_after_viewing", analyses.bought_after_viewing, sequences.BOUGHT_AFTER_VIEWING_SQL, False),
     ("trusted_events", loads.trusted_events, quality.TRUSTED_EVENTS_SQL, False),
+    ("purchase_attribution", analyses.purchase_attribution, journeys.PURCHASE_ATTRIBUTION_SQL, False),
+    ("concurrent_visitors", analyses.concurrent_visitors, journeys.CONCURRENT_VISITORS_SQL, False),
+    ("repurchase_survival", analyses.repurchase_survival, history.REPURCHASE_SURVIVAL_SQL, False),
+    ("buyer_value_scores", analyses.buyer_value_scores, history.BUYER_VALUE_SCORES_SQL, False),
+    ("date_range_reach", loads.date_range_reach, history.DATE_RANGE_REACH_SQL, False),
+    ("item_category_history", loads.item_category_history, history.ITEM_CATEGORY_HISTORY_SQL, False),
     ("funnel_by_day", analyses.funnel_by_day, audience.FUNNEL_BY_DAY_SQL, True),
     ("daily_active_users", analyses.daily_active_users, audience.DAILY_ACTIVE_USERS_SQL, True),
     ("top_products", analyses.top_products, products.TOP_PRODUCTS_SQL, True),
