@@ -4,10 +4,11 @@ The feed is processed in two streaming stages, each with its own checkpoint unde
 folder, so a stop at any point resumes without losing or repeating events:
 
 1. ``ingest``: the feed is read as a stream; a stateful aggregate keeps, per ``event_id``,
-   the delivery with the smallest ``feed_offset``. A micro-batch writes the events it is the
-   first to hold to its own ``batch_id=N`` partition with overwrite, so a replayed batch
-   rewrites the same rows: the table holds each event exactly once, however late a redelivery
-   comes and in whatever order the feed's files are found.
+   the delivery with the smallest ``feed_offset`` and the micro-batches that first and last held
+   the event. So the state alone tells which events are new, and a micro-batch never reads what
+   earlier ones wrote. It writes its new events to its own ``batch_id=N`` partition with overwrite, so
+   a replayed batch rewrites the same rows: the table holds each event exactly once, however late
+   a redelivery comes and in whatever order the feed's files are found.
 2. aggregates: the first-delivery table is read back as a stream and aggregated with
    stateful streaming aggregations in update mode. No watermark is set, so late events
    always reach their window, day or session. Each micro-batch's updated groups are written
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shoplens.checkpoints import delete_folder
+from shoplens.checkpoints import staged
 from shoplens.constants import BEHAVIORS, BUY, CART, LOCAL_TZ, LOG_END, LOG_START
 from shoplens.functions.time import epoch_to_local, instant_to_local, local_calendar
 from shoplens.operators.audience import stage_funnel
@@ -56,54 +57,48 @@ def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int |
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
 
 
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed as a streaming table with one row per event that a micro-batch holds, to be written in update mode.
+
+    Each row has the event's delivery with the smallest offset so far, the latest ``last_arrival`` of its deliveries,
+    and whether the event is ``fresh``, in no earlier micro-batch, or ``corrected`` by an offset that was found late.
+    """
+    # The time of a micro-batch is logged with it, so a repeated one gets the same.
+    feed = feed_stream(spark, data_dir).withColumn("seen", F.current_timestamp())
+    keyed = feed.groupBy("event_id").agg(
+        F.min_by(F.struct(*[c for c in FEED_COLUMNS if c != "event_id"], "seen"), F.col("feed_offset")).alias("d"),
+        F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"), F.max("arrival_ts").alias("last_arrival"))
+    fresh = F.col("first_seen") == F.col("last_seen")
+    return keyed.select("event_id", "d.*", "last_arrival", fresh.alias("fresh"), (~fresh & (F.col("d.seen") == F.col("last_seen"))).alias("corrected"))
+
+
 def ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     """Run the exactly-once ingest stream to completion; return the job's folder.
 
-    The streaming state keeps, per ``event_id``, its delivery with the smallest offset. An event
-    whose smallest offset lies above every offset of earlier micro-batches is new. The others,
-    redeliveries and files found out of order, are looked up among the events already written:
-    those not there are new as well, and those written with a larger offset are recorded in
-    ``corrections``, which readers of the table apply. ``first_deliveries`` has every event once,
-    ``events`` those of them that pass cleaning.
+    ``first_deliveries`` has every event once, ``events`` those of them that pass cleaning. Where a smaller offset
+    of an event already written is found late, ``corrections`` records it, which readers of the tables apply.
     """
     base = job_dir(spark, "stream_ingest", data_dir, root)
-    table, marks = f"{base}/first_deliveries", f"{base}/high_water"
-    marks_schema = StructType([StructField("last_offset", LongType()), StructField("batch_id", LongType())])
-    delivery = [c for c in FEED_COLUMNS if c != "event_id"]
-    keyed = feed_stream(spark, data_dir).groupBy("event_id").agg(
-        F.min_by(F.struct(*delivery), F.col("feed_offset")).alias("d"),
-        F.max("feed_offset").alias("last_offset"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is staged once; the new events and the mark both read the copy.
-        staged_path = f"{base}/staged/batch_id={batch_id}"
-        batch.select("event_id", "d.*", "last_offset").write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        before = None
-        if _is_dir(spark, marks):
-            before = (spark.read.schema(marks_schema).parquet(marks).where(F.col("batch_id") < batch_id)
-                      .agg(F.max("last_offset")).first()[0])
-        fresh = staged.select(*FEED_COLUMNS)
-        if before is not None:
-            written = (spark.read.schema(FIRST_SCHEMA).parquet(table).where(F.col("batch_id") < batch_id)
-                       .select("event_id", F.col("feed_offset").alias("written_offset")))
-            again = fresh.where(F.col("feed_offset") <= F.lit(before)).join(written, "event_id", "left")
-            (again.where(F.col("feed_offset") < F.col("written_offset")).select(*FEED_COLUMNS)
-             .write.mode("overwrite").parquet(f"{base}/corrections/batch_id={batch_id}"))
-            fresh = fresh.where(F.col("feed_offset") > F.lit(before)).unionByName(
-                again.where(F.col("written_offset").isNull()).select(*FEED_COLUMNS))
-        fresh.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-        fresh.where(_valid(fresh)).write.mode("overwrite").parquet(f"{base}/events/batch_id={batch_id}")
-        (staged.agg(F.max("last_offset").alias("last_offset")).write.mode("overwrite")
-         .parquet(f"{marks}/batch_id={batch_id}"))
-        delete_folder(spark, staged_path)
-
-    query = (keyed.writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+        # The micro-batch is staged once for the three tables.
+        with staged(batch) as rows:
+            fresh = rows.where("fresh").select(*FEED_COLUMNS)
+            corrections = rows.where("corrected").select(*FEED_COLUMNS)
+            for name, table in (("first_deliveries", fresh), ("events", fresh.where(_valid(fresh))), ("corrections", corrections)):
+                table.write.mode("overwrite").parquet(f"{base}/{name}/batch_id={batch_id}")
+
+    run_to_end(deliveries(spark, data_dir), write_batch, f"{base}/checkpoint")
     return base
 
 
+def run_to_end(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process what the source holds and ``checkpoint`` does not yet record, in update mode, and stop."""
+    query = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def first_delivery_table(spark: SparkSession, data_dir: str, root: str | None = None,
                          table: str = "first_deliveries") -> DataFrame:
     """``first_deliveries`` or ``events`` of the ingest, each event with its smallest offset so far."""
@@ -140,9 +135,7 @@ def run_update_aggregate(spark: SparkSession, data_dir: str, name: str, root: st
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
 
-    query = (aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_to_end(aggregated, write_batch, f"{base}/checkpoint")
     schema = StructType(aggregated.schema.fields + [StructField("batch_id", LongType())])
     if not _is_dir(spark, log):
         return spark.createDataFrame([], schema)
@@ -211,15 +204,19 @@ def stream_user_sessions(spark: SparkSession, data_dir: str, root: str | None =
     slots = log.groupBy("user_id", "slot").agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
         F.max("events").alias("events"), F.max("buys").alias("buys"))
+    return (with_session_start(slots, gap).groupBy("user_id", "session_start").agg(
+        F.max("last_ts").alias("session_end"), F.sum("events").cast("long").alias("events"),
+        F.sum("buys").cast("long").alias("buys")))
+
+
+def with_session_start(slots: DataFrame, gap: int) -> DataFrame:
+    """``slots`` (user_id, slot, first_ts, last_ts) with the first timestamp of the session each belongs to."""
     by_user = Window.partitionBy("user_id").orderBy("slot")
     prev_end = F.lag("last_ts").over(by_user)
     starts = prev_end.isNull() | (F.col("first_ts") - prev_end > F.lit(gap))
-    marked = slots.withColumn("_start", F.when(starts, F.col("first_ts")))
     running = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sessions = marked.withColumn("session_start", F.last("_start", ignorenulls=True).over(running))
-    return (sessions.groupBy("user_id", "session_start").agg(
-        F.max("last_ts").alias("session_end"), F.sum("events").cast("long").alias("events"),
-        F.sum("buys").cast("long").alias("buys")))
+    return (slots.withColumn("_start", F.when(starts, F.col("first_ts")))
+            .withColumn("session_start", F.last("_start", ignorenulls=True).over(running)).drop("_start"))
 
 
 def _lag_seconds() -> Column:

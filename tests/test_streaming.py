@@ -3,12 +3,13 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows
 from conftest import data_dir, duck
 from shoplens.plans.storage import job_dir
-from shoplens.streaming import feed
+from shoplens.streaming import feed, published
 
 SPARK_TO_DUCK = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
                  "date": "DATE", "timestamp_ntz": "TIMESTAMP", "timestamp": "TIMESTAMP WITH TIME ZONE"}
@@ -23,6 +24,8 @@ CASES = [
     ("stream_sliding_top_items", feed.stream_sliding_top_items, feed.STREAM_SLIDING_TOP_ITEMS_SQL),
     ("stream_running_funnel", feed.stream_running_funnel, feed.STREAM_RUNNING_FUNNEL_SQL),
     ("stream_cart_reminders", feed.stream_cart_reminders, feed.STREAM_CART_REMINDERS_SQL),
+    ("stream_closed_sessions", published.stream_closed_sessions, published.STREAM_CLOSED_SESSIONS_SQL),
+    ("daily_metrics_versions", published.daily_metrics_versions, published.DAILY_METRICS_VERSIONS_SQL),
 ]
 
 
@@ -78,3 +81,24 @@ def test_ingest_keeps_smallest_offset_across_batches(spark):
     write(2, [(5, 4, "e4", 4, 6, 8, "pv", 1510000200), (19, 4, "e3", 3, 6, 8, "buy", 1510000100)])
     got = sorted((r.event_id, r.feed_offset) for r in feed.stream_event_ingest(spark, src, root).collect())
     assert got == [("e1", 10), ("e3", 19), ("e4", 5)]
+
+
+@pytest.mark.parametrize("job,sql", [(published.stream_closed_sessions, published.STREAM_CLOSED_SESSIONS_SQL),
+                                     (published.daily_metrics_versions, published.DAILY_METRICS_VERSIONS_SQL)])
+def test_what_was_published_stays_as_the_feed_grows(spark, job, sql):
+    src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    feed_dir = os.path.join(src, "event_feed.parquet")
+    whole = pq.read_table(os.path.join(data_dir("sf0.01"), "event_feed.parquet")).sort_by([("arrival_ts", "ascending"), ("feed_offset", "ascending")])
+    before = set()
+    for part in range(3):
+        start, end = (len(whole) * n // 3 for n in (part, part + 1))
+        os.makedirs(feed_dir, exist_ok=True)
+        pq.write_table(whole.slice(start, end - start), os.path.join(feed_dir, f"part-{part}.parquet"))
+        got = {tuple(row) for row in job(spark, src, root).collect()}
+        assert len(got) > len(before)
+        if part < 2:
+            # The day on which the part ends goes on in the next one.
+            last_day = max(row[1] for row in got) if job is published.daily_metrics_versions else None
+            before |= {row for row in got if row[1] != last_day}
+        assert before <= got
+    assert_same_rows(list(got), duck(data_dir("sf0.01")).sql(sql).fetchall())
