@@ -24,6 +24,8 @@ from shoplens.llm.wordbatch import mixed, word_slices
 
 #: Text aimed at in one block.
 BLOCK_BYTES = 4 << 20
+#: Blocks whose tokens and pairs are about as many as those counted at once.
+BLOCKS_PER_SHARD = 4
 #: The token that ends a text, and stands before its first word.
 END = np.uint64(0x5BD1E9955BD1E994)
 _PAIR = np.uint64(1)
@@ -193,11 +195,12 @@ def score_documents(documents: DataFrame, learn: str) -> DataFrame:
     """
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
+    shards = 1 + blocks // BLOCKS_PER_SHARD
     rows = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id",
                             F.coalesce(F.expr(learn), F.lit(False)).alias("learn"), "text")
     with bucketed(rows, "block", total) as texts:
         asked = texts.groupBy("block").applyInArrow(
-            lambda table: _requests(table, blocks), "block long, shard long, keys binary, counts binary")
+            lambda table: _requests(table, shards), "block long, shard long, keys binary, counts binary")
         answers = checkpointed(asked.groupBy("shard").applyInArrow(
             _answers, "block long, shard long, totals binary, n_words long, n_tokens long"))
         n_tokens, n_words = (x or 0 for x in answers.agg(F.sum("n_tokens"), F.sum("n_words")).first())

@@ -16,7 +16,6 @@ DICTIONARY_BYTES = 1 << 16
 PIECE_BYTES = 1 << 12
 LEVEL = 5
 
-_LETTER = re.compile(r"[^\W\d_]")
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -28,7 +27,8 @@ def letters_only(text: str) -> bytes:
 def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> dict[str, bytes]:
     """A raw-content dictionary for every ``lang`` of ``labelled`` (doc_id, text, lang).
 
-    It holds text of ``sample_documents`` documents per language, chosen by a hash of ``doc_id``.
+    It holds equal shares of ``sample_documents`` documents per language, chosen by a hash of ``doc_id``; a
+    longer document gives a stretch from a place chosen alike.
     The language with the most documents comes first.
     Rows without text or language are ignored.
     """
@@ -36,11 +36,13 @@ def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= sample_documents).select("doc_id"))
-    share = 4 * DICTIONARY_BYTES // sample_documents
-    texts = usable.join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", F.substring("text", 1, share).alias("text"))
+    share = DICTIONARY_BYTES // sample_documents
+    # Some more characters than that, as marks and digits are left out.
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - 2 * share, F.lit(0)) + 1).cast("int") + 1
+    texts = usable.join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", F.substring("text", start, F.lit(2 * share)).alias("text"))
     table = texts.toPandas().sort_values(["lang", "doc_id"])
     frequent_first = [row.lang for row in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
-    return {lang: b" ".join(map(letters_only, table.text[table.lang == lang]))[-DICTIONARY_BYTES:]
+    return {lang: b" ".join(letters_only(text)[:share] for text in table.text[table.lang == lang])
             for lang in frequent_first}
 
 
@@ -66,7 +68,7 @@ def identify(documents: DataFrame, dictionaries: dict[str, bytes], min_score: fl
         for batch in batches:
             names, scores = [], []
             for text in batch.column(1).to_pylist():
-                if not coders or text is None or not _LETTER.search(text):
+                if not coders or text is None or not any(map(str.isalpha, text)):
                     names.append("und")
                     scores.append(0.0)
                     continue

@@ -46,41 +46,47 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     first reports its few distinct window marks; only windows whose mark occurs in another text
     are then compared by their own hashes. A document that repeats another one as a whole is
     settled by a hash of all its words.
+
+    Documents without a ``doc_id`` come last. None of the rows that share a ``doc_id`` is earlier than another, so
+    they only lose what a smaller one holds.
     """
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    with bucketed(documents.select("doc_id", "text"), "doc_id", total) as texts:
-        marks = checkpointed(texts.mapInArrow(lambda x: _report_marks(x, window), "doc_id long, content long, mark long"))
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("place")
+    rows = documents.select("doc_id", place, F.xxhash64("doc_id", "text").alias("row"), "text")
+    with bucketed(rows, "row", total) as texts:
+        marks = checkpointed(texts.mapInArrow(lambda x: _report_marks(x, window), "row long, place long, content long, mark long"))
         shared = marks.groupBy("mark").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b")
-        contents = marks.select("doc_id", "content").distinct()
-        first = contents.groupBy("content").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-        asked = (marks.join(shared.select("mark"), "mark").join(first, "doc_id", "left_semi")
-                 .groupBy("doc_id").agg(F.collect_list("mark").alias("marks")))
-        windows = checkpointed(texts.join(asked, "doc_id").mapInArrow(
-            lambda x: _marked_windows(x, window), "doc_id long, start int, hash long"))
-        earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"))
-        repeated = (windows.join(earliest, "hash").where("doc_id > first_id")
-                    .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
-        copies = contents.join(first, "doc_id", "left_anti").select("doc_id", F.lit(True).alias("is_copy"))
-        return checkpointed(texts.join(repeated, "doc_id", "left").join(copies, "doc_id", "left").mapInArrow(
+        contents = marks.select("row", "place", "content").distinct()
+        firsts = contents.groupBy("content").agg(F.min("place").alias("first"))
+        contents = contents.join(firsts, "content").select("row", (F.col("place") > F.col("first")).alias("is_copy"))
+        asked = (marks.join(shared.select("mark"), "mark").join(contents.where("not is_copy"), "row", "left_semi")
+                 .groupBy("row").agg(F.collect_set("mark").alias("marks")))
+        windows = checkpointed(texts.join(asked, "row").mapInArrow(
+            lambda x: _marked_windows(x, window), "row long, place long, start int, hash long"))
+        earliest = windows.groupBy("hash").agg(F.min("place").alias("first"))
+        repeated = (windows.join(earliest, "hash").where("place > first")
+                    .groupBy("row").agg(F.collect_list("start").alias("starts")))
+        return checkpointed(texts.join(repeated, "row", "left").join(contents.where("is_copy"), "row", "left").mapInArrow(
             lambda x: _kept_words(x, window), "doc_id long, n_words long, n_removed long, kept_sha256 string"))
 
 
 def _report_marks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        rows, places = (batch.column(c).to_numpy() for c in ("row", "place"))
         for words in word_slices(batch.column("text")):
             first, marks = window_marks(words, window)
             owner = words.text_of_word()[first]
             content = run_hashes(words.hashes, words.bounds[:-1], words.bounds[1:]).view(np.int64)
             new = np.append(True, (marks[1:] != marks[:-1]) | (owner[1:] != owner[:-1]))[:len(marks)]
             owner, marks = owner[new], marks[new]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[words.first + owner]), pa.array(content[owner]),
-                                              pa.array(marks.view(np.int64))], ["doc_id", "content", "mark"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows[words.first + owner]), pa.array(places[words.first + owner]), pa.array(content[owner]),
+                 pa.array(marks.view(np.int64))], ["row", "place", "content", "mark"])
 
 
 def _marked_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        rows, places = (batch.column(c).to_numpy() for c in ("row", "place"))
         asked, asked_from = batch.column("marks"), 0
         for words in word_slices(batch.column("text")):
             first, marks = window_marks(words, window)
@@ -90,8 +96,8 @@ def _marked_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
             chosen = np.isin(marks.view(np.int64), wanted.flatten().to_numpy(zero_copy_only=False))
             first, owner = first[chosen], owner[chosen]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[words.first + owner]), pa.array((first - words.bounds[owner]).astype(np.int32)),
-                 pa.array(run_hashes(words.hashes, first, first + window).view(np.int64))], ["doc_id", "start", "hash"])
+                [pa.array(rows[words.first + owner]), pa.array(places[words.first + owner]), pa.array((first - words.bounds[owner]).astype(np.int32)),
+                 pa.array(run_hashes(words.hashes, first, first + window).view(np.int64))], ["row", "place", "start", "hash"])
 
 
 def _kept_words(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -213,6 +213,34 @@ def test_passages_with_edits_are_found(spark, no_documents):
     assert decontamination.find_passages(docs, bench.where("false")).count() == 0
 
 
+def test_passages_of_every_length_have_their_edit_budget(spark):
+    rng = random.Random(4)
+    items, docs = [], []
+    for length in (1, 3, 4, 15, 24, 25, 30, 60, 80, 81, 94, 95, 130):
+        item = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=length))
+        items.append((length, item))
+        budget = length // 10 if length >= decontamination.WHOLE_WORDS_BELOW else 0
+        for more in (0, 1):
+            copy = list(item)
+            for place in rng.sample(range(length), min(length, budget + more)):
+                copy[place] = "#"
+            docs.append((10 * length + more, f"12 34 {''.join(copy)}, 56"))
+    docs.append((9999, "0" + "".join(items[3][1]) + "9"))
+    found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string"))
+    # Single letters also occur among the other words' marks only as parts of words, so each item is found in its own copy.
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(10 * length, length) for length, _ in items]
+
+
+def test_repeated_passages_of_odd_rows(spark):
+    # Made-up texts; rows share an id, repeat, or have none.
+    words = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
+    rows = [(5, words(0, 80), "x"), (5, words(0, 80), "x"), (5, words(20, 90), "x"), (7, words(0, 60), None), (None, words(30, 90), "x"), (None, None, "x"), (5, "w", "x")]
+    found = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, place string")).collect()
+    assert sorted(((r.doc_id or 0), r.n_words, r.n_removed) for r in found) == [
+        (0, 0, 0), (0, 60, 60), (5, 1, 0), (5, 70, 0), (5, 80, 0), (5, 80, 0), (7, 60, 60)]
+
+
 def test_similar_lines_keep_the_first(spark, no_documents):
     line = "All rights reserved by the owner of this little web site, which was last changed on Monday morning."
     docs = spark.createDataFrame([(1, f"first text\n{line}\n\nmore"), (2, f"{line.replace('Monday', 'Sunday')}\nsecond text\n\n"),
