@@ -58,12 +58,17 @@ def read_block(texts: pa.ChunkedArray, learn: np.ndarray) -> Block:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Non-negative 64-bit integers as bytes, highest bytes last, so that small numbers compress well."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Non-negative 64-bit integers, compressed; their highest bytes come last, since those are mostly zero.
+
+    Most counts are small, which this codec stores in a few bits; the one for shuffled data needs whole bytes.
+    """
+    return len(numbers).to_bytes(8, "little") + pa.compress(
+        numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    plain = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def _requests(table: pa.Table, shards: int) -> pa.Table:
