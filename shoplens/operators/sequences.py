@@ -164,16 +164,25 @@ def cart_to_buy_latency(events: DataFrame) -> DataFrame:
     return first.groupBy(hours.alias("hours")).agg(F.count(F.lit(1)).alias("pairs")).orderBy("hours")
 
 
-def category_switching(events: DataFrame) -> DataFrame:
+def category_switching(events: DataFrame, part_seconds: int = 86400) -> DataFrame:
     """``(from_category, to_category, switches, share)`` over each user's consecutive views.
 
     Views in the same second are taken by category. ``share`` is the percentage of all steps
     leaving ``from_category``, those that stay in it included.
+
+    A user's views are put in order within parts of ``part_seconds``, so that a crawler's are sorted by many tasks;
+    then the last view of each part is linked to the first of the next.
     """
     views = events.where((F.col("behavior_type") == F.lit(PV)) & F.col("user_id").isNotNull()
                          & F.col("category_id").isNotNull())
-    in_order = Window.partitionBy("user_id").orderBy("timestamp", "category_id")
+    views = views.select("user_id", "timestamp", "category_id", F.floor(F.col("timestamp") / part_seconds).alias("part"))
+    in_order = Window.partitionBy("user_id", "part").orderBy("timestamp", "category_id")
     steps = views.select(F.lag("category_id").over(in_order).alias("from_category"), F.col("category_id").alias("to_category"))
+    view = F.struct("timestamp", "category_id")
+    ends = views.groupBy("user_id", "part").agg(F.min(view).alias("first"), F.max(view).alias("last"))
+    by_part = Window.partitionBy("user_id").orderBy("part")
+    steps = steps.unionByName(ends.select(F.lag("last.category_id").over(by_part).alias("from_category"),
+                                          F.col("first.category_id").alias("to_category")))
     counts = steps.where("from_category is not null").groupBy("from_category", "to_category").agg(
         F.count(F.lit(1)).alias("switches"))
     leaving = F.sum("switches").over(Window.partitionBy("from_category"))
