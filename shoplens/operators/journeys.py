@@ -31,20 +31,17 @@ def purchase_attribution(events: DataFrame, part_seconds: int = 86400) -> DataFr
     # Ordered so that the greatest struct is the latest touch and, in one second, the one that counts.
     touch = F.struct("timestamp", weight.alias("weight"), (-F.col("item_id")).alias("item"), "behavior_type")
     key, part = ["user_id", "category_id"], F.floor(F.col("timestamp") / part_seconds).alias("part")
-    touches = (events.where(known & (F.col("behavior_type") != BUY)).groupBy(*key, part, "timestamp")
-               .agg(F.max(touch).alias("touch")))
+    is_buy = F.col("behavior_type") == BUY
     columns = ["user_id", "item_id", "category_id", "timestamp"]
-    buys = events.where(F.col("behavior_type") == BUY)
-    both = buys.where(known).select(*columns, part, F.lit(True).alias("is_buy")).unionByName(
-        touches.withColumn("is_buy", F.lit(False)), allowMissingColumns=True)
+    both = events.where(known).select(*columns, part, is_buy.alias("is_buy"), F.when(~is_buy, touch).alias("touch"))
 
-    so_far = Window.partitionBy(*key, "part").orderBy("timestamp", "is_buy").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*key, "part").orderBy("timestamp", "is_buy", "touch").rowsBetween(Window.unboundedPreceding, 0)
     placed = both.withColumn("touch", F.last("touch", ignorenulls=True).over(so_far)).where("is_buy")
     earlier = Window.partitionBy(*key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = both.groupBy(*key, "part").agg(F.max("touch").alias("latest"))
     parts = parts.withColumn("before", F.last("latest", ignorenulls=True).over(earlier)).where("before is not null")
     found = placed.join(parts.drop("latest"), [*key, "part"], "left").select(*columns, F.coalesce("touch", "before").alias("touch"))
-    found = found.unionByName(buys.where(~known).select(*columns), allowMissingColumns=True)
+    found = found.unionByName(events.where(is_buy & ~known).select(*columns), allowMissingColumns=True)
     return found.select("user_id", "item_id", "category_id", F.col("timestamp").alias("buy_ts"),
                         F.col("touch.behavior_type").alias("touch_type"), (-F.col("touch.item")).alias("touch_item_id"),
                         F.col("touch.timestamp").alias("touch_ts"))
