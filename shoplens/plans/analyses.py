@@ -7,8 +7,8 @@ until the caller acts on the returned DataFrame.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import (approx, audience, baskets, charts, cleaning, history, journeys, models, products, purchases,
-                                quality, retention, sequences)
+from shoplens.operators import (approx, audience, baskets, charts, cleaning, history, journeys, models, paths, products,
+                                purchases, quality, retention, sequences)
 from shoplens.functions.time import iso_weekday
 from shoplens.sources.tables import read_table
 
@@ -390,3 +390,7 @@ def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.buyer_value_scores(cleaned(spark, data_dir))
+
+
+def frequent_view_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.frequent_view_paths(cleaned(spark, data_dir))
