@@ -210,12 +210,15 @@ def purchase_paths(events: DataFrame) -> DataFrame:
     return counts.select(*steps, "pairs", pct(F.col("pairs"), total).alias("pct"))
 
 
-def bought_after_viewing(events: DataFrame, gap: int = 1800) -> DataFrame:
+def bought_after_viewing(events: DataFrame, gap: int = 1800, chunk: int = 2048) -> DataFrame:
     """``(viewed_item, bought_item, visits, share)``: other items bought from the view on, in the same visit.
 
     Visits are the sessions of :func:`user_sessions`. A visit keeps one row per item, with its
     first view and its last purchase, so repeated views never multiply. ``share`` is the
     percentage of the visits viewing ``viewed_item``.
+
+    The items of a large visit, such as a crawler's, are dealt to parts of about ``chunk`` items, and
+    each part of its views meets each part of its purchases in a group of its own.
     """
     is_view, is_buy = (F.col("behavior_type") == F.lit(b) for b in (PV, BUY))
     slot = F.floor(F.col("timestamp") / F.lit(gap)).alias("slot")
@@ -226,13 +229,20 @@ def bought_after_viewing(events: DataFrame, gap: int = 1800) -> DataFrame:
     items = (slot_items.join(session_slots(events, gap).select("user_id", "slot", "session_start"), ["user_id", "slot"])
              .groupBy("user_id", "session_start", "item_id")
              .agg(F.min("first_view").alias("first_view"), F.max("last_buy").alias("last_buy")))
-    views = items.where("first_view is not null").select(
-        "user_id", "session_start", F.col("item_id").alias("viewed_item"), "first_view")
-    buys = items.where("last_buy is not null").select(
-        "user_id", "session_start", F.col("item_id").alias("bought_item"), "last_buy")
-    pairs = (views.join(buys, ["user_id", "session_start"])
+    visit = ["user_id", "session_start"]
+    # Only visits with a purchase have pairs.
+    sizes = (items.groupBy(*visit).agg(F.count(F.lit(1)).alias("_n"), F.count("last_buy").alias("_buys")).where("_buys > 0")
+             .select(*visit, F.ceil(F.col("_n") / F.lit(chunk)).cast("int").alias("_parts")))
+    own, every = F.pmod(F.xxhash64("item_id"), F.col("_parts")), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    sized = items.join(sizes, visit)
+    viewed = sized.where("first_view is not null").select(
+        *visit, own.cast("int").alias("_v"), every.alias("_b"), F.col("item_id").alias("viewed_item"), "first_view")
+    bought = sized.where("last_buy is not null").select(
+        *visit, every.alias("_v"), own.cast("int").alias("_b"), F.col("item_id").alias("bought_item"), "last_buy")
+    pairs = (viewed.join(bought, [*visit, "_v", "_b"])
              .where("viewed_item != bought_item and last_buy >= first_view")
              .groupBy("viewed_item", "bought_item").agg(F.count(F.lit(1)).alias("visits")))
+    views = items.where("first_view is not null").withColumnRenamed("item_id", "viewed_item")
     viewing = views.groupBy("viewed_item").agg(F.count(F.lit(1)).alias("_viewing"))
     return pairs.join(viewing, "viewed_item").select(
         "viewed_item", "bought_item", "visits", pct(F.col("visits"), F.col("_viewing")).alias("share"))

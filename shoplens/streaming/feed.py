@@ -103,15 +103,20 @@ def first_delivery_table(spark: SparkSession, data_dir: str, root: str | None =
                          table: str = "first_deliveries") -> DataFrame:
     """``first_deliveries`` or ``events`` of the ingest, each event with its smallest offset so far."""
     base = ingest(spark, data_dir, root)
+    return _corrected(_ingested(spark, base, table), _ingested(spark, base, "corrections"))
+
+
+def _ingested(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """A table of the ingest in folder ``base`` as it was written; empty before the first micro-batch."""
     if not _is_dir(spark, f"{base}/{table}"):
         return spark.createDataFrame([], EVENT_FEED_SCHEMA)
-    events = spark.read.schema(FIRST_SCHEMA).parquet(f"{base}/{table}").select(*FEED_COLUMNS)
-    if not _is_dir(spark, f"{base}/corrections"):
-        return events
-    corrections = (spark.read.schema(FIRST_SCHEMA).parquet(f"{base}/corrections").groupBy("event_id")
-                   .agg(F.min_by(F.struct(*FEED_COLUMNS), F.col("feed_offset")).alias("corrected")))
+    return spark.read.schema(FIRST_SCHEMA).parquet(f"{base}/{table}").select(*FEED_COLUMNS)
+
+
+def _corrected(events: DataFrame, corrections: DataFrame) -> DataFrame:
+    smallest = corrections.groupBy("event_id").agg(F.min_by(F.struct(*FEED_COLUMNS), F.col("feed_offset")).alias("corrected"))
     own = F.struct(*FEED_COLUMNS)
-    return events.join(corrections, "event_id", "left").select(F.coalesce("corrected", own).alias("e")).select("e.*")
+    return events.join(smallest, "event_id", "left").select(F.coalesce("corrected", own).alias("e")).select("e.*")
 
 
 def _first_delivery_stream(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
@@ -225,17 +230,30 @@ def _lag_seconds() -> Column:
 
 def stream_arrival_lag(spark: SparkSession, data_dir: str, root: str | None = None,
                        late_after: int = 600) -> DataFrame:
-    """Per local arrival day: first deliveries, those more than ``late_after`` seconds late, max lag."""
-    def build(stream):
-        return (stream.where(in_bounds(F.col("timestamp")))
-                .groupBy(instant_to_local(F.col("arrival_ts")).cast("date").alias("arrival_date"))
+    """Per local arrival day: first deliveries, those more than ``late_after`` seconds late, max lag.
+
+    If an earlier delivery of a counted event is found late, the event moves to that delivery's day with
+    its lag. The days that such events leave or reach are counted again from the corrected table.
+    """
+    day = instant_to_local(F.col("arrival_ts")).cast("date").alias("arrival_date")
+
+    def build(events):
+        return (events.where(in_bounds(F.col("timestamp"))).groupBy(day)
                 .agg(F.count(F.lit(1)).alias("messages"),
                      F.count_if(_lag_seconds() > F.lit(late_after)).alias("late_messages"),
                      F.max(_lag_seconds()).alias("max_lag_seconds")))
     log = run_update_aggregate(spark, data_dir, "stream_arrival_lag", root, build)
-    return (log.groupBy("arrival_date").agg(
+    days = log.groupBy("arrival_date").agg(
         F.max("messages").alias("messages"), F.max("late_messages").alias("late_messages"),
-        F.max("max_lag_seconds").alias("max_lag_seconds")).orderBy("arrival_date"))
+        F.max("max_lag_seconds").alias("max_lag_seconds"))
+    base = job_dir(spark, "stream_ingest", data_dir, root)
+    corrections = _ingested(spark, base, "corrections")
+    if not corrections.isEmpty():
+        written = _ingested(spark, base, "first_deliveries")
+        moved = written.join(corrections, "event_id", "left_semi").unionByName(corrections).select(day).distinct()
+        events = _corrected(written, corrections).withColumn("arrival_date", day).join(moved, "arrival_date", "left_semi")
+        days = days.join(moved, "arrival_date", "left_anti").unionByName(build(events.drop("arrival_date")))
+    return days.orderBy("arrival_date")
 
 
 def stream_late_events(spark: SparkSession, data_dir: str, root: str | None = None, max_lag: int = 3600) -> DataFrame:

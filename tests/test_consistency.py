@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import data_dir
-from shoplens.operators import audience, products, purchases
+from shoplens.operators import audience, products, purchases, sequences
 from shoplens.plans import analyses
 
 
@@ -43,3 +43,8 @@ def test_results_ignore_partitioning(events):
     for op in (products.top_products, purchases.top_categories_by_hour, products.long_tail_share,
                audience.conversion_funnel, purchases.purchase_frequency):
         assert op(events).collect() == op(shuffled).collect(), op.__name__
+
+
+def test_large_visits_are_paired_in_parts(events):
+    whole, parts = (sorted(map(tuple, sequences.bought_after_viewing(events, chunk=n).collect())) for n in (1 << 30, 3))
+    assert whole and whole == parts

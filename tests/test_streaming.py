@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -83,6 +84,23 @@ def test_ingest_keeps_smallest_offset_across_batches(spark):
     assert got == [("e1", 10), ("e3", 19), ("e4", 5)]
 
 
+def test_late_found_deliveries_move_events_between_arrival_days(spark):
+    src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    feed_dir = os.path.join(src, "event_feed.parquet")
+    os.makedirs(feed_dir)
+    con, delivered = duckdb.connect(), os.path.join(data_dir("sf0.01"), "event_feed.parquet")
+    # The repeated deliveries are found first.
+    for part, which in enumerate(("> 1", "= 1")):
+        con.execute(f"""COPY (SELECT * FROM read_parquet('{delivered}')
+            QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY feed_offset) {which})
+            TO '{feed_dir}/part-{part}.parquet' (FORMAT parquet)""")
+        got = [tuple(row) for row in feed.stream_arrival_lag(spark, src, root).collect()]
+        con.execute(f"CREATE OR REPLACE VIEW event_feed AS SELECT * FROM read_parquet('{feed_dir}/*.parquet')")
+        assert_same_rows(got, con.sql(feed.STREAM_ARRIVAL_LAG_SQL).fetchall(), ordered=True)
+    corrections = spark.read.parquet(f"{job_dir(spark, 'stream_ingest', src, root)}/corrections")
+    assert corrections.count() > 0
+
+
 @pytest.mark.parametrize("job,sql", [(published.stream_closed_sessions, published.STREAM_CLOSED_SESSIONS_SQL),
                                      (published.daily_metrics_versions, published.DAILY_METRICS_VERSIONS_SQL)])
 def test_what_was_published_stays_as_the_feed_grows(spark, job, sql):
