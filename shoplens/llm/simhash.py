@@ -1,11 +1,12 @@
 """Near-duplicate documents by SimHash fingerprints, found with a vantage-point tree.
 
 The 64-bit fingerprints are dealt to shards by their Hamming distance to the vantage points of
-a small tree. A fingerprint close to the edge of a branch is also sent across it: by the
+a tree. A fingerprint close to the edge of a branch is also sent across it: by the
 triangle inequality two fingerprints within the bit distance differ by no more than that in
 their distance to any vantage point, so every pair of neighbours meets in some shard. Shards
 are searched with further vantage points and yield the exact pairs. The tree is fitted on a
-bounded sample of the fingerprints; the sample shapes only the shards' sizes, not the result.
+bounded sample of the fingerprints and grows until no leaf is expected to hold more than a shard
+should, copies at the edges included; the sample shapes only the shards' sizes, not the result.
 """
 
 from collections.abc import Iterator
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from shoplens.checkpoints import checkpointed
 from shoplens.llm.components import connected_components
 
-#: Fingerprints that shape the tree of shards.
-SAMPLE_SIZE = 1 << 15
 #: Fingerprints aimed at in one shard.
 SHARD_SIZE = 1 << 14
+#: Fingerprints of the sample that stand for a full shard, as long as the sample is not at its limit.
+SHARD_SAMPLE = 1 << 6
+#: Limits of the sample that shapes the tree: 32 MB at most, enough for a billion different fingerprints.
+SAMPLE_SIZES = 1 << 15, 1 << 22
 #: Fingerprints compared all with all at the leaves of a shard's own search.
 LEAF_SIZE = 128
 
@@ -92,9 +95,10 @@ def close_pairs(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     Of the pairs found in one shard only as many are returned as keep its groups connected.
     """
     count = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_SIZE).toPandas().fingerprint
-    depth = max(0, int(np.ceil(np.log2(max(1, count) / SHARD_SIZE))))
-    tree = fit_tree(sample.to_numpy(np.int64).view(np.uint64), depth, max_bits)
+    sample_size = min(max(count * SHARD_SAMPLE // SHARD_SIZE, SAMPLE_SIZES[0]), SAMPLE_SIZES[1])
+    one_in = max(1, -(-count // sample_size))
+    sample = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0).toPandas().fingerprint
+    tree = fit_tree(np.sort(sample.to_numpy(np.int64)).view(np.uint64), max(2, SHARD_SIZE // one_in), max_bits)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,37 +117,50 @@ def close_pairs(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     return dealt.groupBy("shard").applyInArrow(search, "a long, b long")
 
 
-def fit_tree(sample: np.ndarray, depth: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Vantage points and branch limits of a full binary tree of ``depth`` levels, root first."""
-    points, limits = np.zeros((1 << depth) - 1, np.uint64), np.full((1 << depth) - 1, 32, np.int64)
-    parts = {0: sample}
-    for node in range(len(points)):
-        part = parts.pop(node, sample[:0])
-        if len(part) > 1:
-            points[node] = part[0]
-            distances, limits[node] = _split(part, max_bits)
-            parts[2 * node + 1], parts[2 * node + 2] = part[distances <= limits[node]], part[distances > limits[node]]
-    return points, limits
-
-
-def _split(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, int]:
-    """Distances to the first value, and the limit near their middle with the fewest values at its edge."""
-    distances = np.bitwise_count(values ^ values[0]).astype(np.int64)
-    low, high = np.quantile(distances, [0.35, 0.65]).astype(int)
-    counts = np.bincount(distances, minlength=66 + max_bits)
-    limits = np.arange(low, high + 1)
-    return distances, int(min(limits, key=lambda m: counts[max(0, m - max_bits + 1):m + 1].sum()))
-
-
-def shards_of(values: np.ndarray, tree: tuple[np.ndarray, np.ndarray], max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every shard that a value goes to, as positions in ``values`` and numbers of shards."""
-    points, limits = tree
-    rows, nodes = np.arange(len(values)), np.zeros(len(values), np.int64)
-    while len(nodes) and nodes[0] < len(points):
+def fit_tree(sample: np.ndarray, leaf_size: int, max_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vantage points, branch limits and first children of a tree that deals at most ``leaf_size`` of ``sample`` to a leaf.
+
+    The root comes first and a node's two children follow one another; a leaf has child 0. A part
+    that no limit makes smaller stays a leaf.
+    """
+    points, limits, children, parts = [], [], [], [sample]
+    for part in parts:
+        point, limit, child = 0, 0, 0
+        if len(part) > leaf_size:
+            # Any member will do as a vantage point; this one does not depend on the order of values.
+            point = part[len(part) // 2]
+            distances, limit = _split(part, point, max_bits)
+            near, far = part[distances <= limit], part[distances > limit - max_bits]
+            if max(len(near), len(far)) <= 0.9 * len(part):
+                child = len(parts)
+                parts += [near, far]
+        points.append(point)
+        limits.append(limit)
+        children.append(child)
+    return np.array(points, np.uint64), np.array(limits, np.int64), np.array(children, np.int64)
+
+
+def _split(values: np.ndarray, point: np.uint64, max_bits: int) -> tuple[np.ndarray, int]:
+    """Distances to ``point``, and the limit whose larger side, with the values at its edge, is smallest."""
+    distances = np.bitwise_count(values ^ point).astype(np.int64)
+    up_to = np.cumsum(np.bincount(distances, minlength=65))
+    below_edge = np.concatenate([np.zeros(max_bits, np.int64), up_to])[:65]
+    return distances, int(np.argmin(np.maximum(up_to, len(values) - below_edge)))
+
+
+def shards_of(values: np.ndarray, tree: tuple[np.ndarray, np.ndarray, np.ndarray],
+              max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every shard that a value goes to, as positions in ``values`` and numbers of leaves."""
+    points, limits, children = tree
+    rows, nodes, done = np.arange(len(values)), np.zeros(len(values), np.int64), []
+    while len(nodes):
+        ends = children[nodes] == 0
+        done.append((rows[ends], nodes[ends]))
+        rows, nodes = rows[~ends], nodes[~ends]
         distances, limit = np.bitwise_count(values[rows] ^ points[nodes]), limits[nodes]
         near, far = distances <= limit, distances > limit - max_bits
-        rows, nodes = np.concatenate([rows[near], rows[far]]), np.concatenate([2 * nodes[near] + 1, 2 * nodes[far] + 2])
-    return rows, nodes
+        rows, nodes = np.concatenate([rows[near], rows[far]]), np.concatenate([children[nodes[near]], children[nodes[far]] + 1])
+    return tuple(np.concatenate(x) for x in zip(*done, strict=True)) if done else (rows, nodes)
 
 
 def search_shard(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +169,7 @@ def search_shard(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndar
     while open_parts:
         part = open_parts.pop()
         if len(part) > LEAF_SIZE:
-            distances, limit = _split(values[part], max_bits)
+            distances, limit = _split(values[part], values[part[0]], max_bits)
             near, far = part[distances <= limit], part[distances > limit - max_bits]
             if max(len(near), len(far)) <= 0.9 * len(part):
                 open_parts += [near, far]

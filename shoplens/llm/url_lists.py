@@ -37,21 +37,29 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             .select("list_name", "pattern", "verdict", F.col("dated").alias("valid_from"), "valid_to"))
 
 
-def judge_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
+def judge_urls(captures: DataFrame, entries: DataFrame, salts: int = 16) -> DataFrame:
     """``captures`` with the ``verdict``, ``pattern`` and ``list_name`` that decide each of them.
 
     A capture (``url``, ``fetched_on``, any other columns) is held against the entries active on
     that date whose pattern is its host, a domain above it, or its host with a folder above the
     page. The longest pattern decides; between equally long ones ``block`` wins, then the last
     list by name. Captures that no entry matches, and those without URL or date, get NULLs. Every
-    row comes back once. Each URL is judged once a day however often it was captured.
+    row comes back once. Each URL is judged once a day however often it was captured. Columns of
+    ``captures`` with the names of the three are replaced; all others are kept.
+
+    One domain can hold a third of all captures. So every entry is sent to ``salts`` places, and each URL
+    looks its patterns up in the one that its hash names.
     """
     asked = captures.select("url", "fetched_on").where("url is not null and fetched_on is not null").distinct()
-    keys = asked.select("url", "fetched_on", F.explode(url_keys(F.col("url"))).alias("pattern"))
-    active = keys.join(validity_intervals(entries), "pattern").where(
+    salt = F.pmod(F.xxhash64("url", "fetched_on"), F.lit(salts)).cast("int").alias("salt")
+    keys = asked.select("url", "fetched_on", salt, F.explode(url_keys(F.col("url"))).alias("pattern"))
+    periods = validity_intervals(entries).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    active = keys.join(periods, ["pattern", "salt"]).where(
         "fetched_on >= valid_from and (valid_to is null or fetched_on < valid_to)")
     best = F.max(F.struct(F.length("pattern").alias("size"), "verdict", "list_name", "pattern"))
-    decided = active.groupBy("url", "fetched_on").agg(best.alias("best")).select(
-        "url", "fetched_on", F.struct("best.verdict", "best.pattern", "best.list_name").alias("decision"))
+    # Names of their own, so that no column of the captures can clash with them.
+    decided = active.groupBy(F.col("url").alias("_judged_url"), F.col("fetched_on").alias("_judged_on")).agg(best.alias("_judged"))
     others = [F.col(f"`{c}`") for c in captures.columns if c not in ("verdict", "pattern", "list_name")]
-    return captures.select(*others).join(decided, ["url", "fetched_on"], "left").select(*others, "decision.*")
+    same = (F.col("url") == F.col("_judged_url")) & (F.col("fetched_on") == F.col("_judged_on"))
+    return captures.select(*others).join(decided, same, "left").select(
+        *others, *[F.col(f"_judged.{c}").alias(c) for c in ("verdict", "pattern", "list_name")])

@@ -108,7 +108,7 @@ def test_shards_hold_every_close_pair():
     flips = np.uint64(1) << rng.integers(0, 64, (400, 8), dtype=np.uint64)
     values = np.unique(np.concatenate([centres, (centres[:, None] ^ flips).ravel()]))
     pairs = {(a, b) for a, b in zip(*np.nonzero(np.bitwise_count(values[:, None] ^ values) <= 2), strict=True) if a < b}
-    tree = simhash.fit_tree(values[::3], 4, 2)
+    tree = simhash.fit_tree(values[::3], 100, 2)
     rows, shards = simhash.shards_of(values, tree, 2)
     found = set()
     for shard in np.unique(shards):
@@ -118,6 +118,13 @@ def test_shards_hold_every_close_pair():
     assert found == pairs
 
 
+def test_shards_stay_near_their_size():
+    values = np.random.default_rng(3).integers(0, 1 << 63, 200_000, dtype=np.uint64)
+    tree = simhash.fit_tree(values[::50], 64, 2)
+    _, shards = simhash.shards_of(values, tree, 2)
+    assert np.bincount(shards).max() < 2 * 64 * 50
+
+
 def test_repeated_passages_match_window_search(documents, no_documents, texts):
     split = {i: words_of(t) for i, t in texts.items()}
     first = {}

@@ -1,6 +1,7 @@
 """Text extraction on layouts not trained on, and URL lists against a plain day-by-day lookup."""
 
 import datetime as dt
+import random
 
 from shoplens.llm import extraction, url_lists
 
@@ -51,3 +52,28 @@ def test_urls_are_judged_by_the_entries_of_their_day(spark):
     got = sorted((r.page_id, r.verdict) for r in url_lists.judge_urls(captures, lists).collect())
     assert got == [(1, "block"), (1, "block"), (2, "block"), (3, "allow"), (4, None), (5, None), (6, "block"), (7, None), (8, None), (9, None)]
     assert url_lists.judge_urls(captures.where("false"), lists).count() == 0
+
+
+def test_urls_match_a_plain_lookup_and_keep_other_columns(spark):
+    rng, day = random.Random(5), dt.date(2024, 1, 1)
+    hosts = ["a.org", "www.a.org", "b.a.org", "c.net"]
+    entries = {(f"list{rng.randrange(2)}", p, day + dt.timedelta(rng.randrange(9))): rng.choice(["block", "allow", None])
+               for p in [*hosts, "org", "a.org/x", "www.a.org/x/y"] for _ in range(4)}
+    captures = [(f"http://{rng.choice(hosts)}/{rng.choice(['', 'x/1', 'x/y/2', 'z'])}", day + dt.timedelta(rng.randrange(10)), i, "old", i)
+                for i in range(200)]
+
+    def verdict(url, fetched_on):
+        found = []
+        for name, pattern in {e[:2] for e in entries}:
+            host, _, page = url.removeprefix("http://").partition("/")
+            matches = f"{host}/{page}".startswith(f"{pattern}/") if "/" in pattern else f".{host}".endswith(f".{pattern}")
+            past = [(dated, v) for (n, p, dated), v in entries.items() if (n, p) == (name, pattern) and dated <= fetched_on]
+            if matches and past and max(past, key=lambda x: x[0])[1]:
+                found.append((len(pattern), max(past, key=lambda x: x[0])[1], name, pattern))
+        return max(found)[1:] if found else (None,) * 3
+
+    # The captures have columns that the result also has, or that could be used on the way.
+    table = spark.createDataFrame(captures, "url string, fetched_on date, decision long, verdict string, salt long")
+    lists = spark.createDataFrame([(*e, v) for e, v in entries.items()], "list_name string, pattern string, dated date, verdict string")
+    got = {r.decision: (r.verdict, r.list_name, r.pattern) for r in url_lists.judge_urls(table, lists).collect()}
+    assert got == {i: verdict(url, on) for url, on, i, _, _ in captures}
