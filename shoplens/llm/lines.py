@@ -96,7 +96,14 @@ def signed_lines(documents: DataFrame) -> DataFrame:
         run, "place long, copy long, line_no int, line_key long, bands array<long>")
 
 
-def band_neighbours(signed: DataFrame) -> DataFrame:
+def different_lines(signed: DataFrame) -> DataFrame:
+    """``line_key``, the number ``n`` of copies, and the other columns of the first copy, for every different line."""
+    return signed.groupBy("line_key").agg(
+        F.count("*").alias("n"), F.min(F.struct("place", "copy", "line_no", "bands")).alias("x")).select(
+        "line_key", "n", "x.*")
+
+
+def band_neighbours(different: DataFrame) -> DataFrame:
     """``band``, ``a``, ``b``: every line of a band with the band's first line and the ``NEIGHBOURS`` before it.
 
     Within a band, lines are sorted by their next band, so that lines alike in more than one band
@@ -140,8 +147,8 @@ def band_neighbours(signed: DataFrame) -> DataFrame:
                                              ["band", "a", "b"])
 
     following = F.expr("transform(bands, (b, i) -> struct(b as band, bands[(i + 1) % size(bands)] as following))")
-    banded = signed.select("line_key", "place", F.explode(following).alias("x")).select("x.*", "line_key", "place")
-    order = ["band", "following", "line_key", "place"]
+    banded = different.select("line_key", F.explode(following).alias("x")).select("x.*", "line_key")
+    order = ["band", "following", "line_key"]
     return (banded.repartitionByRange(*order).sortWithinPartitions(*order)
             .mapInArrow(run, "band long, a long, b long").distinct())
 
@@ -154,12 +161,11 @@ def candidate_pairs(neighbours: DataFrame) -> DataFrame:
         across).distinct()
 
 
-def texts_of(documents: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
+def texts_of(documents: DataFrame, different: DataFrame, pairs: DataFrame) -> DataFrame:
     """``line_key`` and ``line`` of every line in ``pairs``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    places = (signed.select("place", "copy", "line_no", "line_key").join(wanted, "line_key")
-              .groupBy("line_key").agg(F.min(F.struct("place", "copy", "line_no")).alias("x")))
-    by_document = places.groupBy("x.place", "x.copy").agg(F.collect_list(F.struct("x.line_no", "line_key")).alias("wanted"))
+    by_document = (different.select("place", "copy", "line_no", "line_key").join(wanted, "line_key")
+                   .groupBy("place", "copy").agg(F.collect_list(F.struct("line_no", "line_key")).alias("wanted")))
     lines = documents.select("place", "copy", F.split("text", "\n").alias("lines")).join(by_document, ["place", "copy"]).select(
         F.explode(F.expr("transform(wanted, w -> struct(w.line_key, lines[w.line_no] as line))")).alias("x"))
     return lines.select("x.*").dropDuplicates(["line_key"])
@@ -221,7 +227,7 @@ def similar_blocks(lines: list[str], blocks: np.ndarray, min_similarity: float)
     return a[a != b], b[a != b]
 
 
-def links_in_large_bands(signed: DataFrame, lines: DataFrame, neighbours: DataFrame, linked: DataFrame,
+def links_in_large_bands(different: DataFrame, lines: DataFrame, neighbours: DataFrame, linked: DataFrame,
                          min_similarity: float) -> DataFrame:
     """``a``, ``b``: components of ``linked`` with similar lines in a band whose lines did not all meet as neighbours.
 
@@ -229,7 +235,7 @@ def links_in_large_bands(signed: DataFrame, lines: DataFrame, neighbours: DataFr
     other one. A line that is not in ``linked`` is a component of its own.
     """
     large = checkpointed(neighbours.where("a is null or a = b").select("band").distinct())
-    members = signed.select("line_key", F.explode("bands").alias("band")).join(large, "band", "left_semi").distinct()
+    members = different.select("line_key", F.explode("bands").alias("band")).join(large, "band", "left_semi")
     placed = checkpointed(members.join(linked, F.col("line_key") == F.col("node"), "left").select(
         "band", "line_key", F.coalesce("component", "line_key").alias("component")))
     divided = (placed.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
@@ -248,18 +254,18 @@ def links_in_large_bands(signed: DataFrame, lines: DataFrame, neighbours: DataFr
     return dealt.groupBy("band", "low", "high").applyInArrow(run, "a long, b long").distinct()
 
 
-def similar_groups(documents: DataFrame, signed: DataFrame, min_similarity: float) -> DataFrame:
+def similar_groups(documents: DataFrame, different: DataFrame, min_similarity: float) -> DataFrame:
     """``node`` and ``component`` of the lines linked by similarity to another line of one of their bands.
 
     Neighbours in a band are compared first, which connects most groups of similar lines, however
     large. Then the lines of larger bands that are still apart are compared with each other, so
     no link within a band is missed.
     """
-    neighbours = checkpointed(band_neighbours(signed))
+    neighbours = checkpointed(band_neighbours(different))
     pairs = checkpointed(candidate_pairs(neighbours))
-    lines = checkpointed(texts_of(documents, signed, pairs))
+    lines = checkpointed(texts_of(documents, different, pairs))
     linked = connected_components(similar_pairs(lines, pairs, min_similarity))
-    more = checkpointed(links_in_large_bands(signed, lines, neighbours, linked, min_similarity))
+    more = checkpointed(links_in_large_bands(different, lines, neighbours, linked, min_similarity))
     return linked if more.isEmpty() else connected_components(linked.union(more))
 
 
@@ -277,10 +283,11 @@ def deduplicate_lines(documents: DataFrame, min_similarity: float = 0.8) -> Data
     """
     documents = with_places(documents)
     signed = checkpointed(signed_lines(documents))
-    linked = similar_groups(documents, signed, min_similarity)
-    counted = signed.groupBy("line_key").agg(F.count("*").alias("n"), F.min(F.struct("place", "copy")).alias("first"))
-    named = checkpointed(counted.join(linked, F.col("line_key") == F.col("node"), "left").select(
-        "line_key", "n", "first", F.coalesce("component", "line_key").alias("component")))
+    # Copies of a line count once from here on, however many there are.
+    different = checkpointed(different_lines(signed))
+    linked = similar_groups(documents, different, min_similarity)
+    named = checkpointed(different.join(linked, F.col("line_key") == F.col("node"), "left").select(
+        "line_key", "n", F.struct("place", "copy").alias("first"), F.coalesce("component", "line_key").alias("component")))
     repeated = named.groupBy("component").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where("n > 1")
     members = named.select("line_key", "component").join(repeated, "component").select("line_key", "component", "first")
     # Repeated rows report their lines more than once, but as a set.
