@@ -4,4 +4,4 @@ Every analysis is a lazy function from DataFrame to DataFrame made of built-in S
 expressions, so results compose, can be queried with SQL and written as tables.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

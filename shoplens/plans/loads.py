@@ -2,8 +2,8 @@
 
 Exactly-once without a transactional table format rests on two rules:
 
-* every write replaces whole partitions that belong to one unit of work (a date, or a date
-  and a file), using dynamic partition overwrite, so repeating a write never doubles rows;
+* every write replaces whole partitions that belong to one unit of work (a date, or a batch
+  of files), so repeating a write never doubles rows;
 * a unit is recorded in a ledger only after its data is written, so a restart redoes at
   most the unit that was in flight, and redoing it rewrites the same partitions.
 """
@@ -26,6 +26,8 @@ from shoplens.sources.delivered import file_digests, parse_event_lines
 from shoplens.sources.tables import read_table
 
 LOADED_COLUMNS = ("file_name",) + LABELLED_COLUMNS
+#: Lines after which a load begins a new batch.
+BATCH_LINES = 10_000_000
 
 _LEDGER_SCHEMA = StructType([
     StructField("file_name", StringType()),
@@ -49,11 +51,11 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.createDataFrame([], schema)
 
 
-def write_by_date(events: DataFrame, path: str, extra_partitions: tuple = ()) -> None:
-    """Write rows partitioned by ``date`` (and ``extra_partitions``), replacing only those present."""
+def write_by_date(events: DataFrame, path: str) -> None:
+    """Write rows partitioned by ``date``, replacing only the dates present."""
     # A large date is split over several tasks and files; small ones are kept together.
-    (events.hint("rebalance", "date", *extra_partitions).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date", *extra_partitions).parquet(path))
+    (events.hint("rebalance", "date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
 
 
 def _replaced(table: DataFrame, path: str) -> DataFrame:
@@ -134,15 +136,16 @@ def file_decisions(manifest: DataFrame, lines: DataFrame, ledger: DataFrame) ->
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str, root: str | None = None,
-                          files_per_batch: int = 16, on_batch=None) -> DataFrame:
+                          files_per_batch: int | None = None, on_batch=None) -> DataFrame:
     """Load complete delivered files in delivery order into the cleaned event table, once each.
 
-    The events of all files to load are cleaned in one pass and staged by batch of
-    ``files_per_batch`` files in delivery order. Each batch is then written to the table, by
-    (date, file_name), and its files are recorded in the ledger as ``load`` or ``resend`` with
+    The events of all files to load are cleaned in one pass and staged by batch: ``files_per_batch``
+    files in delivery order, or by default as many as hold ``BATCH_LINES`` lines, so that the work
+    follows the lines delivered and not the number of files. Each batch then becomes a partition of the
+    table, with its events by date, and its files are recorded in the ledger as ``load`` or ``resend`` with
     the digest of their content. Held-back files are listed in a separate table that every run
     replaces, so they are checked again on the next run. ``on_batch(batch_events)`` runs between
-    a batch's write and its ledger entry. Returns the whole table.
+    a batch's write and its ledger entry. Returns the whole table, without batches that the ledger doesn't hold.
     """
     base = job_dir(spark, "incremental_file_load", data_dir, root)
     table_path, ledger_path, staged = f"{base}/events", f"{base}/ledger", f"{base}/staged-{uuid.uuid4().hex}"
@@ -155,32 +158,38 @@ def incremental_file_load(spark: SparkSession, data_dir: str, root: str | None =
     # Held-back files are re-examined on every run, so their list is replaced each time.
     (decisions.where(F.col("status") == "held_back").select("file_name", "position")
      .write.mode("overwrite").parquet(f"{base}/held_back"))
-    place = F.row_number().over(Window.orderBy("position")) - 1
-    batched = checkpointed(decisions.where(F.col("status") != "held_back").withColumn(
-        "batch", F.floor(place / F.lit(files_per_batch)).cast("long")))
-    last = batched.agg(F.max("batch")).first()[0]
-    if last is not None:
+    in_order = Window.orderBy("position")
+    if files_per_batch:
+        batch = F.floor((F.row_number().over(in_order) - 1) / F.lit(files_per_batch))
+    else:
+        batch = F.floor((F.sum("received_lines").over(in_order) - F.col("received_lines")) / F.lit(BATCH_LINES))
+    batched = checkpointed(decisions.where(F.col("status") != "held_back").withColumn("batch", batch.cast("long")))
+    batches = sorted(r[0] for r in batched.select("batch").distinct().collect())
+    if batches:
         to_load = batched.where(F.col("status") == "load").select("file_name", "batch")
         parsed = parse_event_lines(lines.join(to_load, "file_name"), keep=("file_name", "batch"))
         events = clean_labelled_events(parsed, labels, keep=("file_name", "batch"))
         schema = StructType([f for f in events.schema.fields if f.name != "batch"] + [events.schema["batch"]])
         events.hint("rebalance", "batch").write.partitionBy("batch").parquet(staged)
         try:
-            for b in range(last + 1):
-                batch_events = spark.read.schema(schema).parquet(staged).where(F.col("batch") == b).drop("batch")
-                write_by_date(batch_events, table_path, ("file_name",))
+            all_events = spark.read.schema(schema).parquet(staged)
+            for b in batches:
+                batch_events = all_events.where(F.col("batch") == b).drop("batch")
+                (batch_events.hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
+                 .parquet(f"{table_path}/batch={start + b}"))
                 if on_batch is not None:
                     on_batch(batch_events)
                 (batched.where(F.col("batch") == b).drop("batch", "position")
                  .write.mode("overwrite").parquet(f"{ledger_path}/batch={start + b}"))
         finally:
             delete_folder(spark, staged)
-    return _loaded_events(spark, table_path)
+    recorded = [r[0] for r in _read_or_empty(spark, ledger_path, _LEDGER_SCHEMA).select("batch").distinct().collect()]
+    return _loaded_events(spark, table_path, recorded)
 
 
-def _loaded_events(spark: SparkSession, path: str) -> DataFrame:
-    schema = StructType([StructField(c, t) for c, t in _loaded_types()])
-    return _read_or_empty(spark, path, schema).select(*LOADED_COLUMNS)
+def _loaded_events(spark: SparkSession, path: str, batches: list[int]) -> DataFrame:
+    schema = StructType([StructField(c, t) for c, t in _loaded_types()] + [StructField("batch", LongType())])
+    return _read_or_empty(spark, path, schema).where(F.col("batch").isin(batches)).select(*LOADED_COLUMNS)
 
 
 def load_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -216,7 +225,7 @@ METRIC_COLUMNS = ("date", "dau", "total_actions", "active_items", "pv", "buy", "
 
 
 def daily_metrics_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
-                         files_per_batch: int = 16) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Keep a per-date metrics table current as delivered files are loaded.
 
     New files go into the table of :func:`incremental_file_load`. The dates that files not yet

@@ -203,3 +203,16 @@ def test_events_set_aside_have_a_reason(spark):
     again = judge_events(cleaning.clean_events(trusted))
     assert again.where("crawler or copies > 1").isEmpty()
     assert again.select(trusted.columns).exceptAll(trusted).isEmpty()
+
+
+def test_number_of_batches_follows_lines_not_files(spark, monkeypatch):
+    folder, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # Made-up delivery of forty small files.
+    _delivery(spark, folder, {f"{i:02}.csv": (i, [f"{i},2,3,pv,1510000000"] * 3) for i in range(40)})
+    batches = []
+    assert loads.incremental_file_load(spark, folder, root, on_batch=lambda b: batches.append(b.count())).count() == 120
+    assert batches == [120]
+    monkeypatch.setattr(loads, "BATCH_LINES", 60)
+    batches.clear()
+    assert loads.incremental_file_load(spark, folder, tempfile.mkdtemp(), on_batch=lambda b: batches.append(b.count())).count() == 120
+    assert batches == [60, 60]
