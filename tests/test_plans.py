@@ -216,3 +216,12 @@ def test_number_of_batches_follows_lines_not_files(spark, monkeypatch):
     batches.clear()
     assert loads.incremental_file_load(spark, folder, tempfile.mkdtemp(), on_batch=lambda b: batches.append(b.count())).count() == 120
     assert batches == [60, 60]
+
+
+def test_table_folders_do_not_grow_with_files(spark):
+    folder, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # Made-up delivery: every file has events of the same day.
+    _delivery(spark, folder, {f"{i:02}.csv": (i, [f"{i},2,3,pv,1510000000"]) for i in range(20)})
+    assert loads.daily_metrics_upsert(spark, folder, root).first()["dau"] == 20
+    files = loads.incremental_file_load(spark, folder, root).inputFiles()
+    assert len({os.path.dirname(f) for f in files}) == 1
