@@ -1,25 +1,42 @@
 """Data quality checks on the raw behaviour log: rule counts, bad values, repeats and bots."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.constants import EVENT_COLUMNS, LOG_END, LOG_START, PV
 from shoplens.functions.rates import pct
 from shoplens.operators.cleaning import CLEAN_EVENTS_CTE, in_bounds, known_behavior
 
+#: Stored bytes of the log for each task that groups or sorts events: about a million events.
+TASK_BYTES = 8 << 20
+
 QUALITY_RULES = ("null_user_id", "null_item_id", "null_category_id", "null_behavior_type", "null_timestamp",
                  "unknown_behavior_type", "timestamp_out_of_range", "repeated_row", "kept", "total")
 
 
-def event_quality_summary(raw: DataFrame, start: int = LOG_START, end: int = LOG_END) -> DataFrame:
+def event_tasks(spark: SparkSession, total_bytes: int) -> int:
+    """Tasks among which to deal a stored log of ``total_bytes``, so that what one task groups or sorts stays small."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), total_bytes // TASK_BYTES)
+
+
+def event_copies(events: DataFrame, tasks: int | None, *more: Column) -> DataFrame:
+    """Distinct events, NULL equal to NULL, with their ``copies``; grouped by ``more`` too.
+
+    Most events occur once, so they are dealt to ``tasks`` by value before they are grouped and not before and after.
+    """
+    dealt = events.repartition(tasks, *EVENT_COLUMNS) if tasks else events
+    return dealt.groupBy(*EVENT_COLUMNS, *more).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def event_quality_summary(raw: DataFrame, start: int = LOG_START, end: int = LOG_END, tasks: int | None = None) -> DataFrame:
     """``(rule, rows)``: rows of the raw log breaking each rule, plus kept and total rows.
 
-    The log is first grouped on all five columns (map-side combined), so repeated rows are
+    The log is first grouped on all five columns (see :func:`event_copies`), so repeated rows are
     counted from group sizes and every other rule is a weighted sum over the groups; one
     shuffle serves all ten figures.
     """
-    groups = raw.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    n = F.col("n")
+    groups = event_copies(raw, tasks)
+    n = F.col("copies")
     bt, ts = F.col("behavior_type"), F.col("timestamp")
 
     def weighted(cond):
@@ -49,10 +66,9 @@ def invalid_behavior_values(raw: DataFrame) -> DataFrame:
             .orderBy(F.col("rows").desc(), F.col("behavior_type").asc_nulls_last()))
 
 
-def duplicate_event_rows(raw: DataFrame) -> DataFrame:
+def duplicate_event_rows(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """Raw rows logged more than once (all five columns equal, NULL equal to NULL), with copies."""
-    return (raw.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
+    return event_copies(raw, tasks).where(F.col("copies") > 1)
 
 
 def bot_users(events: DataFrame, max_daily_events: int = 1000) -> DataFrame:
@@ -73,7 +89,7 @@ def bot_users(events: DataFrame, max_daily_events: int = 1000) -> DataFrame:
                            pct(F.col("_pv"), F.col("total_events")).alias("pv_share")).orderBy("user_id")
 
 
-def repair_categories(events: DataFrame) -> DataFrame:
+def repair_categories(events: DataFrame, tasks: int | None = None) -> DataFrame:
     """Events with each item's most frequent category, ties going to the smallest id.
 
     Events of unknown items keep theirs. Only items logged under several categories, or
@@ -83,19 +99,20 @@ def repair_categories(events: DataFrame) -> DataFrame:
     rank = F.struct(F.col("category_id").isNull(), -F.col("n"), F.col("category_id"))
     repairs = (counts.groupBy("item_id").agg(F.min_by("category_id", rank).alias("_usual"), F.count(F.lit(1)).alias("kinds"))
                .where("kinds > 1").select("item_id", "_usual"))
-    return (events.join(repairs, "item_id", "left")
+    dealt = events.repartition(tasks, "item_id") if tasks else events
+    return (dealt.join(repairs, "item_id", "left")
             .withColumn("category_id", F.coalesce("_usual", "category_id")).select(*events.columns))
 
 
-def judge_events(events: DataFrame, max_daily_events: int = 1000) -> DataFrame:
+def judge_events(events: DataFrame, max_daily_events: int = 1000, tasks: int | None = None) -> DataFrame:
     """Distinct events with repaired categories, how often each was logged, and whether a crawler made it.
 
-    Crawlers are the users of :func:`bot_users`.
+    Crawlers are the users of :func:`bot_users`. There is at most one for every ``max_daily_events`` events, so
+    their list is sent to all tasks.
     """
     crawlers = bot_users(events, max_daily_events).select("user_id", F.lit(True).alias("_crawler"))
-    return (repair_categories(events.select(*EVENT_COLUMNS)).join(crawlers, "user_id", "left")
-            .groupBy(*EVENT_COLUMNS, F.coalesce("_crawler", F.lit(False)).alias("crawler"))
-            .agg(F.count(F.lit(1)).alias("copies")))
+    repaired = repair_categories(events.select(*EVENT_COLUMNS), tasks).join(F.broadcast(crawlers), "user_id", "left")
+    return event_copies(repaired, tasks, F.coalesce("_crawler", F.lit(False)).alias("crawler"))
 
 
 TRUSTED_EVENTS_SQL = CLEAN_EVENTS_CTE + """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import (approx, audience, baskets, charts, cleaning, history, journeys, models, paths, products,
                                 purchases, quality, retention, sequences)
 from shoplens.functions.time import iso_weekday
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_table, table_bytes
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,10 @@ def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "behavior_log")
 
 
+def log_tasks(spark: SparkSession, data_dir: str) -> int:
+    return quality.event_tasks(spark, table_bytes(spark, data_dir, "behavior_log"))
+
+
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weekday_labels")
 
@@ -189,7 +193,7 @@ def invalid_behavior_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.duplicate_event_rows(raw_log(spark, data_dir))
+    return quality.duplicate_event_rows(raw_log(spark, data_dir), log_tasks(spark, data_dir))
 
 
 def bot_users(spark: SparkSession, data_dir: str) -> DataFrame:

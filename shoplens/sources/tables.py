@@ -53,6 +53,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """Size of table ``name`` as stored, from the file system alone."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     reader = spark.read

@@ -10,7 +10,7 @@ import datetime as dt
 
 import pytest
 
-from shoplens.operators import audience, cleaning, products, purchases
+from shoplens.operators import audience, cleaning, products, purchases, quality
 from shoplens.sources.delivered import parse_event_lines
 
 GOLDEN = """1,101,10,pv,1509465600
@@ -122,3 +122,17 @@ def test_empty_input(spark):
     assert tuples(products.long_tail_share(empty)) == [(0, 0, 0, 0, None)]
     assert tuples(purchases.repeat_buyer_split(empty)) == [(0, 0, None, 0, None)]
     assert tuples(audience.daily_active_users(empty)) == []
+
+
+def test_large_logs_are_grouped_in_more_tasks(spark):
+    # Made-up log: 1,000 events, of which every tenth is logged twice.
+    events = spark.range(1100).selectExpr("id % 1000 as user_id").selectExpr(
+        "user_id", "user_id % 90 as item_id", "user_id % 9 as category_id", "if(user_id % 5 = 0, 'buy', 'pv') as behavior_type",
+        "1510000000 + user_id as timestamp")
+    assert quality.event_tasks(spark, 0) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert quality.event_tasks(spark, 100 * quality.TASK_BYTES) == 100
+    for tasks in (None, 50):
+        repeated = quality.duplicate_event_rows(events, tasks)
+        assert repeated.count() == 100 and repeated.where("copies != 2").isEmpty()
+        assert dict(quality.event_quality_summary(events, tasks=tasks).collect())["repeated_row"] == 100
+    assert quality.event_copies(events, 50).rdd.getNumPartitions() == 50
