@@ -185,7 +185,7 @@ def chart_conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.event_quality_summary(raw_log(spark, data_dir))
+    return quality.event_quality_summary(raw_log(spark, data_dir), tasks=log_tasks(spark, data_dir))
 
 
 def invalid_behavior_values(spark: SparkSession, data_dir: str) -> DataFrame:
