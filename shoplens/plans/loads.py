@@ -20,10 +20,10 @@ from shoplens.constants import EVENT_COLUMNS
 from shoplens.functions.rates import pct
 from shoplens.operators import history
 from shoplens.operators.cleaning import LABELLED_COLUMNS, clean_events, clean_labelled_events
-from shoplens.operators.quality import judge_events
+from shoplens.operators.quality import event_tasks, judge_events
 from shoplens.plans.storage import job_dir
 from shoplens.sources.delivered import file_digests, parse_event_lines
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_table, table_bytes
 
 LOADED_COLUMNS = ("file_name",) + LABELLED_COLUMNS
 #: Lines after which a load begins a new batch.
@@ -98,7 +98,8 @@ def trusted_events(spark: SparkSession, data_dir: str, root: str | None = None)
     """
     base = job_dir(spark, "trusted_events", data_dir, root)
     events = clean_events(read_table(spark, data_dir, "behavior_log"))
-    with staged(judge_events(events)) as judged:
+    tasks = event_tasks(spark, table_bytes(spark, data_dir, "behavior_log"))
+    with staged(judge_events(events, tasks=tasks)) as judged:
         judged.where("not crawler").select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{base}/events")
         surplus = F.when(F.col("crawler"), F.col("copies")).otherwise(F.col("copies") - 1)
         reason = F.when(F.col("crawler"), "crawler").otherwise("repeated")
