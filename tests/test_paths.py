@@ -1,7 +1,9 @@
 """Frequent view paths equal a plain search through every visit's path."""
 
 import math
+import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -61,3 +63,31 @@ def test_paths_small(spark):
         got = {tuple(r.categories): r.support for r in frequent_view_paths(events, min_support=2, chunk=chunk).collect()}
         assert got == {(5, 6): 2, (6, 5): 2, (5, 5): 2, (5, 6, 5): 2}
     assert frequent_view_paths(events.where("false")).count() == 0
+
+
+def made_up_visits(spark, n, steps, categories):
+    """Made-up views: ``n`` users with one visit each of up to ``steps`` random categories."""
+    draw = random.Random(7)
+    rows = [(user, 1_511_000_000 + 400 * t, "pv", draw.randrange(categories), None)
+            for user in range(n) for t in range(draw.randint(1, steps))]
+    return rows, spark.createDataFrame(rows, "user_id long, timestamp long, behavior_type string, category_id long, date date")
+
+
+@pytest.mark.parametrize("long_visit", [0, 12])
+def test_long_visits_count_like_others(spark, long_visit):
+    rows, events = made_up_visits(spark, 40, 25, 2)
+    expected = shared_sequences(visit_paths(r[:4] for r in rows), 18)
+    got = {tuple(r.categories): r.support for r in frequent_view_paths(events, 18, long_visit=long_visit).collect()}
+    assert got == {s: n for s, n in expected.items() if len(s) > 1} and max(map(len, got)) == 7
+
+
+def test_sequences_that_few_visits_share_are_not_written(spark):
+    def written():
+        folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+
+    _, events = made_up_visits(spark, 2000, 60, 300)
+    before = written()
+    # Each category is in some 200 visits, each pair in about 10, and there are 15 times more pairs than views.
+    assert frequent_view_paths(events, min_support=100).isEmpty()
+    assert 0 < written() - before < 1_000_000
