@@ -19,8 +19,10 @@ BANDS, BAND_ROWS = 8, 4
 NEIGHBOURS = 8
 #: Lines of a larger band are dealt to blocks of about this size, and each two blocks are compared in a task of their own.
 BLOCK_LINES = 512
+#: Bytes of text whose lines are signed at a time, few enough for a processor's cache.
+SIGNED_BYTES = 1 << 17
 #: Pairs of lines compared at a time.
-PAIRS = 1000
+PAIRS = 250
 #: Different shingles counted at a time when blocks are compared.
 COLUMNS = 4096
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -48,12 +50,16 @@ def band_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     columns = BANDS * BAND_ROWS
     owner, hashes = line_shingles(data, starts, ends)
     lowest = np.full(len(starts) * columns, _EMPTY)
-    np.minimum.at(lowest, owner * columns + (hashes % np.uint64(columns)).astype(np.int64), mixed(hashes))
+    # The number of columns is a power of two.
+    np.minimum.at(lowest, owner * columns + (hashes & np.uint64(columns - 1)).astype(np.int64), mixed(hashes))
+    empty = np.flatnonzero(lowest == _EMPTY)
+    following = np.where(empty % columns == columns - 1, empty - columns, empty) + 1
+    while len(empty):
+        values = lowest[following]
+        known = values != _EMPTY
+        lowest[empty[known]] = mixed(values[known])
+        empty, following = empty[~known], following[~known]
     lowest = lowest.reshape(-1, columns)
-    while len(rows := np.flatnonzero((lowest == _EMPTY).any(1))):
-        part = lowest[rows]
-        following = np.roll(part, -1, axis=1)
-        lowest[rows] = np.where((part == _EMPTY) & (following != _EMPTY), mixed(following), part)
     bands = np.zeros((len(starts), BANDS), np.uint64)
     for row in range(BAND_ROWS):
         bands = mixed(bands + lowest[:, row::BAND_ROWS] + np.arange(BANDS, dtype=np.uint64))
@@ -78,7 +84,7 @@ def signed_lines(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = [batch.column(c).to_numpy() for c in ("place", "copy")]
-            for first, data, offsets in text_slices(batch.column("text")):
+            for first, data, offsets in text_slices(batch.column("text"), SIGNED_BYTES):
                 starts, ends, owner = line_spans(data, offsets)
                 number = np.arange(len(owner)) - np.searchsorted(owner, owner)
                 ink = np.flatnonzero((data > 32) | (data < 9))
@@ -146,8 +152,8 @@ def band_neighbours(different: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (bands[-1], keys[-1], keys[-1])],
                                              ["band", "a", "b"])
 
-    following = F.expr("transform(bands, (b, i) -> struct(b as band, bands[(i + 1) % size(bands)] as following))")
-    banded = different.select("line_key", F.explode(following).alias("x")).select("x.*", "line_key")
+    banded = different.select("line_key", "bands", F.posexplode("bands").alias("i", "band")).select(
+        "band", F.expr("bands[(i + 1) % size(bands)]").alias("following"), "line_key")
     order = ["band", "following", "line_key"]
     return (banded.repartitionByRange(*order).sortWithinPartitions(*order)
             .mapInArrow(run, "band long, a long, b long").distinct())
@@ -173,19 +179,18 @@ def texts_of(documents: DataFrame, different: DataFrame, pairs: DataFrame) -> Da
 
 def similarities(first: list[str], second: list[str]) -> np.ndarray:
     """The Jaccard similarity of the shingles of each line of ``first`` and the one of ``second`` at the same place."""
+    bits = np.uint64(64 - len(first).bit_length())
     sides = []
     for lines in (first, second):
         coded = [line.lower().encode() for line in lines]
         ends = np.cumsum([len(line) for line in coded])
         owner, hashes = line_shingles(np.frombuffer(b"".join(coded), np.uint8), np.append(0, ends[:-1]), ends)
-        # Shingles of different pairs get different values, so that all pairs are compared in one go.
-        values, at = np.unique(mixed(hashes + mixed(owner.astype(np.uint64))), return_index=True)
-        sides.append((values, owner[at]))
-    (a, of_a), (b, of_b) = sides
-    sizes = np.bincount(of_a, minlength=len(first)) + np.bincount(of_b, minlength=len(first))
-    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-    common = np.bincount(of_a[b[at] == a], minlength=len(first))
-    return common / (sizes - common)
+        # The pair's number stands in the highest bits, so that all pairs are compared in one go.
+        values = np.sort(owner.astype(np.uint64) << bits | hashes >> (np.uint64(64) - bits))
+        sides.append(values[np.append(True, values[1:] != values[:-1])])
+    values = np.sort(np.concatenate(sides))
+    common = np.bincount((values[1:][values[1:] == values[:-1]] >> bits).astype(np.int64), minlength=len(first))
+    return common / (np.bincount((values >> bits).astype(np.int64), minlength=len(first)) - common)
 
 
 def similar_pairs(lines: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
